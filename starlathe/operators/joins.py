@@ -1,0 +1,38 @@
+"""Join helpers.
+
+Only reference data with a checked size is hinted for broadcast; everything
+else is left to AQE, which converts a join to a broadcast at runtime when
+the shuffled side proves small and splits skewed partitions otherwise.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the
+    dictionaries it is meant for; a side over the bound is returned unhinted
+    and joined by shuffle.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def outer_indicator(left: DataFrame, right: DataFrame, keys: list[str],
+                    left_flag: str = "_in_left", right_flag: str = "_in_right") -> DataFrame:
+    """Full outer join on ``keys`` (NULL keys match NULL keys) with side flags."""
+    lt = left.withColumn(left_flag, F.lit(True))
+    rt = right.withColumn(right_flag, F.lit(True))
+    cond = [lt[k].eqNullSafe(rt[k]) for k in keys]
+    joined = lt.join(rt, cond, "full")
+    return joined.select(*[F.coalesce(lt[k], rt[k]).alias(k) for k in keys],
+                         *[lt[c] for c in left.columns if c not in keys],
+                         *[rt[c] for c in right.columns if c not in keys],
+                         F.coalesce(lt[left_flag], F.lit(False)).alias(left_flag),
+                         F.coalesce(rt[right_flag], F.lit(False)).alias(right_flag))
