@@ -9,10 +9,16 @@ from __future__ import annotations
 
 import re
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NON_WORD = re.compile(r"\W", re.UNICODE)
 
 
