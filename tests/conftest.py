@@ -41,3 +41,9 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")

@@ -23,7 +23,7 @@ def job_for(name: str):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-@pytest.mark.parametrize("scale", ["sf_small", "sf_mid"])
+@pytest.mark.parametrize("scale", ["sf_small", "sf_mid", "odd_tables"])
 def test_matches_reference_sql(spark, name, scale, request):
     tables_dir = request.getfixturevalue(scale)
     got = [tuple(r) for r in job_for(name)(spark, tables_dir).collect()]
