@@ -220,6 +220,58 @@ def sales_by_store(t: Tables) -> DataFrame:
                 F.concat("s_name", F.lit(" ("), "n_name", F.lit(")")).alias("label"), "revenue")
 
 
+def film_list(t: Tables, capitalise: bool = False) -> DataFrame:
+    """Item list with category and the joined names of the stores that carry
+    each item (its cast), sorted and separated by ', '; with ``capitalise``
+    the names are title-cased."""
+    from starlathe.functions.text import title_case
+    pairs = t.lineitem.select("l_partkey", "l_suppkey").distinct()
+    s = t.supplier.select("s_suppkey", "s_name")
+    name = title_case("s_name") if capitalise else F.col("s_name")
+    cast = pairs.join(s, pairs["l_suppkey"] == s["s_suppkey"]).groupBy("l_partkey").agg(
+        F.array_join(F.array_sort(F.collect_list(name)), ", ").alias("actors"))
+    p = t.part.select(F.col("p_partkey").alias("fid"), F.col("p_name").alias("title"),
+                      F.col("p_type").alias("category"), F.col("p_retailprice").alias("price"),
+                      F.col("p_size").alias("length"), F.col("p_brand").alias("rating"))
+    return p.join(cast, p["fid"] == cast["l_partkey"], "left").drop("l_partkey")
+
+
+def customer_balance(t: Tables, as_of: date, allowed_days: int = 30,
+                     overdue_fee: float = 1.0) -> DataFrame:
+    """Each customer's balance on ``as_of``: rental fees plus overdue charges
+    minus payments.
+
+    A rental is an order line (fee: its discounted price) taken on the
+    order date and returned on the ship date; each whole day it is kept
+    beyond ``allowed_days`` (up to ``as_of`` if not yet returned) costs
+    ``overdue_fee``.  A payment is a fulfilled order's total.  Only events
+    on or before ``as_of`` count; each side is summed per customer before
+    the join.
+    """
+    cutoff = F.lit(as_of)
+    o = t.orders.filter(F.to_date("o_orderdate") <= cutoff)
+    li = t.lineitem.select("l_orderkey", "l_extendedprice", "l_discount", "l_shipdate")
+    rentals = li.join(o.select("o_orderkey", "o_custkey", "o_orderdate"),
+                      li["l_orderkey"] == o["o_orderkey"])
+    back = F.least(F.coalesce(F.to_date("l_shipdate"), cutoff), cutoff)
+    late = F.greatest(F.datediff(back, F.to_date("o_orderdate")) - allowed_days, F.lit(0))
+    fees = rentals.groupBy("o_custkey").agg(
+        F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("rental_fees"),
+        F.sum(late * overdue_fee).alias("overdue_charges"))
+    paid = o.filter(F.col("o_orderstatus") == "F").groupBy("o_custkey") \
+        .agg(F.sum("o_totalprice").alias("payments"))
+    c = t.customer.select("c_custkey", "c_name")
+    out = c.join(fees, c["c_custkey"] == fees["o_custkey"], "left").drop("o_custkey") \
+        .join(paid, c["c_custkey"] == paid["o_custkey"], "left").drop("o_custkey")
+    z = F.lit(0.0)
+    return out.select("c_custkey", "c_name",
+                      F.coalesce("rental_fees", z).alias("rental_fees"),
+                      F.coalesce("overdue_charges", z).alias("overdue_charges"),
+                      F.coalesce("payments", z).alias("payments"),
+                      (F.coalesce("rental_fees", z) + F.coalesce("overdue_charges", z)
+                       - F.coalesce("payments", z)).alias("balance"))
+
+
 # ---------------------------------------------------------------- star benchmark
 
 def _discount_pct(c: str = "l_discount") -> Column:
@@ -325,6 +377,21 @@ def rental_star_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rental_star(Tables(spark, tables_dir), job_dir(spark, "rental_star"))
 
 
+film_list_job = _job(film_list)
+
+
+def customer_balance_job(spark: SparkSession, tables_dir: str,
+                         as_of: date = date(2000, 6, 15)) -> DataFrame:
+    return customer_balance(Tables(spark, tables_dir), as_of)
+
+
 def rewards_report_job(spark: SparkSession, tables_dir: str,
                        as_of: date = date(2000, 6, 15)) -> DataFrame:
     return rewards_report(Tables(spark, tables_dir), as_of)
+
+
+def revenue_title_city_month_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per title, city and month read back from the written star."""
+    from starlathe.session import job_dir
+    t = Tables(spark, tables_dir)
+    return revenue_title_city_month_star(rental_star(t, job_dir(spark, "rental_star")), t)

@@ -183,3 +183,37 @@ def test_cube_equals_grouping_unions(spark, sf_small):
     total = cube.filter(F.col("grouping_id") == 7).first()["revenue"]
     by_month = cube.filter(F.col("grouping_id") == 6).agg(F.sum("revenue")).first()[0]
     assert math.isclose(total, by_month, rel_tol=1e-9)
+
+
+def test_customer_balance_matches_python(spark, sf_small):
+    import datetime as dt
+    t = Tables(spark, sf_small)
+    as_of = dt.date(1998, 1, 1)
+    got = {r["c_custkey"]: r["balance"] for r in rental.customer_balance(t, as_of).collect()}
+    orders = {r["o_orderkey"]: r for r in t.orders.collect()}
+    want = {r["c_custkey"]: 0.0 for r in t.customer.collect()}
+    for o in orders.values():
+        if o["o_orderdate"] is not None and o["o_orderdate"].date() <= as_of and o["o_custkey"] in want:
+            if o["o_orderstatus"] == "F":
+                want[o["o_custkey"]] -= o["o_totalprice"]
+    for li in t.lineitem.collect():
+        o = orders.get(li["l_orderkey"])
+        if o is None or o["o_orderdate"] is None or o["o_orderdate"].date() > as_of or o["o_custkey"] not in want:
+            continue
+        back = min(li["l_shipdate"].date() if li["l_shipdate"] else as_of, as_of)
+        late = max((back - o["o_orderdate"].date()).days - 30, 0)
+        want[o["o_custkey"]] += li["l_extendedprice"] * (1 - li["l_discount"]) + late
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-6) for k in got)
+
+
+def test_film_list_cast_is_sorted_store_names(spark, sf_small):
+    t = Tables(spark, sf_small)
+    names = {r["s_suppkey"]: r["s_name"] for r in t.supplier.collect()}
+    cast = defaultdict(set)
+    for r in t.lineitem.select("l_partkey", "l_suppkey").collect():
+        if r["l_suppkey"] in names:
+            cast[r["l_partkey"]].add(names[r["l_suppkey"]])
+    for r in rental.film_list(t).collect():
+        want = ", ".join(sorted(cast[r["fid"]])) if cast.get(r["fid"]) else None
+        assert r["actors"] == want
