@@ -53,9 +53,9 @@ def _small(df: DataFrame) -> DataFrame:
 
 
 def dictionary_codes(code_labels: DataFrame, dictionary: str) -> DataFrame:
-    """Distinct trimmed codes of one dictionary."""
+    """Trimmed codes of one dictionary (repeats possible; semi joins ignore them)."""
     return (code_labels.filter(F.col("dictionary") == dictionary)
-            .select(strip_ws("code").alias("code")).distinct())
+            .select(strip_ws("code").alias("code")))
 
 
 def clean_countries(code_labels: DataFrame) -> DataFrame:
@@ -92,8 +92,7 @@ def clean_ports(code_labels: DataFrame) -> DataFrame:
 
 def clean_airports(airports: DataFrame, intl_airports: DataFrame) -> DataFrame:
     """Main home-country airports that appear on the international list."""
-    intl = intl_airports.filter(F.col("iata").isNotNull()) \
-        .select(strip_ws("iata").alias("_iata")).distinct()
+    intl = intl_airports.filter(F.col("iata").isNotNull()).select(strip_ws("iata").alias("_iata"))
     a = airports.filter((F.col("iso_country") == "US") & F.col("type").isin(MAIN_AIRPORT_TYPES))
     a = a.withColumn("_iata", strip_ws("iata_code"))
     a = a.join(_small(intl), "_iata", "left_semi")
@@ -121,7 +120,7 @@ class Dictionaries:
 
     def valid_ports(self) -> DataFrame:
         """Ports whose state has a main international airport."""
-        states = self.airports.select("state").distinct()
+        states = self.airports.select("state")
         return self.ports.join(states, "state", "left_semi").select("code")
 
 
@@ -180,7 +179,19 @@ def _decode(code: Column, labels: dict[int, str]) -> Column:
 
 def fact_key_checks(clean: DataFrame, dicts: Dictionaries) -> DataFrame:
     """Add one boolean ``_ok_<key>`` column per fact key (NULL keys fail)."""
-    refs: dict[str, DataFrame] = {
+    refs = _key_refs(dicts)
+    out = clean
+    for key, ref in refs.items():
+        flag = f"_ok_{key}"
+        r = _small(ref.distinct().withColumn(flag, F.lit(True)))
+        out = out.join(r, out[key] == r["_k"], "left").drop("_k") \
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return out
+
+
+def _key_refs(dicts: Dictionaries) -> dict[str, DataFrame]:
+    """Per fact key, the column of codes it must match (named ``_k``)."""
+    return {
         "CoC": dicts.countries.select(F.col("code").alias("_k")),
         "CoR": dicts.countries.select(F.col("code").alias("_k")),
         "PoE": dicts.ports.select(F.col("code").alias("_k")),
@@ -189,22 +200,18 @@ def fact_key_checks(clean: DataFrame, dicts: Dictionaries) -> DataFrame:
         "airline": dicts.codes("airline").withColumnRenamed("code", "_k"),
         "visatype": dicts.codes("visatype").withColumnRenamed("code", "_k"),
     }
-    out = clean
-    for key, ref in refs.items():
-        flag = f"_ok_{key}"
-        r = _small(ref.distinct().withColumn(flag, F.lit(True)))
-        out = out.join(r, out[key] == r["_k"], "left").drop("_k") \
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-    return out
 
 
 def fact_arrivals(clean: DataFrame, dicts: Dictionaries) -> DataFrame:
-    """Clean arrivals whose seven dimension keys all resolve, without month."""
-    checked = fact_key_checks(clean, dicts)
-    ok = F.lit(True)
-    for key in FACT_KEYS:
-        ok = ok & F.col(f"_ok_{key}")
-    return checked.filter(ok).select(*[c for c in CLEAN_COLUMNS if c != "month"])
+    """Clean arrivals whose seven dimension keys all resolve, without month.
+
+    Each key is checked with a semi join (NULL keys never match), so the
+    dictionaries need no dedup and no flag columns are carried.
+    """
+    out = clean
+    for key, ref in _key_refs(dicts).items():
+        out = out.join(_small(ref), out[key] == ref["_k"], "left_semi")
+    return out.select(*[c for c in CLEAN_COLUMNS if c != "month"])
 
 
 def null_key_audit(clean: DataFrame, dicts: Dictionaries) -> DataFrame:
