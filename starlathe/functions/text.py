@@ -75,3 +75,40 @@ def keyword_label(text: ColumnOrName, lexicon: Mapping[str, str]) -> Column:
     words = F.split(F.regexp_replace(F.lower(_col(text)), r"['.]", ""), r"\s+")
     hits = F.filter(words, lambda w: (w != "") & F.map_contains_key(lex, w))
     return F.try_element_at(lex, F.try_element_at(hits, F.lit(1)))
+
+
+def correct_tokens(c: ColumnOrName, fixes: Mapping[str, str], sep: str = ",") -> Column:
+    """Map each trimmed ``sep``-separated token through ``fixes``; an empty
+    replacement deletes the token; tokens are re-joined with ``sep`` and a space."""
+    if not fixes:
+        return _col(c)
+    table = F.create_map(*[F.lit(x) for kv in sorted(fixes.items()) for x in kv])
+    tokens = F.transform(F.split(_col(c), sep), lambda t: strip_ws(t))
+    mapped = F.transform(tokens, lambda t: F.coalesce(F.try_element_at(table, t), t))
+    return F.array_join(F.filter(mapped, lambda t: t != ""), f"{sep} ")
+
+
+def array_to_text(c: ColumnOrName, sep: str = ",") -> Column:
+    """An array as ``{a,b}`` text, the form array columns take in delimited exports."""
+    return F.concat(F.lit("{"), F.array_join(_col(c), sep), F.lit("}"))
+
+
+def text_to_array(c: ColumnOrName) -> Column:
+    """``{a,b}`` text back to an array of strings (quoted items keep their commas)."""
+    inner = F.regexp_replace(_col(c), r"^\{|\}$", "")
+    items = F.regexp_extract_all(inner, F.lit(r'"((?:[^"\\]|\\.)*)"|([^,]+)'), 0)
+    return F.transform(items, lambda x: F.regexp_replace(x, r'^"|"$', ""))
+
+
+def search_tokens(*cols: ColumnOrName, stop_words: tuple[str, ...] = ()) -> Column:
+    """Lower-cased word tokens of the given text columns, stop words removed."""
+    text = F.lower(F.concat_ws(" ", *[_col(c) for c in cols]))
+    words = F.regexp_extract_all(text, F.lit(r"(\p{L}[\p{L}\p{N}']*)"), 1)
+    if stop_words:
+        words = F.array_except(words, F.array(*[F.lit(w) for w in stop_words]))
+    return words
+
+
+def hash_key(*cols: ColumnOrName) -> Column:
+    """Lower-case hex MD5 of the columns' text joined with no separator."""
+    return F.md5(F.concat(*[_col(c).cast("string") for c in cols]))

@@ -63,3 +63,14 @@ def time_parts(ts: ColumnOrName) -> list[Column]:
     return [F.hour(c).alias("hour"), F.dayofmonth(c).alias("day"),
             F.weekofyear(c).alias("week"), F.month(c).alias("month"),
             F.year(c).alias("year"), weekday_monday_one(c).alias("weekday")]
+
+
+def month_bounds(day: ColumnOrName, offset_months: int = 0) -> tuple[Column, Column]:
+    """First and last day of the calendar month ``offset_months`` away from ``day``."""
+    first = F.add_months(F.trunc(F.to_date(_col(day)), "month"), offset_months)
+    return first, F.last_day(first)
+
+
+def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole days from start to end; NULL if either is NULL."""
+    return F.datediff(_col(end), _col(start))

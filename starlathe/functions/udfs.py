@@ -1,0 +1,38 @@
+"""The few Python functions that run on executors: HTML entity decoding and
+registration of a user's own scalar function for SQL."""
+
+from __future__ import annotations
+
+import html
+import sys
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@F.pandas_udf(T.StringType())
+def unescape_html(s: pd.Series) -> pd.Series:
+    """Decode HTML entities (``&amp;`` -> ``&``), vectorised over Arrow batches."""
+    return s.map(lambda v: None if v is None else html.unescape(v))
+
+
+def unescape_last_part(c: Column, sep: str = "&") -> Column:
+    """Decode entities, then keep what follows the last ``sep``."""
+    return F.substring_index(unescape_html(c), sep, -1)
+
+
+def register_function(spark: SparkSession, name: str, fn: Callable, return_type: T.DataType,
+                      vectorised: bool = True):
+    """Make a Python function callable from SQL as ``name``.
+
+    With ``vectorised`` the function takes and returns pandas Series and runs
+    over Arrow batches.
+    """
+    udf = F.pandas_udf(fn, return_type) if vectorised else F.udf(fn, return_type)
+    return spark.udf.register(name, udf)

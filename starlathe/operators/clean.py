@@ -1,0 +1,167 @@
+"""Column-level cleaning operators: projections, filters, placeholder and
+type repair, recoding, rule-based labels and flag handling.
+
+Each takes a DataFrame and column names and returns a DataFrame built from
+built-in expressions, so the whole chain fuses into one code-generated stage.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starlathe.functions.text import is_blank, strip_ws
+
+
+def project_rename(df: DataFrame, keep: Sequence[str] | None = None,
+                   drop: Sequence[str] = (), rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Keep (in the given order) or drop columns, then rename."""
+    out = df.select(*keep) if keep else df
+    if drop:
+        out = out.drop(*drop)
+    return out.withColumnsRenamed(dict(rename)) if rename else out
+
+
+def filter_in(df: DataFrame, col: str, values: Sequence, negate: bool = False) -> DataFrame:
+    """Rows whose value is (or, negated, is not) in a literal list; NULL is never kept."""
+    cond = F.col(col).isin(list(values))
+    return df.filter(~cond if negate else cond)
+
+
+def filter_nulls(df: DataFrame, cols: Sequence[str], mode: str = "none") -> DataFrame:
+    """Rows where the columns are all NULL ('all'), none NULL ('none') or any NULL ('any')."""
+    nulls = [F.col(c).isNull() for c in cols]
+    if mode == "all":
+        cond = F.lit(True)
+        for n in nulls:
+            cond = cond & n
+    elif mode == "any":
+        cond = F.lit(False)
+        for n in nulls:
+            cond = cond | n
+    elif mode == "none":
+        cond = F.lit(True)
+        for n in nulls:
+            cond = cond & ~n
+    else:
+        raise ValueError(f"unknown mode: {mode}")
+    return df.filter(cond)
+
+
+def filter_like(df: DataFrame, col: str, pattern: str, negate: bool = False,
+                regex: bool = False) -> DataFrame:
+    """LIKE (or regular-expression) match, optionally negated; NULL never matches."""
+    cond = F.col(col).rlike(pattern) if regex else F.col(col).like(pattern)
+    cond = F.coalesce(cond, F.lit(False))
+    return df.filter(~cond if negate else cond)
+
+
+def filter_blocklist(df: DataFrame, col: str, terms: Sequence[str]) -> DataFrame:
+    """Drop rows whose text contains any term, ignoring case (NULL text is kept)."""
+    low = F.lower(F.col(col))
+    hit = F.lit(False)
+    for t in terms:
+        hit = hit | F.coalesce(low.contains(t.lower()), F.lit(False))
+    return df.filter(~hit)
+
+
+def filter_parts_sum(df: DataFrame, parts: Sequence[str], total: str) -> DataFrame:
+    """Rows whose parts add up to the total (a NULL anywhere fails)."""
+    s = F.lit(0)
+    for p in parts:
+        s = s + F.col(p)
+    return df.filter(F.coalesce(s == F.col(total), F.lit(False)))
+
+
+def filter_ordered(df: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows whose end is not before the start; a NULL end or start passes."""
+    return df.filter(~F.coalesce(F.col(end) < F.col(start), F.lit(False)))
+
+
+def sentinel_to_null(df: DataFrame, cols: Sequence[str], sentinels: Sequence) -> DataFrame:
+    """Placeholder values ('None', '', 0, ...) become NULL in the given columns."""
+    out = df
+    for c in cols:
+        out = out.withColumn(c, F.when(F.col(c).isin(list(sentinels)), F.lit(None))
+                             .otherwise(F.col(c)))
+    return out
+
+
+def fill_and_cast(df: DataFrame, defaults: Mapping[str, object],
+                  types: Mapping[str, str]) -> DataFrame:
+    """NULLs take a default, then columns convert (fractions truncate toward zero;
+    text that does not convert gives NULL)."""
+    out = df.fillna(dict(defaults)) if defaults else df
+    for c, t in types.items():
+        out = out.withColumn(c, F.col(c).try_cast(t))
+    return out
+
+
+def trim_all(df: DataFrame) -> DataFrame:
+    """Strip white space (tabs and newlines included) from every text column."""
+    return df.select(*[strip_ws(f.name).alias(f.name) if isinstance(f.dataType, T.StringType)
+                       else F.col(f.name) for f in df.schema.fields])
+
+
+def recode(df: DataFrame, col: str, mapping: Mapping) -> DataFrame:
+    """Replace exact values by a mapping; others unchanged."""
+    return df.replace(dict(mapping), subset=[col])
+
+
+def override_by_keyword(df: DataFrame, col: str, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """Replace the whole value when it contains a keyword.
+
+    Every rule tests the original value and the last matching rule wins.
+    """
+    original = F.col(col)
+    expr = original
+    for keyword, replacement in rules:
+        expr = F.when(F.coalesce(original.contains(keyword), F.lit(False)),
+                      F.lit(replacement)).otherwise(expr)
+    return df.withColumn(col, expr)
+
+
+def derive_case(df: DataFrame, name: str, branches: Sequence[tuple[Column, object]],
+                default: object = None) -> DataFrame:
+    """A labelled column from ordered (condition, value) branches."""
+    expr = None
+    for cond, value in branches:
+        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
+    expr = expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
+    return df.withColumn(name, expr)
+
+
+def count_true_flags(df: DataFrame, flags: Sequence[str], name: str = "n_flags",
+                     minimum: int = 1) -> DataFrame:
+    """Count true flags per row and keep rows with at least ``minimum``."""
+    n = F.lit(0)
+    for f in flags:
+        n = n + F.coalesce(F.col(f).cast("int"), F.lit(0))
+    return df.withColumn(name, n).filter(F.col(name) >= minimum)
+
+
+def unpivot_columns(df: DataFrame, ids: Sequence[str], cols: Sequence[str],
+                    var: str = "variable", value: str = "value") -> DataFrame:
+    """Wide to long, keeping NULL values."""
+    return df.unpivot(list(ids), list(cols), var, value)
+
+
+def collapse_columns(df: DataFrame, cols: Sequence[str], name: str) -> DataFrame:
+    """One value per row: the first non-NULL of ``cols`` in column order."""
+    return df.withColumn(name, F.coalesce(*[F.col(c) for c in cols]))
+
+
+def route_by_completeness(df: DataFrame, name_col: str, lat: str, lon: str,
+                          out: str = "route") -> DataFrame:
+    """Class rows as 'coordinates', 'name' or 'blank' for geocoding."""
+    return df.withColumn(out, F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), "coordinates")
+                         .when(~is_blank(name_col), "name").otherwise("blank"))
+
+
+def sample_rows(df: DataFrame, key: str, n: int, seed: int = 0) -> DataFrame:
+    """A repeatable pseudo-random sample of ``n`` rows: the smallest seeded hashes of the key."""
+    return df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key))) \
+        .orderBy("_h", key).limit(n).drop("_h")

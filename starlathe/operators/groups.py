@@ -1,0 +1,153 @@
+"""Grouping, set and duplicate operators: counts, facts per group, pivots,
+folded duplicates, set algebra on keys, duplicate groups, group fills and
+text aggregation."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def value_counts(df: DataFrame, col: str, dropna: bool = True) -> DataFrame:
+    """Frequency of each value, most frequent first."""
+    d = df.filter(F.col(col).isNotNull()) if dropna else df
+    return d.groupBy(col).count().orderBy(F.col("count").desc(), F.col(col).asc())
+
+
+def count_distinct(df: DataFrame, col: str, count_null: bool = False) -> DataFrame:
+    """Number of distinct values; with ``count_null`` NULL counts as one value."""
+    n = F.count_distinct(col)
+    if count_null:
+        n = n + F.max(F.col(col).isNull().cast("int"))
+    return df.agg(n.cast("long").alias("distinct"))
+
+
+def agg_having(df: DataFrame, keys: Sequence[str], measure, predicate) -> DataFrame:
+    """Grouped aggregate filtered on the aggregate (SQL HAVING)."""
+    return df.groupBy(*keys).agg(measure).filter(predicate)
+
+
+def calculate_facts(df: DataFrame, fact: str, group: str) -> DataFrame:
+    """``max_<fact>``, ``min_<fact>`` and ``average_<fact>`` per group."""
+    return df.groupBy(group).agg(F.max(fact).alias(f"max_{fact}"),
+                                 F.min(fact).alias(f"min_{fact}"),
+                                 F.avg(fact).alias(f"average_{fact}"))
+
+
+def merge_duplicates(df: DataFrame, keys: Sequence[str], sums: Sequence[str],
+                     means: Sequence[str]) -> DataFrame:
+    """Fold rows sharing the keys: counts summed, rates averaged."""
+    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums],
+                                 *[F.avg(c).alias(c) for c in means])
+
+
+def pivot_values(df: DataFrame, index: Sequence[str], col: str, values: Sequence,
+                 measure: str | None = None, fill: object | None = 0) -> DataFrame:
+    """Long to wide: one column per listed value, summing ``measure`` (or counting);
+    gaps take ``fill`` (or stay NULL with ``fill=None``)."""
+    agg = F.sum(measure) if measure else F.count(F.lit(1))
+    out = df.groupBy(*index).pivot(col, list(values)).agg(agg)
+    names = [str(v) for v in values]
+    return out.fillna(fill, subset=names) if fill is not None else out
+
+
+def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Bag union by position."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.union(d)
+    return out
+
+
+def union_by_name(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Union aligned by column name; columns missing on a side are NULL."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out
+
+
+def union_distinct(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Set union."""
+    return union_all(dfs).distinct()
+
+
+def intersect_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """Distinct keys present in both frames."""
+    return a.select(key).intersect(b.select(key))
+
+
+def except_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """Distinct keys of ``a`` absent from ``b``."""
+    return a.select(key).subtract(b.select(key))
+
+
+def find_duplicates(df: DataFrame, keys: Sequence[str], keep: str = "none",
+                    order: Sequence[str] = ()) -> DataFrame:
+    """Members of duplicate groups: all of them (``keep='none'``) or all but the
+    first by ``order`` (``keep='first'``).
+
+    Group sizes are counted by aggregation and joined back, so singletons
+    (most rows) never enter the window that orders the duplicate groups.
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
+    members = df.join(sizes.drop("_n"), list(keys), "left_semi")
+    if keep == "none":
+        return members
+    if keep != "first":
+        raise ValueError(f"unknown keep: {keep}")
+    w = Window.partitionBy(*keys).orderBy(*order) if order else Window.partitionBy(*keys).orderBy(*keys)
+    return members.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") > 1).drop("_rn")
+
+
+def drop_orphan_duplicates(df: DataFrame, dup_key: str, parent: DataFrame, id_col: str) -> DataFrame:
+    """Drop a row only if its ``dup_key`` is duplicated and its id is absent from ``parent``."""
+    dups = df.groupBy(dup_key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
+    flagged = df.join(dups.select(dup_key, F.lit(True).alias("_dup")), dup_key, "left") \
+        .join(parent.select(F.col(id_col)).distinct().withColumn("_has_parent", F.lit(True)),
+              id_col, "left")
+    keep = ~(F.coalesce(F.col("_dup"), F.lit(False)) & ~F.coalesce(F.col("_has_parent"), F.lit(False)))
+    return flagged.filter(keep).select(*df.columns)
+
+
+def fill_from_group(df: DataFrame, key: str, col: str, order: str) -> DataFrame:
+    """Blank values take the group's first non-blank value in ``order``.
+
+    The first non-blank value per group is found by aggregation and joined
+    back, so each group contributes one row to the shuffle of donors.
+    """
+    blank = F.col(col).isNull() | (F.trim(F.col(col)) == "")
+    donors = df.filter(~blank).groupBy(key).agg(F.min_by(col, order).alias("_fill"))
+    return df.join(donors, key, "left").withColumn(
+        col, F.when(blank, F.col("_fill")).otherwise(F.col(col))).drop("_fill")
+
+
+def rows_at_max(df: DataFrame, col: str) -> DataFrame:
+    """Every row tied at the maximum of ``col`` (the maximum is one value)."""
+    top = df.agg(F.max(col).alias("_m"))
+    return df.join(F.broadcast(top), F.col(col) == F.col("_m"), "left_semi")
+
+
+def flag_exists(df: DataFrame, other: DataFrame, on: str, flag: str = "exists",
+                carry: str | None = None) -> DataFrame:
+    """Mark rows whose key occurs in ``other``, optionally copying one of its columns."""
+    cols = [on] + ([carry] if carry else [])
+    o = other.select(*cols).dropDuplicates([on]).withColumn(flag, F.lit(True))
+    return df.join(o, on, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def join_self_parents(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+    """Rows that another row points to as its parent (for example, posts replied to)."""
+    parents = df.select(F.col(parent_col).alias(id_col)).filter(F.col(id_col).isNotNull())
+    return df.join(parents, id_col, "left_semi")
+
+
+def group_concat(df: DataFrame, keys: Sequence[str], col: str, distinct: bool = False,
+                 sep: str = ", ") -> DataFrame:
+    """Join the group's non-NULL texts, sorted, with ``sep``; NULL when there are none."""
+    coll = F.collect_set(col) if distinct else F.collect_list(col)
+    return df.groupBy(*keys).agg(F.array_sort(coll).alias("_v")).select(
+        *keys, F.when(F.size("_v") > 0, F.array_join("_v", sep)).alias(col))
+
