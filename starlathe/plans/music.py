@@ -105,6 +105,13 @@ def users_distinct(log: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- play facts
 
+def unique_row_id() -> Column:
+    """A bigint unique per row of one write (partition index in the high bits,
+    position in the partition in the low bits); no shuffle or sort needed
+    where the id values themselves carry no meaning."""
+    return F.monotonically_increasing_id()
+
+
 def song_lookup(songs: DataFrame) -> DataFrame:
     """(title, artist_name, duration) -> smallest matching song_id and its artist_id."""
     return (keep_first(songs.select("title", "artist_name", "duration", "song_id", "artist_id"),
@@ -123,12 +130,12 @@ def looked_up_plays(log: DataFrame, songs: DataFrame) -> DataFrame:
         F.when(p["userId"] == "", F.lit(None)).otherwise(p["userId"]).alias("user_id"),
         p["level"], lk["song_id"], lk["artist_id"],
         p["sessionId"].alias("session_id"), p["itemInSession"].alias("item_in_session"),
-        p["location"], p["userAgent"].alias("user_agent"))
+        p["location"], p["userAgent"].alias("user_agent"), lk["title"].alias("_title"))
 
 
 def songplays_lookup(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Play fact with consecutive ids in (start_time, session, item) order."""
-    facts = looked_up_plays(log, songs)
+    facts = looked_up_plays(log, songs).drop("_title")
     numbered = consecutive_ids(
         facts, ["start_time", "session_id", "item_in_session"],
         bucket=F.date_trunc("minute", F.col("start_time")), id_col="songplay_id")
@@ -149,9 +156,7 @@ def songplays_matched(log: DataFrame, songs: DataFrame) -> DataFrame:
         "location", F.col("userAgent").alias("user_agent")).distinct()
     key = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id",
            "location", "user_agent"]
-    numbered = consecutive_ids(facts, key, bucket=F.date_trunc("minute", F.col("start_time")),
-                               id_col="songplay_id")
-    return numbered.select("songplay_id", *key)
+    return facts.select(unique_row_id().alias("songplay_id"), *key)
 
 
 def songplays_lake(log: DataFrame, songs: DataFrame) -> DataFrame:
@@ -168,12 +173,9 @@ def songplays_lake(log: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("itemInSession").alias("item_in_session"), "location",
         F.col("userAgent").alias("user_agent"),
         F.year(start).alias("year"), F.month(start).alias("month"))
-    numbered = consecutive_ids(
-        facts, ["start_time", "session_id", "item_in_session", "song_id", "artist_id"],
-        bucket=F.date_trunc("minute", F.col("start_time")), id_col="songplay_id")
-    return numbered.select("songplay_id", "start_time", "user_id", "level", "song_id",
-                           "artist_id", "session_id", "item_in_session", "location",
-                           "user_agent", "year", "month")
+    return facts.select(unique_row_id().alias("songplay_id"), "start_time", "user_id", "level",
+                        "song_id", "artist_id", "session_id", "item_in_session", "location",
+                        "user_agent", "year", "month")
 
 
 def songplays_hashed(log: DataFrame, songs: DataFrame) -> DataFrame:
@@ -197,14 +199,24 @@ def songplays_hashed(log: DataFrame, songs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
+def _artist_names(songs: DataFrame, artist_ids: DataFrame) -> DataFrame:
+    """dim_artists names, computed only for the given (few) artist ids."""
+    wanted = songs.join(F.broadcast(artist_ids.select("artist_id")), "artist_id", "left_semi")
+    return dim_artists(wanted).select("artist_id", "name")
+
+
 def top_songs(log: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
-    """Most played catalogue songs, labelled ``title(artist name)``."""
+    """Most played catalogue songs, labelled ``title(artist name)``.
+
+    A song id fixes its title and artist id (repeated song rows are copies),
+    so both ride along in the count; artist names are looked up for the k
+    winners only.
+    """
     counts = (looked_up_plays(log, songs).filter(F.col("song_id").isNotNull())
-              .groupBy("song_id").agg(F.count(F.lit(1)).alias("plays")))
+              .groupBy("song_id", F.col("_title").alias("title"), "artist_id")
+              .agg(F.count(F.lit(1)).alias("plays")))
     best = top_k(counts, [F.col("plays").desc(), F.col("song_id").asc()], k)
-    ds = dim_songs(songs).select("song_id", "title", F.col("artist_id").alias("_aid"))
-    da = dim_artists(songs).select(F.col("artist_id").alias("_aid"), "name")
-    out = best.join(ds, "song_id", "left").join(da, "_aid", "left")
+    out = best.join(_artist_names(songs, best), "artist_id", "left")
     return out.select("rank", "song_id", paren_label("title", "name").alias("label"),
                       "plays").orderBy("rank")
 
@@ -214,9 +226,8 @@ def top_artists(log: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
     counts = (looked_up_plays(log, songs).filter(F.col("artist_id").isNotNull())
               .groupBy("artist_id").agg(F.count(F.lit(1)).alias("plays")))
     best = top_k(counts, [F.col("plays").desc(), F.col("artist_id").asc()], k)
-    da = dim_artists(songs).select("artist_id", "name")
-    return best.join(da, "artist_id", "left").select("rank", "artist_id", "name", "plays") \
-        .orderBy("rank")
+    return best.join(_artist_names(songs, best), "artist_id", "left") \
+        .select("rank", "artist_id", "name", "plays").orderBy("rank")
 
 
 def top_listeners(log: DataFrame, k: int = 5, by_session: bool = False) -> DataFrame:

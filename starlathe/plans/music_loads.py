@@ -180,7 +180,7 @@ def music_row_upsert(songs: DataFrame, log_df: DataFrame, root: str, version: in
         F.col("ts").alias("_ts"), F.col("sessionId").alias("_session"),
         F.col("itemInSession").alias("_item"))
     new_time = m.dim_time(log_df)
-    new_plays = m.looked_up_plays(log_df, songs)
+    new_plays = m.looked_up_plays(log_df, songs).drop("_title")
 
     tables = {
         "songs": insert_ignore(stored("songs"), new_songs, ["song_id"], ["song_id"]),

@@ -48,7 +48,7 @@ def ingest_plays(spark: SparkSession, landing_dir: str, songs: DataFrame, fact_p
     (``availableNow``); rerunning resumes from the checkpoint.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = (m.looked_up_plays(batch, songs)
+        new = (m.looked_up_plays(batch, songs).drop("_title")
                .withColumn("play_day", F.to_date("start_time")))
         stored = _stored_fact(batch.sparkSession, fact_path, batch_id)
         if stored is not None:
