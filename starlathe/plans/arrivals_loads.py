@@ -23,11 +23,17 @@ log = logging.getLogger("starlathe.arrivals")
 def clean_arrivals_load(raw: DataFrame, dicts: a.Dictionaries, out_dir: str) -> DataFrame:
     """Clean the arrival records and write them twice: Parquet partitioned by
     month and landing state for the lake, gzip CSV parts for the warehouse.
-    Fails when nothing survives cleaning.  Returns the stored clean rows."""
+
+    Rows are range-partitioned on (month, state, record id) before the
+    write: each task holds a contiguous run of folders, so small folders get
+    one file, while the state of the busiest port is split over several
+    tasks instead of one.  Fails when nothing survives cleaning.  Returns the
+    stored clean rows."""
     spark = raw.sparkSession
     clean = a.clean_arrival_rows(raw, dicts)
     lake = f"{out_dir}/clean_arrivals"
-    write_parquet(clean.repartition("month", "landing_state"), lake, ["month", "landing_state"])
+    write_parquet(clean.repartitionByRange("month", "landing_state", "cicid"), lake,
+                  ["month", "landing_state"])
     stored = spark.read.parquet(lake)
     if stored.isEmpty():
         raise EmptyTableError("clean arrivals are empty")

@@ -225,11 +225,13 @@ SERVING_TABLES = {
 
 def serving_table(events: DataFrame, partition_key: list[str], clustering: list[str],
                   values: list[str]) -> DataFrame:
-    """One row per (partition key, clustering key), hash-partitioned on the
-    partition key and sorted by the clustering key inside each file."""
+    """One row per (partition key, clustering key), range-partitioned on the
+    full key and sorted inside each file, so each partition key's rows sit
+    together in key order; the range bounds include the clustering key, so a
+    very hot partition key is split over several files instead of one task."""
     key = partition_key + clustering
     return (keep_first(events.select(*key, *values), key, values)
-            .repartition(*partition_key).sortWithinPartitions(*key))
+            .repartitionByRange(*key).sortWithinPartitions(*key))
 
 
 def session_serving(log_df: DataFrame, out_dir: str) -> DataFrame:

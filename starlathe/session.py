@@ -7,6 +7,7 @@ storage set by the operator of the cluster; the library only reads it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,13 +49,20 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared work folder, from ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared work folder, from ``spark.checkpoint.dir``.
+
+    A local-mode session without the setting gets a fresh folder of its own
+    (on one machine the local disk is the shared storage); on a cluster the
+    setting is required.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that stage tables need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that stage tables need a shared folder")
+        path = tempfile.mkdtemp(prefix="starlathe-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
