@@ -272,6 +272,38 @@ def customer_balance(t: Tables, as_of: date, allowed_days: int = 30,
                        - F.coalesce("payments", z)).alias("balance"))
 
 
+def open_rentals(t: Tables, as_of: date) -> DataFrame:
+    """Rentals (order lines) taken on or before ``as_of`` and not returned by
+    then (ship date after ``as_of`` or unknown), with the renting customer."""
+    cutoff = F.lit(as_of)
+    o = t.orders.filter(F.to_date("o_orderdate") <= cutoff).select("o_orderkey", "o_custkey", "o_orderdate")
+    li = t.lineitem.filter(F.col("l_shipdate").isNull() | (F.to_date("l_shipdate") > cutoff)) \
+        .select("l_orderkey", "l_partkey", "l_suppkey")
+    return li.join(o, li["l_orderkey"] == o["o_orderkey"])
+
+
+def inventory_in_stock(t: Tables, as_of: date) -> DataFrame:
+    """Every inventory copy (item at a store) with whether it is in stock on
+    ``as_of``: in stock unless it has an unreturned rental."""
+    inventory = t.lineitem.select(F.col("l_partkey").alias("item_id"),
+                                  F.col("l_suppkey").alias("store_id")).distinct()
+    out = open_rentals(t, as_of).select(F.col("l_partkey").alias("item_id"),
+                                        F.col("l_suppkey").alias("store_id")).distinct() \
+        .withColumn("_out", F.lit(True))
+    return inventory.join(out, ["item_id", "store_id"], "left").select(
+        "item_id", "store_id", F.col("_out").isNull().alias("in_stock"))
+
+
+def inventory_holder(t: Tables, as_of: date) -> DataFrame:
+    """For each inventory copy out on ``as_of``, the customer holding it: the
+    one whose open rental started last (ties by customer key)."""
+    r = open_rentals(t, as_of)
+    return r.groupBy(F.col("l_partkey").alias("item_id"), F.col("l_suppkey").alias("store_id")) \
+        .agg(F.max(F.struct("o_orderdate", "o_custkey")).alias("_h")) \
+        .select("item_id", "store_id", F.col("_h.o_custkey").alias("customer_id"),
+                F.col("_h.o_orderdate").alias("rented_at"))
+
+
 # ---------------------------------------------------------------- star benchmark
 
 def _discount_pct(c: str = "l_discount") -> Column:
@@ -380,6 +412,16 @@ def rental_star_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 film_list_job = _job(film_list)
 
 
+def inventory_in_stock_job(spark: SparkSession, tables_dir: str,
+                           as_of: date = date(2000, 6, 15)) -> DataFrame:
+    return inventory_in_stock(Tables(spark, tables_dir), as_of)
+
+
+def inventory_holder_job(spark: SparkSession, tables_dir: str,
+                         as_of: date = date(2000, 6, 15)) -> DataFrame:
+    return inventory_holder(Tables(spark, tables_dir), as_of)
+
+
 def customer_balance_job(spark: SparkSession, tables_dir: str,
                          as_of: date = date(2000, 6, 15)) -> DataFrame:
     return customer_balance(Tables(spark, tables_dir), as_of)
