@@ -217,3 +217,41 @@ def test_film_list_cast_is_sorted_store_names(spark, sf_small):
     for r in rental.film_list(t).collect():
         want = ", ".join(sorted(cast[r["fid"]])) if cast.get(r["fid"]) else None
         assert r["actors"] == want
+
+
+def _title(s: str) -> str:
+    out, prev_letter = [], False
+    for ch in s.lower():
+        out.append(ch.upper() if ch.isalpha() and not prev_letter else ch)
+        prev_letter = ch.isalpha()
+    return "".join(out)
+
+
+def test_demographics_population_equals_brute_force(spark, sf_mid):
+    t = Tables(spark, sf_mid)
+    demo = [tuple(r) for r in t.city_demographics.select(*demographics.POPULATION_COLUMNS).distinct().collect()]
+    zips = [(r.city, r.state_id) for r in t.zip_codes.select("city", "state_id").collect()]
+    zip_cities = {c for c, _ in zips}
+    by_state = defaultdict(set)
+    for c, s in zips:
+        by_state[s].add(c)
+    rows = [r for r in demo if r[3] is not None and r[4] is not None and r[3] + r[4] == r[5]]
+    fixed = {}
+    for r in rows:
+        city, state = r[0], r[1]
+        if city in zip_cities:
+            continue
+        scored = [(ratio(city, c), c) for c in by_state.get(state, ())]
+        scored = [x for x in scored if x[0] >= 80]
+        best = min(scored, key=lambda x: (-x[0], x[1]))[1] if scored else city
+        fixed[(city, state)] = _title(best)
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(fixed.get((r[0], r[1]), r[0]), r[1])].append(r)
+    got = {(r.city, r.state_code): r for r in demographics.demographics_population(
+        t.city_demographics, t.zip_codes).collect()}
+    assert got.keys() == groups.keys()
+    for key, members in groups.items():
+        g = got[key]
+        assert g.total_population == sum(m[5] for m in members)
+        assert math.isclose(g.median_age, sum(m[2] for m in members) / len(members))
