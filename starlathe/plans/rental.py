@@ -304,6 +304,57 @@ def inventory_holder(t: Tables, as_of: date) -> DataFrame:
                 F.col("_h.o_orderdate").alias("rented_at"))
 
 
+def film_stock(t: Tables, item_id: int, store_id: int, as_of: date,
+               in_stock: bool = True) -> DataFrame:
+    """Copies of one item at one store that are (or are not) in stock on ``as_of``."""
+    inv = inventory_in_stock(t, as_of)
+    return inv.filter((F.col("item_id") == item_id) & (F.col("store_id") == store_id)
+                      & (F.col("in_stock") == in_stock))
+
+
+def party_directory(t: Tables, kind: str = "customer") -> DataFrame:
+    """Customers (with an account note) or stores, with name and city and country."""
+    n = t.nation.select("n_nationkey", "n_name", "n_regionkey")
+    r = t.region.select("r_regionkey", "r_name")
+    if kind == "customer":
+        p = t.customer.select(F.col("c_custkey").alias("id"), F.col("c_name").alias("name"),
+                              F.col("c_nationkey").alias("_n"),
+                              F.when(F.col("c_acctbal") >= 0, "active").otherwise("in debt")
+                              .alias("notes"))
+    elif kind == "store":
+        p = t.supplier.select(F.col("s_suppkey").alias("id"), F.col("s_name").alias("name"),
+                              F.col("s_nationkey").alias("_n"), F.lit(None).cast("string").alias("notes"))
+    else:
+        raise ValueError(f"unknown kind: {kind}")
+    return (p.join(n, p["_n"] == n["n_nationkey"], "left")
+            .join(r, F.col("n_regionkey") == r["r_regionkey"], "left")
+            .select("id", "name", F.col("n_name").alias("city"), F.col("r_name").alias("country"),
+                    "notes"))
+
+
+def actor_info(t: Tables) -> DataFrame:
+    """Per store (cast member): its items grouped as ``category: title, title``
+    lists, categories joined with '; '."""
+    pairs = t.lineitem.select("l_suppkey", "l_partkey").distinct()
+    p = t.part.select("p_partkey", "p_name", "p_type")
+    per_cat = (pairs.join(p, pairs["l_partkey"] == p["p_partkey"])
+               .groupBy("l_suppkey", "p_type")
+               .agg(F.array_join(F.array_sort(F.collect_set("p_name")), ", ").alias("_titles")))
+    lists = per_cat.groupBy("l_suppkey").agg(F.array_join(F.array_sort(F.collect_list(
+        F.concat(F.coalesce("p_type", F.lit("")), F.lit(": "), "_titles"))), "; ").alias("film_info"))
+    s = t.supplier.select("s_suppkey", "s_name")
+    return s.join(lists, s["s_suppkey"] == lists["l_suppkey"], "left").select(
+        F.col("s_suppkey").alias("actor_id"), F.col("s_name").alias("name"), "film_info")
+
+
+def top_districts(t: Tables, k: int = 10) -> DataFrame:
+    """Districts (customer nations) with the most customer addresses."""
+    counts = t.customer.join(t.nation, F.col("c_nationkey") == F.col("n_nationkey")) \
+        .groupBy(F.col("n_name").alias("district")).agg(F.count(F.lit(1)).alias("addresses"))
+    return top_k(counts, [F.col("addresses").desc(), F.col("district").asc()], k) \
+        .select("rank", "district", "addresses").orderBy("rank")
+
+
 # ---------------------------------------------------------------- star benchmark
 
 def _discount_pct(c: str = "l_discount") -> Column:
@@ -410,6 +461,9 @@ def rental_star_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 film_list_job = _job(film_list)
+party_directory_job = _job(party_directory)
+actor_info_job = _job(actor_info)
+top_districts_job = _job(top_districts)
 
 
 def inventory_in_stock_job(spark: SparkSession, tables_dir: str,
