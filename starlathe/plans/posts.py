@@ -54,3 +54,13 @@ def engagement_by_stage(clean: DataFrame, by_label: bool = False) -> DataFrame:
     piv = staged.filter(F.col("label").isNotNull()).groupBy("stage").pivot("label", labels) \
         .agg(F.count(F.lit(1)))
     return piv.fillna(0, subset=labels)
+
+
+def post_frequencies(clean: DataFrame, by: str = "source", k: int = 25) -> DataFrame:
+    """The k most frequent values of a post column (posting client, predicted
+    label, ...), most frequent first, ties by value."""
+    from starlathe.operators.rows import top_k
+    counts = clean.filter(F.col(by).isNotNull()).groupBy(F.col(by).alias("value")) \
+        .agg(F.count(F.lit(1)).alias("posts"))
+    return top_k(counts, [F.col("posts").desc(), F.col("value").asc()], k) \
+        .select("rank", "value", "posts").orderBy("rank")

@@ -56,6 +56,43 @@ def scan_json_dict(spark: SparkSession, path: str, key_col: str = "code",
     return pairs
 
 
+def scan_zip_json(spark: SparkSession, path: str, schema: T.StructType,
+                  glob: str = "*.zip") -> DataFrame:
+    """JSON-lines records inside zip archives.
+
+    Archives are listed as binary files, opened on the executors (one
+    archive per row, members streamed line by line and handed on in chunks)
+    and the lines parsed with the declared schema by Spark's own JSON parser.
+    """
+    import io
+    import zipfile
+
+    import pandas as pd
+
+    def unzip(batches, chunk=50_000):
+        lines = []
+        for batch in batches:
+            for content in batch["content"]:
+                with zipfile.ZipFile(io.BytesIO(content)) as z:
+                    for member in z.namelist():
+                        if member.endswith("/"):
+                            continue
+                        with z.open(member) as fh:
+                            for line in fh:
+                                if line.strip():
+                                    lines.append(line.decode("utf-8").rstrip("\r\n"))
+                                if len(lines) >= chunk:
+                                    yield pd.DataFrame({"value": lines}, dtype=object)
+                                    lines = []
+        if lines:
+            yield pd.DataFrame({"value": lines}, dtype=object)
+
+    blobs = spark.read.format("binaryFile").option("pathGlobFilter", glob) \
+        .option("recursiveFileLookup", "true").load(path).select("content")
+    lines = blobs.mapInPandas(unzip, "value string")
+    return lines.select(F.from_json("value", schema).alias("r")).select("r.*")
+
+
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None,
              sep: str = ",", header: bool = True, encoding: str = "UTF-8") -> DataFrame:
     """Delimited text files (any separator, any encoding, gzip parts included)."""

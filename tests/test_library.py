@@ -163,3 +163,15 @@ def test_file_readers_round_trip(spark):
     assert files.register_external(spark, "ext_people", f"{work}/ext").count() == 2
     out = files.sql_over_views(spark, "SELECT count(*) AS n FROM people WHERE id > :lo", {"people": df}, {"lo": 1})
     assert out.first().n == 1
+
+
+def test_zip_reader(spark):
+    import zipfile
+    work = tempfile.mkdtemp(prefix="zip-", dir=spark.conf.get("spark.checkpoint.dir"))
+    for i in range(3):
+        with zipfile.ZipFile(f"{work}/part{i}.zip", "w") as z:
+            z.writestr(f"songs/{i}.json", "\n".join(json.dumps({"id": i * 10 + j, "name": f"s{j}"})
+                                                    for j in range(4)) + "\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    got = sorted(r.id for r in files.scan_zip_json(spark, work, schema).collect())
+    assert got == sorted(i * 10 + j for i in range(3) for j in range(4))
