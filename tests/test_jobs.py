@@ -255,3 +255,90 @@ def test_demographics_population_equals_brute_force(spark, sf_mid):
         g = got[key]
         assert g.total_population == sum(m[5] for m in members)
         assert math.isclose(g.median_age, sum(m[2] for m in members) / len(members))
+
+
+PLAYS_SQL = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sessionId, itemInSession ORDER BY source_file) AS _rn
+                FROM listen_log WHERE page = 'NextSong') WHERE _rn = 1)"""
+
+
+def _without(rows, idx):
+    return [tuple(v for i, v in enumerate(r) if i != idx) for r in rows]
+
+
+def test_matched_and_lake_facts_equal_sql_apart_from_ids(spark, sf_mid):
+    from tests.compare import duckdb_rows, same_rows
+    t = Tables(spark, sf_mid)
+    matched = music.songplays_matched(t.listen_log, t.song_records).collect()
+    assert len({r.songplay_id for r in matched}) == len(matched)
+    want = duckdb_rows(sf_mid, """
+        SELECT DISTINCT epoch_ms(l.ts), l.userId, l.level, s.song_id, s.artist_id, l.sessionId, l.location, l.userAgent
+        FROM listen_log l JOIN song_records s ON l.song = s.title AND l.artist = s.artist_name
+        WHERE l.page = 'NextSong' AND l.userId <> ''""")
+    ok, why = same_rows(_without(matched, 0), want)
+    assert ok, why
+    lake = music.songplays_lake(t.listen_log, t.song_records).collect()
+    assert len({r.songplay_id for r in lake}) == len(lake)
+    want = duckdb_rows(sf_mid, f"""
+        SELECT epoch_ms(p.ts), p.userId, p.level, s.song_id, a.artist_id, p.sessionId, p.itemInSession,
+               p.location, p.userAgent, year(epoch_ms(p.ts)), month(epoch_ms(p.ts))
+        FROM {PLAYS_SQL} p
+        JOIN (SELECT DISTINCT artist_name, artist_id FROM song_records) a ON p.artist = a.artist_name
+        JOIN (SELECT DISTINCT title, song_id FROM song_records) s ON p.song = s.title""")
+    ok, why = same_rows(_without(lake, 0), want)
+    assert ok, why
+
+
+def test_star_fact_equals_sql_apart_from_keys(spark, sf_small):
+    from tests.compare import duckdb_rows, same_rows
+    t = Tables(spark, sf_small)
+    fact = rental.rental_star_fact(t).collect()
+    want = duckdb_rows(sf_small, """
+        SELECT CAST(strftime(o.o_orderdate, '%Y%m%d') AS INTEGER), o.o_custkey, l.l_partkey, l.l_suppkey, l.l_extendedprice
+        FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey""")
+    ok, why = same_rows(_without(fact, 0), want)
+    assert ok, why
+
+
+def test_serving_lookups_return_existing_events(spark, sf_small):
+    events = music_loads.consolidate_events(Tables(spark, sf_small).listen_log)
+    e = events.orderBy("session_id", "item_in_session").first()
+    item = music_loads.session_item(events, e.session_id, e.item_in_session).collect()
+    assert [(r.artist, r.song) for r in item] == [(e.artist, e.song)]
+    playlist = music_loads.session_playlist(events, e.user_id, e.session_id).collect()
+    items = [r.item_in_session for r in playlist]
+    assert items == sorted(items) and e.item_in_session in items
+    listeners = music_loads.song_listeners(events, e.song).collect()
+    assert (e.user_id, e.start_time) in {(r.user_id, r.start_time) for r in listeners}
+    assert music_loads.session_item(events, -1, -1).count() == 0
+
+
+def test_stay_quantiles_within_one_percent_rank(spark, sf_mid):
+    t = Tables(spark, sf_mid)
+    dicts = a.Dictionaries(t.code_labels, t.airports, t.intl_airports)
+    clean = a.clean_arrival_rows(t.arrival_records, dicts)
+    stays = defaultdict(list)
+    for r in clean.filter(F.col("DaysinUS").isNotNull()).select("visit_purpose", "DaysinUS").collect():
+        stays[r.visit_purpose].append(r.DaysinUS)
+    for r in a.stay_quantiles_approx(clean).collect():
+        vals = sorted(stays[r.visit_purpose])
+        n = len(vals)
+        assert r.stays == n
+        for p, q in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert q in vals
+            lo, hi = sum(v < q for v in vals), sum(v <= q for v in vals)
+            assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+
+
+def test_warehouse_and_hourly_counts(spark, sf_small):
+    t = Tables(spark, sf_small)
+    wh = {r.table_name: r.row_count for r in
+          music_loads.music_warehouse(t.song_records, t.listen_log, _tmp(spark)).collect()}
+    assert wh["staging_events"] == t.listen_log.count()
+    assert wh["staging_songs"] == t.song_records.count()
+    assert wh["songplays"] == music.songplays_matched(t.listen_log, t.song_records).count()
+    assert wh["users"] == music.users_distinct(t.listen_log).count()
+    hourly = {r.table_name: r.row_count for r in
+              music_loads.music_hourly(t.song_records, t.listen_log, _tmp(spark)).collect()}
+    assert hourly["songplays"] == music.songplays_hashed(t.listen_log, t.song_records).count()
+    assert hourly["time"] == music.songplays_hashed(t.listen_log, t.song_records) \
+        .select("start_time").distinct().count()
