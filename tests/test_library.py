@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import tempfile
@@ -107,10 +108,10 @@ def test_scalar_helpers(spark):
                   hash_key(F.lit(12), F.lit("2018-11-01 00:00:00")).alias("h"),
                   day_offset_to_date("d").alias("dd"), parse_date("ds", "yyyyMMdd").alias("p"),
                   *month_bounds("day", -3)).first()
-    assert r.c == "Louth, London, "[:-2] or r.c == "Louth, London"
+    assert r.c == "Louth, London"
     assert r.a == "{a,b,c}" and r.b == ["a", "b,c"]
     assert r.s == ["film", "films"]
-    assert r.h == "a9a0e3fa7b3d3c6b9d1f0b1dd9a0f59e" or len(r.h) == 32
+    assert r.h == hashlib.md5(b"122018-11-01 00:00:00").hexdigest()
     assert str(r.dd) == "2016-04-26" and r.p is None
     assert str(r[-2]) == "2000-03-01" and str(r[-1]) == "2000-03-31"
 

@@ -111,3 +111,14 @@ def test_geocode_points_equals_brute_force_nearest(spark):
             assert math.isclose(got[aid][1], best[0], rel_tol=1e-9, abs_tol=1e-9)
         else:
             assert aid not in got
+
+
+def test_outer_indicator_and_checked_broadcast(spark):
+    from starlathe.operators.joins import broadcast_if_small, outer_indicator
+    left = spark.createDataFrame([(1, "a"), (None, "n"), (3, "c")], "k int, l string")
+    right = spark.createDataFrame([(1, "x"), (None, "y"), (4, "z")], "k int, r string")
+    rows = {(r.k, r._in_left, r._in_right) for r in outer_indicator(left, right, ["k"]).collect()}
+    assert rows == {(1, True, True), (None, True, True), (3, True, False), (4, False, True)}
+    small = broadcast_if_small(right, max_rows=5)
+    assert small.join(left, "k").count() == 1
+    assert broadcast_if_small(right, max_rows=1).count() == 3
