@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from starlathe.functions.text import is_digits, strip_ws
 from starlathe.functions.time import day_offset_to_date, parse_date
+from starlathe.operators.quantiles import exact_quantiles
 from starlathe.operators.rows import band_label, keep_first
 from starlathe.sources.tables import Tables
 
@@ -286,18 +287,23 @@ DESCRIBED_COLUMNS = ["i94bir", "biryear", "arrdate", "depdate", "admnum"]
 
 
 def describe_numbers(raw: DataFrame, cols: Sequence[str] = DESCRIBED_COLUMNS) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max per column."""
+    """Count, mean, sample deviation, min, exact quartiles and max per column.
+
+    Quartiles are exact (linear between the closest ranks) but computed
+    without holding a column's values in one task: see
+    :func:`starlathe.operators.quantiles.exact_quantiles`.
+    """
     stack = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
     long = raw.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, v)") \
         .filter(F.col("v").isNotNull())
-    return long.groupBy("column_name").agg(
+    moments = long.groupBy("column_name").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("stddev"), F.min("v").alias("min"),
-        F.percentile("v", [0.25, 0.5, 0.75]).alias("_q"), F.max("v").alias("max")) \
-        .select("column_name", "count", "mean",
-                F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"), "min",
-                F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-                F.col("_q")[2].alias("p75"), "max")
+        F.stddev_samp("v").alias("stddev"), F.min("v").alias("min"), F.max("v").alias("max"))
+    quarts = exact_quantiles(long, "column_name", "v", [0.25, 0.5, 0.75])
+    return moments.join(quarts, "column_name").select(
+        "column_name", "count", "mean",
+        F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"), "min",
+        F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max")
 
 
 def sample_records(raw: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:

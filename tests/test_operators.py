@@ -122,3 +122,25 @@ def test_outer_indicator_and_checked_broadcast(spark):
     small = broadcast_if_small(right, max_rows=5)
     assert small.join(left, "k").count() == 1
     assert broadcast_if_small(right, max_rows=1).count() == 3
+
+
+def test_exact_quantiles_match_sorted_positions(spark):
+    from starlathe.operators.quantiles import exact_quantiles
+    rng = random.Random(5)
+    rows = [("a", float(rng.randint(0, 40))) for _ in range(3000)] + \
+           [("b", rng.random() * 1e9) for _ in range(2000)] + [("c", 7.0), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    # a small accuracy makes the brackets wide enough to exercise the exact pass
+    got = {r.g: (r.n, [r[f"q{i}"] for i in range(len(probs))])
+           for r in exact_quantiles(df, "g", "v", probs, accuracy=50).collect()}
+    for g in ("a", "b", "c"):
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        n = len(vals)
+        want = []
+        for p in probs:
+            pos = 1 + p * (n - 1)
+            lo, hi = math.floor(pos), math.ceil(pos)
+            want.append(vals[lo - 1] + (pos - lo) * (vals[hi - 1] - vals[lo - 1]))
+        assert got[g][0] == n
+        assert all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-9) for x, y in zip(got[g][1], want))
