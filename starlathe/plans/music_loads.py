@@ -21,7 +21,8 @@ from starlathe.operators.quality import (ConstraintViolation, count_if_each, cou
 from starlathe.operators.rows import keep_first, keep_latest
 from starlathe.plans import music as m
 from starlathe.session import job_dir
-from starlathe.sources.sinks import publish_version, read_latest, write_csv, write_parquet
+from starlathe.sources.sinks import (publish_version, read_appended, read_latest, write_csv,
+                                     write_parquet)
 from starlathe.sources.tables import Tables
 
 log = logging.getLogger("starlathe.music")
@@ -136,13 +137,20 @@ def music_hourly_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 USER_ORDER = ["_ts", "_session", "_item"]
 
 
-def insert_ignore(stored: DataFrame | None, new: DataFrame, keys: Sequence[str],
+def new_keys_only(stored: DataFrame | None, new: DataFrame, keys: Sequence[str],
                   order: Sequence[str]) -> DataFrame:
-    """Add rows whose key is not stored yet (first new row per key by ``order``)."""
+    """Rows of ``new`` whose key is not stored yet (the first per key by ``order``)."""
     fresh = keep_first(new, list(keys), list(order))
     if stored is None:
         return fresh
-    return stored.unionByName(fresh.join(stored.select(*keys), list(keys), "left_anti"))
+    return fresh.join(stored.select(*keys), list(keys), "left_anti")
+
+
+def insert_ignore(stored: DataFrame | None, new: DataFrame, keys: Sequence[str],
+                  order: Sequence[str]) -> DataFrame:
+    """Stored rows plus the new rows whose key is not stored yet."""
+    fresh = new_keys_only(stored, new, keys, order)
+    return fresh if stored is None else stored.unionByName(fresh)
 
 
 def upsert_latest(stored: DataFrame | None, new: DataFrame, keys: Sequence[str],
@@ -159,8 +167,9 @@ def music_row_upsert(songs: DataFrame, log_df: DataFrame, root: str, version: in
 
     Songs and artists keep existing keys; users take the latest play
     (greatest ts, session, item); time rows and plays are added once per key.
-    Each table is written as a new version, so a rerun never reads a table
-    it is overwriting.
+    Insert-only tables get one folder per run with only the new keys; the
+    users table is rewritten as a new version.  A rerun of the same version
+    replaces only that version's folders and reads only earlier versions.
     """
     spark = songs.sparkSession
 
@@ -182,16 +191,19 @@ def music_row_upsert(songs: DataFrame, log_df: DataFrame, root: str, version: in
     new_time = m.dim_time(log_df)
     new_plays = m.looked_up_plays(log_df, songs).drop("_title")
 
-    tables = {
-        "songs": insert_ignore(stored("songs"), new_songs, ["song_id"], ["song_id"]),
-        "artists": insert_ignore(stored("artists"), new_artists, ["artist_id"], ["song_id"]),
-        "users": upsert_latest(stored("users"), new_users, ["user_id"], USER_ORDER),
-        "time": insert_ignore(stored("time"), new_time, ["start_time"], ["start_time"]),
-        "songplays": insert_ignore(stored("songplays"), new_plays,
-                                   ["session_id", "item_in_session"], ["start_time"]),
+    # Insert-only tables keep one folder per run holding only that run's new
+    # keys, so a run never rewrites what earlier runs stored.
+    appended = {
+        "songs": (new_songs, ["song_id"], ["song_id"]),
+        "artists": (new_artists, ["artist_id"], ["song_id"]),
+        "time": (new_time, ["start_time"], ["start_time"]),
+        "songplays": (new_plays, ["session_id", "item_in_session"], ["start_time"]),
     }
-    for name, df in tables.items():
-        publish_version(df, f"{root}/{name}", version)
+    for name, (df, keys, order) in appended.items():
+        before = read_appended(spark, f"{root}/{name}", before=version)
+        publish_version(new_keys_only(before, df, keys, order), f"{root}/{name}", version)
+    publish_version(upsert_latest(stored("users"), new_users, ["user_id"], USER_ORDER),
+                    f"{root}/users", version)
     users = read_latest(spark, f"{root}/users")
     return users.select("user_id", "first_name", "last_name", "gender", "level")
 

@@ -83,6 +83,17 @@ def read_latest(spark: SparkSession, table_root: str, schema=None,
     return reader.parquet(version_path(table_root, v))
 
 
+def read_appended(spark: SparkSession, table_root: str, schema=None,
+                  before: int | None = None) -> DataFrame | None:
+    """An append-only table kept as one folder per committed version: the
+    union of every committed version (optionally only those below ``before``)."""
+    vs = [v for v in committed_versions(spark, table_root) if before is None or v < before]
+    if not vs:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*[version_path(table_root, v) for v in vs])
+
+
 def compact(df: DataFrame, path: str, target_rows_per_file: int = 1_000_000,
             row_count: int | None = None) -> int:
     """Rewrite many small files as files of about ``target_rows_per_file`` rows.
