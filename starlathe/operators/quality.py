@@ -32,6 +32,11 @@ def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return counts
 
 
+def log_counts(counts: Mapping[str, int]) -> None:
+    for name, n in counts.items():
+        log.info("table %s: %d rows", name, n)
+
+
 def require_rows(counts: Mapping[str, int]) -> None:
     """Fail when any table is empty, naming all empty tables at once."""
     empty = sorted(n for n, c in counts.items() if c == 0)

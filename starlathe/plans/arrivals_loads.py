@@ -5,16 +5,17 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlathe.functions.text import strip_ws
-from starlathe.operators.quality import EmptyTableError, count_rows, counts_frame, require_rows
+from starlathe.operators.quality import EmptyTableError, counts_frame, log_counts, require_rows
 from starlathe.plans import arrivals as a
 from starlathe.plans import demographics as d
 from starlathe.session import job_dir
-from starlathe.sources.sinks import write_csv, write_parquet
+from starlathe.sources.sinks import write_csv, write_parquet, write_parquet_counted
 from starlathe.sources.tables import Tables
 
 log = logging.getLogger("starlathe.arrivals")
@@ -24,20 +25,25 @@ def clean_arrivals_load(raw: DataFrame, dicts: a.Dictionaries, out_dir: str) ->
     """Clean the arrival records and write them twice: Parquet partitioned by
     month and landing state for the lake, gzip CSV parts for the warehouse.
 
-    Rows are range-partitioned on (month, state, record id) before the
-    write: each task holds a contiguous run of folders, so small folders get
-    one file, while the state of the busiest port is split over several
-    tasks instead of one.  Fails when nothing survives cleaning.  Returns the
+    Rows are range-partitioned on (month, state, record id) into as many
+    writers as the session's shuffle partitions: each task holds a contiguous
+    run of folders, so small folders get one file, while the state of the
+    busiest port is split over several tasks instead of one.  Fails when nothing survives cleaning.  Returns the
     stored clean rows."""
     spark = raw.sparkSession
-    clean = a.clean_arrival_rows(raw, dicts)
-    lake = f"{out_dir}/clean_arrivals"
-    write_parquet(clean.repartitionByRange("month", "landing_state", "cicid"), lake,
-                  ["month", "landing_state"])
+    clean = a.clean_arrival_rows(raw, dicts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lake = f"{out_dir}/clean_arrivals"
+        writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n = write_parquet_counted(
+            clean.repartitionByRange(writers, "month", "landing_state", "cicid"),
+            lake, ["month", "landing_state"])
+        if n == 0:
+            raise EmptyTableError("clean arrivals are empty")
+        write_csv(clean, f"{out_dir}/clean_arrivals_csv", compression="gzip")
+    finally:
+        clean.unpersist()
     stored = spark.read.parquet(lake)
-    if stored.isEmpty():
-        raise EmptyTableError("clean arrivals are empty")
-    write_csv(stored, f"{out_dir}/clean_arrivals_csv", compression="gzip")
     return stored.select(*[F.col(c).cast(clean.schema[c].dataType) for c in a.CLEAN_COLUMNS])
 
 
@@ -154,15 +160,14 @@ def arrivals_warehouse(t: Tables, out_dir: str) -> DataFrame:
     spark = t.spark
     dicts = a.Dictionaries(t.code_labels, t.airports, t.intl_airports)
     staged = f"{out_dir}/staging_arrivals"
-    write_parquet(a.clean_arrival_rows(t.arrival_records, dicts), staged)
+    counts = {"staging_arrivals": write_parquet_counted(
+        a.clean_arrival_rows(t.arrival_records, dicts), staged)}
     clean = spark.read.parquet(staged)
-    paths = {"staging_arrivals": staged}
     for name, df in conformed_dimensions(t, dicts).items():
-        paths[name] = f"{out_dir}/{name}"
-        write_parquet(df, paths[name])
-    paths["fact_arrivals"] = f"{out_dir}/fact_arrivals"
-    write_parquet(a.fact_arrivals(clean, dicts), paths["fact_arrivals"])
-    counts = count_rows({n: spark.read.parquet(p) for n, p in paths.items()})
+        counts[name] = write_parquet_counted(df, f"{out_dir}/{name}")
+    counts["fact_arrivals"] = write_parquet_counted(a.fact_arrivals(clean, dicts),
+                                                    f"{out_dir}/fact_arrivals")
+    log_counts(counts)
     require_rows({"fact_arrivals": counts["fact_arrivals"]})
     return counts_frame(spark, counts)
 

@@ -16,22 +16,18 @@ from pyspark.sql import functions as F
 
 from starlathe.functions.text import is_blank, is_digits
 from starlathe.functions.time import epoch_ms_to_timestamp, time_parts
-from starlathe.operators.quality import (ConstraintViolation, count_if_each, count_rows,
-                                         counts_frame, require_rows)
+from starlathe.operators.quality import (ConstraintViolation, count_if_each, counts_frame,
+                                         log_counts, require_rows)
 from starlathe.operators.rows import keep_first, keep_latest
 from starlathe.plans import music as m
 from starlathe.session import job_dir
 from starlathe.sources.sinks import (publish_version, read_appended, read_latest, write_csv,
-                                     write_parquet)
+                                     write_parquet, write_parquet_counted)
 from starlathe.sources.tables import Tables
 
 log = logging.getLogger("starlathe.music")
 
 
-def _read_back(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(p) for name, p in paths.items()}
-
-
 # ---------------------------------------------------------------- lake
 
 def music_lake(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame:
@@ -50,11 +46,9 @@ def music_lake(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame:
         "time": (m.dim_time(log_df), ["year", "month"]),
         "songplays": (plays, ["year", "month"]),
     }
-    paths = {}
-    for name, (df, parts) in tables.items():
-        paths[name] = f"{out_dir}/{name}"
-        write_parquet(df, paths[name], parts)
-    counts = count_rows(_read_back(spark, paths))
+    counts = {name: write_parquet_counted(df, f"{out_dir}/{name}", parts)
+              for name, (df, parts) in tables.items()}
+    log_counts(counts)
     require_rows(counts)
     return counts_frame(spark, counts)
 
@@ -71,8 +65,8 @@ def music_warehouse(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFr
     spark = songs.sparkSession
     staging = {"staging_events": f"{out_dir}/staging_events",
                "staging_songs": f"{out_dir}/staging_songs"}
-    write_parquet(log_df, staging["staging_events"])
-    write_parquet(songs, staging["staging_songs"])
+    counts = {"staging_events": write_parquet_counted(log_df, staging["staging_events"]),
+              "staging_songs": write_parquet_counted(songs, staging["staging_songs"])}
     ev = spark.read.schema(log_df.schema).parquet(staging["staging_events"])
     sg = spark.read.schema(songs.schema).parquet(staging["staging_songs"])
     songplays = m.songplays_matched(ev, sg)
@@ -82,14 +76,12 @@ def music_warehouse(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFr
         "songs": m.dim_songs(sg),
         "artists": m.dim_artists(sg),
     }
-    paths = dict(staging)
     for name, df in star.items():
-        paths[name] = f"{out_dir}/{name}"
-        write_parquet(df, paths[name])
-    played = spark.read.parquet(paths["songplays"]).select("start_time").distinct()
-    paths["time"] = f"{out_dir}/time"
-    write_parquet(played.select("start_time", *time_parts(F.col("start_time"))), paths["time"])
-    counts = count_rows(_read_back(spark, paths))
+        counts[name] = write_parquet_counted(df, f"{out_dir}/{name}")
+    played = spark.read.parquet(f"{out_dir}/songplays").select("start_time").distinct()
+    counts["time"] = write_parquet_counted(
+        played.select("start_time", *time_parts(F.col("start_time"))), f"{out_dir}/time")
+    log_counts(counts)
     return counts_frame(spark, counts)
 
 
@@ -108,9 +100,8 @@ def music_hourly(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame
     write_parquet(songs, f"{out_dir}/staging_songs")
     ev = spark.read.schema(log_df.schema).parquet(f"{out_dir}/staging_events")
     sg = spark.read.schema(songs.schema).parquet(f"{out_dir}/staging_songs")
-    paths = {"songplays": f"{out_dir}/songplays"}
-    write_parquet(m.songplays_hashed(ev, sg), paths["songplays"])
-    fact = spark.read.parquet(paths["songplays"])
+    counts = {"songplays": write_parquet_counted(m.songplays_hashed(ev, sg), f"{out_dir}/songplays")}
+    fact = spark.read.parquet(f"{out_dir}/songplays")
     dims = {
         "users": m.users_distinct(ev),
         "songs": sg.select("song_id", "title", "artist_id", "year", "duration").distinct(),
@@ -120,9 +111,8 @@ def music_hourly(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame
             "start_time", *time_parts(F.col("start_time"))),
     }
     for name, df in dims.items():
-        paths[name] = f"{out_dir}/{name}"
-        write_parquet(df, paths[name])
-    counts = count_rows(_read_back(spark, paths))
+        counts[name] = write_parquet_counted(df, f"{out_dir}/{name}")
+    log_counts(counts)
     require_rows(counts)
     return counts_frame(spark, counts)
 
@@ -253,11 +243,10 @@ def session_serving(log_df: DataFrame, out_dir: str) -> DataFrame:
     write_parquet(consolidate_events(log_df), f"{out_dir}/consolidated")
     events = spark.read.parquet(f"{out_dir}/consolidated")
     write_csv(events, f"{out_dir}/event_datafile", compression="none")
-    paths = {}
-    for name, (pk, ck, vals) in SERVING_TABLES.items():
-        paths[name] = f"{out_dir}/{name}"
-        write_parquet(serving_table(events, pk, ck, vals), paths[name])
-    return counts_frame(spark, count_rows(_read_back(spark, paths)))
+    counts = {name: write_parquet_counted(serving_table(events, pk, ck, vals), f"{out_dir}/{name}")
+              for name, (pk, ck, vals) in SERVING_TABLES.items()}
+    log_counts(counts)
+    return counts_frame(spark, counts)
 
 
 def session_serving_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ never see a half-written table and the job never overwrites what it reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "overwrite") -> None:
@@ -19,6 +22,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
+def write_parquet_counted(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                          mode: str = "overwrite") -> int:
+    """Write like :func:`write_parquet` and return the number of rows written,
+    counted by the write itself (an observed metric), not by a second job."""
+    obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    write_parquet(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by, mode)
+    return int(obs.get["rows"])
+
+
 def write_csv(df: DataFrame, path: str, compression: str = "gzip", quote_all: bool = False,
               partition_by: list[str] | None = None) -> None:
     """CSV with a header, compressed per part file (several parts keep the load parallel)."""
