@@ -39,12 +39,18 @@ def music_lake(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame:
     spark = songs.sparkSession
     plays = m.songplays_lookup(log_df, songs)
     plays = plays.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
+    # Partitioned tables are range-partitioned on their folder columns plus a
+    # key first, so each task writes a contiguous run of folders (few files
+    # per folder) while a large folder is still split over several tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tables = {
-        "songs": (m.dim_songs(songs), ["year"]),
+        "songs": (m.dim_songs(songs).repartitionByRange(n, "year", "song_id"), ["year"]),
         "artists": (m.dim_artists(songs), None),
         "users": (m.dim_users(log_df), None),
-        "time": (m.dim_time(log_df), ["year", "month"]),
-        "songplays": (plays, ["year", "month"]),
+        "time": (m.dim_time(log_df).repartitionByRange(n, "year", "month", "start_time"),
+                 ["year", "month"]),
+        "songplays": (plays.repartitionByRange(n, "year", "month", "songplay_id"),
+                      ["year", "month"]),
     }
     counts = {name: write_parquet_counted(df, f"{out_dir}/{name}", parts)
               for name, (df, parts) in tables.items()}
