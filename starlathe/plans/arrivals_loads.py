@@ -15,7 +15,7 @@ from starlathe.operators.quality import EmptyTableError, counts_frame, log_count
 from starlathe.plans import arrivals as a
 from starlathe.plans import demographics as d
 from starlathe.session import job_dir
-from starlathe.sources.sinks import write_csv, write_parquet, write_parquet_counted
+from starlathe.sources.sinks import write_csv, write_parquet_counted
 from starlathe.sources.tables import Tables
 
 log = logging.getLogger("starlathe.arrivals")
