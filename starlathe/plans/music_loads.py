@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,10 @@ def music_lake(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = songs.sparkSession
     plays = m.songplays_lookup(log_df, songs)
-    plays = plays.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
+    # Kept for the write: the range partitioner samples its input first, and
+    # the sample should read these rows instead of recomputing the fact.
+    plays = plays.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     # Partitioned tables are range-partitioned on their folder columns plus a
     # key first, so each task writes a contiguous run of folders (few files
     # per folder) while a large folder is still split over several tasks.
@@ -52,8 +56,11 @@ def music_lake(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame:
         "songplays": (plays.repartitionByRange(n, "year", "month", "songplay_id"),
                       ["year", "month"]),
     }
-    counts = {name: write_parquet_counted(df, f"{out_dir}/{name}", parts)
-              for name, (df, parts) in tables.items()}
+    try:
+        counts = {name: write_parquet_counted(df, f"{out_dir}/{name}", parts)
+                  for name, (df, parts) in tables.items()}
+    finally:
+        plays.unpersist()
     log_counts(counts)
     require_rows(counts)
     return counts_frame(spark, counts)
