@@ -165,3 +165,18 @@ def sample_rows(df: DataFrame, key: str, n: int, seed: int = 0) -> DataFrame:
     """A repeatable pseudo-random sample of ``n`` rows: the smallest seeded hashes of the key."""
     return df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key))) \
         .orderBy("_h", key).limit(n).drop("_h")
+
+
+def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows that survive a DELETE: a row goes only where the predicate is true
+    (a NULL result keeps the row)."""
+    return df.filter(~F.coalesce(predicate, F.lit(False)))
+
+
+def str_replace(c: Column, rules: Sequence[tuple[str, str, bool]]) -> Column:
+    """Apply ordered (pattern, replacement, is_regex) replacements to a text column."""
+    out = c
+    for pattern, replacement, is_regex in rules:
+        out = (F.regexp_replace(out, pattern, replacement) if is_regex
+               else F.replace(out, F.lit(pattern), F.lit(replacement)))
+    return out

@@ -36,3 +36,17 @@ def outer_indicator(left: DataFrame, right: DataFrame, keys: list[str],
                          *[rt[c] for c in right.columns if c not in keys],
                          F.coalesce(lt[left_flag], F.lit(False)).alias(left_flag),
                          F.coalesce(rt[right_flag], F.lit(False)).alias(right_flag))
+
+
+def lookup_first(df: DataFrame, lookup: DataFrame, on: list[str], order: list[str]) -> DataFrame:
+    """Attach at most one lookup row per input row: the lookup's first row per
+    key by ``order``; NULL columns when there is none."""
+    from starlathe.operators.rows import keep_first
+    return df.join(keep_first(lookup, on, order), on, "left")
+
+
+def decode_codes(df: DataFrame, col: str, labels: DataFrame, code_col: str = "code",
+                 label_col: str = "label", out: str | None = None) -> DataFrame:
+    """Attach the label of a code; rows whose code is unknown are dropped."""
+    lab = labels.select(F.col(code_col).alias(col), F.col(label_col).alias(out or f"{col}_label"))
+    return df.join(lab.dropDuplicates([col]), col, "inner")

@@ -55,3 +55,19 @@ def count_if_each(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     stack = ", ".join(f"'{n}', `{n}`" for n in rules)
     return agg.selectExpr(f"stack({len(rules)}, {stack}) as (rule, violations)") \
         .withColumn("violations", F.col("violations").cast("long"))
+
+
+def check_foreign_keys(df: DataFrame, references: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Orphans per foreign key: (column, orphan_rows, orphan_keys) for each
+    ``column -> (referenced table, referenced column)``; NULL keys are not orphans."""
+    parts = []
+    for col, (ref, ref_col) in references.items():
+        keys = ref.select(F.col(ref_col).alias(col))
+        orphans = df.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
+        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
+                                 F.count_distinct(col).alias("orphan_keys"))
+                     .select(F.lit(col).alias("column_name"), "orphan_rows", "orphan_keys"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -174,3 +174,46 @@ def sql_over_views(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql, args=dict(args or {}))
+
+
+def stage_manifest(spark: SparkSession, manifest: Mapping[str, Mapping[str, object]],
+                   out_dir: str) -> dict[str, str]:
+    """Load each table of a manifest ``{name: {path, format, schema, options,
+    ignore}}`` into ``out_dir/name`` as Parquet, skipping entries marked
+    ``ignore``; returns the staged paths."""
+    staged = {}
+    for name, entry in manifest.items():
+        if entry.get("ignore"):
+            continue
+        r = spark.read.format(str(entry.get("format", "csv")))
+        for k, v in dict(entry.get("options", {})).items():
+            r = r.option(k, v)
+        if entry.get("schema") is not None:
+            r = r.schema(entry["schema"])
+        staged[name] = f"{out_dir}/{name}"
+        r.load(str(entry["path"])).write.mode("overwrite").parquet(staged[name])
+    return staged
+
+
+def load_table(df: DataFrame, table: str, append: bool = False, path: str | None = None) -> None:
+    """Replace (or append to) a catalog table."""
+    w = df.write.mode("append" if append else "overwrite").format("parquet")
+    if path:
+        w = w.option("path", path)
+    w.saveAsTable(table)
+
+
+def rebuild_table(spark: SparkSession, name: str, schema: T.StructType | None = None,
+                  query: DataFrame | None = None, database: str | None = None) -> DataFrame:
+    """Drop and recreate a (namespaced) Parquet table, filled from ``query`` or left empty."""
+    full = f"{database}.{name}" if database else name
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    if query is not None:
+        query.write.format("parquet").saveAsTable(full)
+    else:
+        if schema is None:
+            raise ValueError("an empty table needs a schema")
+        spark.catalog.createTable(full, schema=schema, source="parquet")
+    return spark.table(full)

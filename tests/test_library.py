@@ -176,3 +176,36 @@ def test_zip_reader(spark):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
     got = sorted(r.id for r in files.scan_zip_json(spark, work, schema).collect())
     assert got == sorted(i * 10 + j for i in range(3) for j in range(4))
+
+
+def test_table_helpers_and_small_operators(spark):
+    from starlathe.operators.joins import decode_codes, lookup_first
+    from starlathe.operators.quality import check_foreign_keys
+    work = tempfile.mkdtemp(prefix="tables-", dir=spark.conf.get("spark.checkpoint.dir"))
+    os.makedirs(f"{work}/raw")
+    with open(f"{work}/raw/a.csv", "w") as fh:
+        fh.write("code|label\n1|one\n2|two\n")
+    staged = files.stage_manifest(spark, {
+        "codes": {"path": f"{work}/raw", "format": "csv", "options": {"header": "true", "sep": "|"},
+                  "schema": "code int, label string"},
+        "skipped": {"path": f"{work}/missing", "ignore": True}}, f"{work}/staged")
+    assert list(staged) == ["codes"] and spark.read.parquet(staged["codes"]).count() == 2
+    codes = spark.read.parquet(staged["codes"])
+    files.load_table(codes, "codes_tbl", path=f"{work}/codes_tbl")
+    files.load_table(codes, "codes_tbl", append=True, path=f"{work}/codes_tbl")
+    assert spark.table("codes_tbl").count() == 4
+    empty = files.rebuild_table(spark, "empty_tbl", T.StructType([T.StructField("x", T.IntegerType())]),
+                                database="staging_db")
+    assert empty.count() == 0
+    assert files.rebuild_table(spark, "codes_copy", query=codes, database="staging_db").count() == 2
+    facts = spark.createDataFrame([(1, "a"), (3, "b"), (None, "c"), (2, None)], "code int, v string")
+    assert {r.code for r in C.delete_where(facts, F.col("v") == "a").collect()} == {3, None, 2}
+    assert [r.code_label for r in decode_codes(facts, "code", codes).orderBy("code").collect()] == ["one", "two"]
+    looked = lookup_first(facts, spark.createDataFrame([(1, 9), (1, 8)], "code int, w int"), ["code"], ["w"])
+    assert {r.code: r.w for r in looked.collect()}[1] == 8
+    fk = {r.column_name: (r.orphan_rows, r.orphan_keys)
+          for r in check_foreign_keys(facts, {"code": (codes, "code")}).collect()}
+    assert fk == {"code": (1, 1)}
+    r = spark.createDataFrame([("a-b.c",)], "s string").select(
+        C.str_replace(F.col("s"), [("-", "+", False), (r"\.", "!", True)]).alias("t")).first()
+    assert r.t == "a+b!c"
