@@ -1,11 +1,11 @@
 """Sales star and OLAP reports over the order tables, plus the star-benchmark
 queries.
 
-A sale is a line item joined to its order, the order's customer, the
-customer's nation (the customer city) and the line's part (the item).  The
-fact is joined first and the small dimensions last; Catalyst prunes every
-scan to the columns a report uses and AQE broadcasts the dimensions that
-prove small at runtime.
+A sale is a line item joined to its part (the item), its order, the order's
+customer and the customer's nation (the customer city).  Item filters reach
+the part scan and cut the line items before the large join with orders;
+Catalyst prunes every scan to the columns a report uses and AQE broadcasts
+the dimensions that prove small at runtime.
 """
 
 from __future__ import annotations
@@ -29,10 +29,13 @@ def sales(t: Tables) -> DataFrame:
     c = t.customer.select("c_custkey", "c_nationkey", "c_mktsegment")
     n = t.nation.select("n_nationkey", "n_name", "n_regionkey")
     p = t.part.select("p_partkey", "p_name", "p_brand", "p_type")
-    return (li.join(o, li["l_orderkey"] == o["o_orderkey"])
+    # Items first: a report that filters on item attributes (rating, title)
+    # has the filter pushed into the part scan, and the line items it drops
+    # never reach the large join with orders.
+    return (li.join(p, li["l_partkey"] == p["p_partkey"])
+            .join(o, F.col("l_orderkey") == o["o_orderkey"])
             .join(c, F.col("o_custkey") == c["c_custkey"])
-            .join(n, F.col("c_nationkey") == n["n_nationkey"])
-            .join(p, F.col("l_partkey") == p["p_partkey"]))
+            .join(n, F.col("c_nationkey") == n["n_nationkey"]))
 
 
 def _revenue() -> Column:
