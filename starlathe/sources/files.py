@@ -93,6 +93,40 @@ def scan_zip_json(spark: SparkSession, path: str, schema: T.StructType,
     return lines.select(F.from_json("value", schema).alias("r")).select("r.*")
 
 
+def scan_sas(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*",
+             chunk_rows: int = 100_000, encoding: str = "latin-1") -> DataFrame:
+    """SAS data files (transport ``.xpt`` or ``.sas7bdat``) as rows of a declared schema.
+
+    Files are listed as binary files and decoded on the executors with
+    pandas' SAS reader, a chunk of ``chunk_rows`` rows at a time, so a file
+    never has to fit in memory as a frame.  Variables are matched to the
+    schema by name ignoring case; extra variables are dropped and missing
+    ones are NULL.  Each file is one task (these formats cannot be split).
+    """
+    import io
+
+    import pandas as pd
+
+    names = [f.name for f in schema.fields]
+
+    def decode(batches):
+        for batch in batches:
+            for file_path, content in zip(batch["path"], batch["content"]):
+                fmt = "xport" if file_path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
+                reader = pd.read_sas(io.BytesIO(content), format=fmt, encoding=encoding,
+                                     chunksize=chunk_rows)
+                for chunk in reader:
+                    chunk = chunk.reset_index(drop=True)
+                    by_lower = {str(c).lower(): c for c in chunk.columns}
+                    yield pd.DataFrame({n: (chunk[by_lower[n.lower()]] if n.lower() in by_lower
+                                            else pd.Series([None] * len(chunk), dtype=object))
+                                        for n in names})
+
+    blobs = spark.read.format("binaryFile").option("pathGlobFilter", glob) \
+        .option("recursiveFileLookup", "true").load(path).select("path", "content")
+    return blobs.mapInPandas(decode, schema)
+
+
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None,
              sep: str = ",", header: bool = True, encoding: str = "UTF-8") -> DataFrame:
     """Delimited text files (any separator, any encoding, gzip parts included)."""

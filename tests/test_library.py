@@ -209,3 +209,19 @@ def test_table_helpers_and_small_operators(spark):
     r = spark.createDataFrame([("a-b.c",)], "s string").select(
         C.str_replace(F.col("s"), [("-", "+", False), (r"\.", "!", True)]).alias("t")).first()
     assert r.t == "a+b!c"
+
+
+def test_sas_transport_reader(spark):
+    from tests.transport_files import xport
+    work = tempfile.mkdtemp(prefix="sas-", dir=spark.conf.get("spark.checkpoint.dir"))
+    # Made-up arrival-like records; one file has an extra variable, one a missing number.
+    cols = [("CICID", "num", 8), ("I94PORT", "char", 3), ("ARRDATE", "num", 8)]
+    with open(f"{work}/m1.xpt", "wb") as fh:
+        fh.write(xport(cols, [(1.0, "NYC", 20454.0), (2.0, "LAX", None)]))
+    with open(f"{work}/m2.xpt", "wb") as fh:
+        fh.write(xport(cols + [("EXTRA", "num", 8)], [(3.0, "SFO", -12.25, 9.0)]))
+    schema = T.StructType([T.StructField("cicid", T.DoubleType()), T.StructField("i94port", T.StringType()),
+                           T.StructField("arrdate", T.DoubleType()), T.StructField("depdate", T.DoubleType())])
+    rows = sorted((tuple(r) for r in files.scan_sas(spark, work, schema, chunk_rows=1).collect()),
+                  key=lambda r: r[0])
+    assert rows == [(1.0, "NYC", 20454.0, None), (2.0, "LAX", None, None), (3.0, "SFO", -12.25, None)]

@@ -1,0 +1,63 @@
+"""A minimal writer of SAS transport (version 5) files, for building test input.
+
+Only what the reader needs: library, member and variable headers, numbers as
+IBM floating point and fixed-width text.
+"""
+
+from __future__ import annotations
+
+import io
+import struct
+
+def ibm(x):
+    """8-byte IBM hexadecimal floating point; None is the SAS missing value."""
+    if x is None:
+        return b"\x2e" + b"\x00" * 7
+    if x == 0:
+        return b"\x00" * 8
+    sign = 0x80 if x < 0 else 0
+    x = abs(x)
+    e = 0
+    while x >= 1:
+        x /= 16.0; e += 1
+    while x < 1 / 16:
+        x *= 16.0; e -= 1
+    mant = int(round(x * (1 << 56)))
+    if mant >= (1 << 56):
+        mant >>= 4; e += 1
+    return bytes([sign | (e + 64)]) + mant.to_bytes(7, "big")
+
+def rec(s):
+    s = s.encode("ascii") if isinstance(s, str) else s
+    assert len(s) <= 80
+    return s + b" " * (80 - len(s))
+
+def xport(columns, rows, name="ARRIVE"):
+    """columns: list of (name, 'num'|'char', length)"""
+    dt = "01JAN16:00:00:00"
+    out = io.BytesIO()
+    out.write(rec("HEADER RECORD*******LIBRARY HEADER RECORD!!!!!!!000000000000000000000000000000"))
+    out.write(rec("SAS     SAS     SASLIB  9.4     X64_7PRO" + " " * 24 + dt))
+    out.write(rec(dt))
+    out.write(rec("HEADER RECORD*******MEMBER  HEADER RECORD!!!!!!!000000000000000001600000000140"))
+    out.write(rec("HEADER RECORD*******DSCRPTR HEADER RECORD!!!!!!!000000000000000000000000000000"))
+    out.write(rec("SAS     " + name.ljust(8) + "SASDATA 9.4     X64_7PRO" + " " * 24 + dt))
+    out.write(rec(dt + " " * 16 + " " * 40 + "DATA    "))
+    out.write(rec("HEADER RECORD*******NAMESTR HEADER RECORD!!!!!!!000000" + f"{len(columns):04d}" + "00000000000000000000"))
+    names = b""
+    pos = 0
+    for i, (cname, ctype, length) in enumerate(columns):
+        names += struct.pack(">hhhh", 1 if ctype == "num" else 2, 0, length, i + 1)
+        names += cname.ljust(8).encode() + b" " * 40 + b" " * 8 + struct.pack(">hhh", 0, 0, 0) + b"\x00\x00"
+        names += b" " * 8 + struct.pack(">hh", 0, 0) + struct.pack(">i", pos) + b"\x00" * 52
+        pos += length
+    names += b" " * ((80 - len(names) % 80) % 80)
+    out.write(names)
+    out.write(rec("HEADER RECORD*******OBS     HEADER RECORD!!!!!!!000000000000000000000000000000"))
+    data = b""
+    for r in rows:
+        for (cname, ctype, length), v in zip(columns, r):
+            data += ibm(v) if ctype == "num" else (v or "").encode().ljust(length)[:length]
+    data += b" " * ((80 - len(data) % 80) % 80)
+    out.write(data)
+    return out.getvalue()
