@@ -72,7 +72,7 @@ def keyword_label(text: ColumnOrName, lexicon: Mapping[str, str]) -> Column:
     if not lexicon:
         return F.lit(None).cast("string")
     lex = F.create_map(*[F.lit(x) for kv in sorted(lexicon.items()) for x in kv])
-    words = F.split(F.regexp_replace(F.lower(_col(text)), r"['.]", ""), r"\s+")
+    words = F.split(F.regexp_replace(F.lower(_col(text)), r"['.]", ""), r"(?U)\s+")
     hits = F.filter(words, lambda w: (w != "") & F.map_contains_key(lex, w))
     return F.try_element_at(lex, F.try_element_at(hits, F.lit(1)))
 

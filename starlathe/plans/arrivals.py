@@ -65,9 +65,11 @@ def clean_countries(code_labels: DataFrame) -> DataFrame:
     c = (code_labels.filter(F.col("dictionary") == "country")
          .select(strip_ws("code").alias("code"), strip_ws("label").alias("label")))
     low = F.lower(F.col("label"))
-    c = c.filter(is_digits("code") & F.col("label").isNotNull()
-                 & ~low.contains("invalid") & ~low.contains("no country")
-                 & ~low.contains("collapsed"))
+
+    def has(word: str) -> Column:
+        return F.coalesce(low.contains(word), F.lit(False))
+
+    c = c.filter(is_digits("code") & ~has("invalid") & ~has("no country") & ~has("collapsed"))
     repaired = F.when(F.col("label").contains(phrase),
                       strip_ws(F.substring_index(F.col("label"), phrase, 1))
                       ).otherwise(F.col("label"))

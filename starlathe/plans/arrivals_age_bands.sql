@@ -24,15 +24,17 @@ FROM (SELECT CAST(cicid AS BIGINT) AS cicid, CAST(trunc(i94cit) AS INTEGER) AS C
                THEN trim(split_part(trim(label), ' Air Sea, and Not Reported', 1)) ELSE trim(label) END AS label
    FROM code_labels WHERE dictionary = 'country'
      AND regexp_full_match(trim(code), '[0-9]+')
-     AND NOT contains(lower(trim(label)), 'invalid') AND NOT contains(lower(trim(label)), 'no country')
-     AND NOT contains(lower(trim(label)), 'collapsed')) GROUP BY 1)) AND i94res IN (SELECT code FROM (SELECT CAST(code AS INTEGER) AS code, min(label) AS country FROM (
+     AND NOT coalesce(contains(lower(trim(label)), 'invalid'), false)
+     AND NOT coalesce(contains(lower(trim(label)), 'no country'), false)
+     AND NOT coalesce(contains(lower(trim(label)), 'collapsed'), false)) GROUP BY 1)) AND i94res IN (SELECT code FROM (SELECT CAST(code AS INTEGER) AS code, min(label) AS country FROM (
    SELECT trim(code) AS code,
           CASE WHEN contains(trim(label), ' Air Sea, and Not Reported')
                THEN trim(split_part(trim(label), ' Air Sea, and Not Reported', 1)) ELSE trim(label) END AS label
    FROM code_labels WHERE dictionary = 'country'
      AND regexp_full_match(trim(code), '[0-9]+')
-     AND NOT contains(lower(trim(label)), 'invalid') AND NOT contains(lower(trim(label)), 'no country')
-     AND NOT contains(lower(trim(label)), 'collapsed')) GROUP BY 1))
+     AND NOT coalesce(contains(lower(trim(label)), 'invalid'), false)
+     AND NOT coalesce(contains(lower(trim(label)), 'no country'), false)
+     AND NOT coalesce(contains(lower(trim(label)), 'collapsed'), false)) GROUP BY 1))
          AND i94port IN (SELECT code FROM (SELECT code, min({'city': city, 'state': state}).city AS city, min({'city': city, 'state': state}).state AS state FROM (
    SELECT code, trim(split_part(l, ',', 1)) AS city,
           trim(regexp_replace(regexp_extract(l, '[^,]*$'), '\([^)]*\)', '', 'g')) AS state
@@ -53,5 +55,6 @@ FROM (SELECT CAST(cicid AS BIGINT) AS cicid, CAST(trunc(i94cit) AS INTEGER) AS C
                THEN trim(split_part(trim(label), ' Air Sea, and Not Reported', 1)) ELSE trim(label) END AS label
    FROM code_labels WHERE dictionary = 'country'
      AND regexp_full_match(trim(code), '[0-9]+')
-     AND NOT contains(lower(trim(label)), 'invalid') AND NOT contains(lower(trim(label)), 'no country')
-     AND NOT contains(lower(trim(label)), 'collapsed')) GROUP BY 1) cc ON cc.code = c.CoC GROUP BY 1, 2
+     AND NOT coalesce(contains(lower(trim(label)), 'invalid'), false)
+     AND NOT coalesce(contains(lower(trim(label)), 'no country'), false)
+     AND NOT coalesce(contains(lower(trim(label)), 'collapsed'), false)) GROUP BY 1) cc ON cc.code = c.CoC GROUP BY 1, 2
