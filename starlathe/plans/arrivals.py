@@ -385,65 +385,79 @@ def clean_arrivals_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_countries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country dictionary: numeric codes with usable labels, one row per code."""
     return clean_countries(Tables(spark, tables_dir).code_labels)
 
 
 def clean_ports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Port dictionary cut to home-country ports with city and two-letter state."""
     return clean_ports(Tables(spark, tables_dir).code_labels)
 
 
 def clean_airports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main home-country airports that appear on the international list."""
     t = Tables(spark, tables_dir)
     return clean_airports(t.airports, t.intl_airports)
 
 
 def fact_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean arrivals whose seven dimension keys all resolve, without month."""
     raw, dicts = _inputs(spark, tables_dir)
     return fact_arrivals(clean_arrival_rows(raw, dicts), dicts)
 
 
 def arrivals_null_key_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fact key: all clean rows and the rows whose key does not resolve."""
     raw, dicts = _inputs(spark, tables_dir)
     return null_key_audit(clean_arrival_rows(raw, dicts), dicts)
 
 
 def arrivals_foreign_key_orphans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw codes absent from their dictionary, with how many records use each."""
     t = Tables(spark, tables_dir)
     return foreign_key_orphans(t.arrival_records, t.code_labels)
 
 
 def arrivals_schema_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file and column: the file's rows and how many fill the column, in one pass."""
     return schema_drift(Tables(spark, tables_dir).arrival_records)
 
 
 def profile_arrival_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column: stored type, non-NULL count and text length range, in one pass."""
     return profile_columns(Tables(spark, tables_dir).arrival_records)
 
 
 def describe_arrival_numbers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max per column."""
     return describe_numbers(Tables(spark, tables_dir).arrival_records)
 
 
 def sample_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable uniform sample of ``n`` distinct records."""
     return sample_records(Tables(spark, tables_dir).arrival_records)
 
 
 def arrivals_by_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival counts by citizenship, residence, landing state, purpose or month."""
     raw, dicts = _inputs(spark, tables_dir)
     return arrivals_by(clean_arrival_rows(raw, dicts), dicts, "citizenship")
 
 
 def arrivals_age_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals by citizenship country and age band."""
     raw, dicts = _inputs(spark, tables_dir)
     return age_bands(clean_arrival_rows(raw, dicts), dicts)
 
 
 def stay_length_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals by visit purpose, citizenship country and stay-length band."""
     raw, dicts = _inputs(spark, tables_dir)
     return stay_bands(clean_arrival_rows(raw, dicts), dicts)
 
 
 def stay_quantiles_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile stay per visit purpose."""
     raw, dicts = _inputs(spark, tables_dir)
     return stay_quantiles_approx(clean_arrival_rows(raw, dicts))
 

@@ -48,6 +48,8 @@ def clean_arrivals_load(raw: DataFrame, dicts: a.Dictionaries, out_dir: str) ->
 
 
 def clean_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the arrival records and write them twice: Parquet partitioned by month and landing
+    state for the lake, gzip CSV parts for the warehouse."""
     t = Tables(spark, tables_dir)
     dicts = a.Dictionaries(t.code_labels, t.airports, t.intl_airports)
     return clean_arrivals_load(t.arrival_records, dicts, job_dir(spark, "clean_arrivals"))
@@ -101,6 +103,7 @@ def load_months(raw: DataFrame, dicts: a.Dictionaries, store: str,
 
 
 def arrivals_month_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean and store arrivals one monthly file at a time."""
     t = Tables(spark, tables_dir)
     dicts = a.Dictionaries(t.code_labels, t.airports, t.intl_airports)
     return load_months(t.arrival_records, dicts, job_dir(spark, "arrivals_months"))
@@ -173,4 +176,6 @@ def arrivals_warehouse(t: Tables, out_dir: str) -> DataFrame:
 
 
 def arrivals_warehouse_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage cleaned arrivals and lookups, build the conformed dimensions and the arrivals
+    fact, and report the rows of every table."""
     return arrivals_warehouse(Tables(spark, tables_dir), job_dir(spark, "arrivals_warehouse"))

@@ -109,25 +109,31 @@ def backfill_trips(trips: DataFrame, table_path: str, start_month: str = "2018-0
 # ---------------------------------------------------------------- jobs over a folder
 
 def station_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures and arrivals per station name that trips use, for stations with both."""
     return station_traffic(Tables(spark, tables_dir).bike_trips)
 
 
 def fleet_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides per bike."""
     return fleet_counts(Tables(spark, tables_dir).bike_trips)
 
 
 def stations_per_city_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations in each city."""
     return stations_per_city(Tables(spark, tables_dir).bike_stations)
 
 
 def rider_extremes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips by riders born 1945 or earlier ('old') and after 2000 ('young')."""
     return rider_extremes(Tables(spark, tables_dir).bike_trips)
 
 
 def trip_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest, shortest and mean trip duration per bike."""
     return trip_facts(Tables(spark, tables_dir).bike_trips)
 
 
 def bike_trip_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the trips of a month range into a year/month partitioned table."""
     from starlathe.session import job_dir
     return backfill_trips(Tables(spark, tables_dir).bike_trips, job_dir(spark, "bike_trips"))

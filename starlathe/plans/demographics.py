@@ -150,26 +150,33 @@ def temperature_trend(clean: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a folder
 
 def demographics_population_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City population rows with consistent totals and corrected, merged city names."""
     t = Tables(spark, tables_dir)
     return demographics_population(t.city_demographics, t.zip_codes)
 
 
 def demographics_race_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One count column per race per city; races without rows show 0."""
     return demographics_race(Tables(spark, tables_dir).city_demographics)
 
 
 def dominant_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest race group per city and whether men or women are more numerous."""
     return dominant_group(Tables(spark, tables_dir).city_demographics)
 
 
 def clean_temperatures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home-country monthly city readings: present, three decimals (half to even), one row per
+    city and month."""
     return clean_temperatures(Tables(spark, tables_dir).temperature_readings)
 
 
 def temperature_by_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum, mean and maximum monthly temperature per city."""
     return temperature_by_area(clean_temperatures(Tables(spark, tables_dir).temperature_readings))
 
 
 def temperature_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares slope of yearly mean temperature per city (degrees per year)."""
     return temperature_trend(clean_temperatures(Tables(spark, tables_dir).temperature_readings))
 

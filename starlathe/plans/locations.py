@@ -205,24 +205,31 @@ def artists_by_country(enriched: DataFrame, k: int = 20) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a folder
 
 def fill_artist_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per song: its artist location, or when blank the artist's first non-blank location
+    (smallest song_id)."""
     return fill_artist_locations(Tables(spark, tables_dir).song_records)
 
 
 def artist_location_classes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route each artist: 'coordinates', 'name' or 'blank'."""
     return location_class(dim_artists(Tables(spark, tables_dir).song_records))
 
 
 def artist_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artists with a known latitude, for mapping."""
     return artist_points(dim_artists(Tables(spark, tables_dir).song_records))
 
 
 def geocode_artist_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest gazetteer place within ``max_km`` for each (artist_id, latitude, longitude)."""
     t = Tables(spark, tables_dir)
     pts = geocode_points(dim_artists(t.song_records), t.gazetteer)
     return pts.select("artist_id", "place_id", "distance_km", "city", "county", "state", "country")
 
 
 def geocode_artist_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place each (artist_id, location) whose text names a gazetteer place; the smallest
+    place_id wins among equal names."""
     t = Tables(spark, tables_dir)
     return geocode_names(dim_artists(t.song_records), t.gazetteer) \
         .select("artist_id", "place_id", "latitude", "longitude", "county", "city", "state",
@@ -230,14 +237,19 @@ def geocode_artist_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_artist_location_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each artist's location and its normalised form."""
     return normalize_artist_locations(dim_artists(Tables(spark, tables_dir).song_records))
 
 
 def artist_location_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole enrichment: fill blank locations from the artist's other songs, normalise, place
+    artists with coordinates by nearest place, then the rest by place name; one row per
+    artist with the place found and how."""
     t = Tables(spark, tables_dir)
     return enrich_artist_locations(t.song_records, t.gazetteer)
 
 
 def artists_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top k countries by number of placed artists."""
     t = Tables(spark, tables_dir)
     return artists_by_country(enrich_artist_locations(t.song_records, t.gazetteer))

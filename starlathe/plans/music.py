@@ -410,106 +410,133 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def dim_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per song_id with title, artist id, year and duration, unchanged."""
     return dim_songs(_t(spark, tables_dir).song_records)
 
 
 def dim_artists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per artist_id; attributes from the artist's smallest song_id."""
     return dim_artists(_t(spark, tables_dir).song_records)
 
 
 def dim_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per user; names, gender and tier from the user's latest play."""
     return dim_users(_t(spark, tables_dir).listen_log)
 
 
 def dim_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct play instant (UTC, milliseconds) with its calendar parts."""
     return dim_time(_t(spark, tables_dir).listen_log)
 
 
 def songplays_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Play fact with consecutive ids in (start_time, session, item) order."""
     t = _t(spark, tables_dir)
     return songplays_lookup(t.listen_log, t.song_records)
 
 
 def songplays_matched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct plays of known users matching a song on title and artist name."""
     t = _t(spark, tables_dir)
     return songplays_matched(t.listen_log, t.song_records)
 
 
 def songplays_hashed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays left-joined to songs on title, artist and duration; start cut to seconds; id =
+    md5(session id text + 'yyyy-MM-dd HH:mm:ss')."""
     t = _t(spark, tables_dir)
     return songplays_hashed(t.listen_log, t.song_records)
 
 
 def top_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most played catalogue songs, labelled ``title(artist name)``."""
     t = _t(spark, tables_dir)
     return top_songs(t.listen_log, t.song_records)
 
 
 def top_artists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most played catalogue artists."""
     t = _t(spark, tables_dir)
     return top_artists(t.listen_log, t.song_records)
 
 
 def top_listeners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users (or user sessions) with the most plays."""
     return top_listeners(_t(spark, tables_dir).listen_log)
 
 
 def busiest_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar days (UTC) with the most plays."""
     return busiest_days(_t(spark, tables_dir).listen_log)
 
 
 def activity_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct play instants per UTC hour of day."""
     return activity_by_hour(_t(spark, tables_dir).listen_log)
 
 
 def plays_by_level_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays (not users) per subscription tier."""
     return plays_by_level(_t(spark, tables_dir).listen_log)
 
 
 def level_changers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose plays carry two or more tiers."""
     return level_changers(_t(spark, tables_dir).listen_log)
 
 
 def level_boundary_plays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For users with both tiers: the last free play and the first paid play."""
     return level_boundary_plays(_t(spark, tables_dir).listen_log)
 
 
 def users_by_level_gender_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User-tier records per ``level(gender)`` label."""
     return users_by_level_gender(_t(spark, tables_dir).listen_log)
 
 
 def top_artist_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artist locations with the most songs, blank locations ignored."""
     return top_artist_locations(_t(spark, tables_dir).song_records)
 
 
 def user_listen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid and free event counts for users with events on both tiers."""
     return user_listen(_t(spark, tables_dir).listen_log)
 
 
 def titles_per_artist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each artist's distinct titles, sorted and joined with ', '."""
     return titles_per_artist(_t(spark, tables_dir).song_records)
 
 
 def plays_by_weekday_level_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays per weekday (Monday = 1) with one count column per tier; a weekday with plays only
+    at other tiers shows zeros."""
     return plays_by_weekday_level(_t(spark, tables_dir).listen_log)
 
 
 def daily_listeners_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct listeners per UTC day, estimated with HyperLogLog++."""
     return daily_listeners_approx(_t(spark, tables_dir).listen_log)
 
 
 def session_length_quantiles_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of plays per session, by the tier of the first play."""
     return session_length_quantiles_approx(_t(spark, tables_dir).listen_log)
 
 
 def event_phase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event of a known user: how many of that user's marker events fall at or after it."""
     return event_phase(_t(spark, tables_dir).listen_log)
 
 
 def duplicate_log_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events delivered more than once, with their copy count and first file."""
     return duplicate_log_events(_t(spark, tables_dir).listen_log)
 
 
 def catalog_play_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(title, artist) pairs only in the catalogue, only in plays, or in both."""
     t = _t(spark, tables_dir)
     return catalog_play_coverage(t.listen_log, t.song_records)

@@ -67,6 +67,7 @@ def music_lake(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame:
 
 
 def music_lake_etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build songs, artists, users, time and songplays as a Parquet lake."""
     t = Tables(spark, tables_dir)
     return music_lake(t.song_records, t.listen_log, job_dir(spark, "music_lake"))
 
@@ -99,6 +100,7 @@ def music_warehouse(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFr
 
 
 def music_warehouse_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage raw records unchanged, then insert the star tables from staging."""
     t = Tables(spark, tables_dir)
     return music_warehouse(t.song_records, t.listen_log, job_dir(spark, "music_warehouse"))
 
@@ -131,6 +133,8 @@ def music_hourly(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame
 
 
 def music_hourly_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage events and songs, replace the hashed-key fact and four dimensions, then fail the
+    run if any table is empty."""
     t = Tables(spark, tables_dir)
     return music_hourly(t.song_records, t.listen_log, job_dir(spark, "music_hourly"))
 
@@ -212,6 +216,8 @@ def music_row_upsert(songs: DataFrame, log_df: DataFrame, root: str, version: in
 
 
 def music_row_upsert_etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge song records and log events into stored songs, artists, users, time and songplays
+    tables; returns the users table."""
     t = Tables(spark, tables_dir)
     return music_row_upsert(t.song_records, t.listen_log, job_dir(spark, "music_upsert"))
 
@@ -263,6 +269,8 @@ def session_serving(log_df: DataFrame, out_dir: str) -> DataFrame:
 
 
 def session_serving_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the consolidated events file and the three query tables; report the distinct keys
+    per table."""
     return session_serving(Tables(spark, tables_dir).listen_log, job_dir(spark, "serving"))
 
 
@@ -296,20 +304,25 @@ EXAMPLE_SONG = "All Hands Against His Own"
 
 
 def consolidate_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean event list: rows with an artist, the serving columns, decoded time, exact
+    repeats once."""
     return consolidate_events(Tables(spark, tables_dir).listen_log)
 
 
 def session_item_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artist, song and length at one position of one session."""
     return session_item(consolidate_events(Tables(spark, tables_dir).listen_log),
                         *EXAMPLE_SESSION_ITEM)
 
 
 def session_playlist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A user's session as a playlist in item order."""
     return session_playlist(consolidate_events(Tables(spark, tables_dir).listen_log),
                             *EXAMPLE_USER_SESSION)
 
 
 def song_listeners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone who played a song title, one row per user and play time."""
     return song_listeners(consolidate_events(Tables(spark, tables_dir).listen_log), EXAMPLE_SONG)
 
 
@@ -339,6 +352,8 @@ def quarantine_plays(log_df: DataFrame, out_dir: str) -> DataFrame:
 
 
 def log_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split plays into valid rows (written onward) and rejected rows with one reason each
+    (written to a quarantine table); returns the rejected rows."""
     return quarantine_plays(Tables(spark, tables_dir).listen_log, job_dir(spark, "quarantine"))
 
 
@@ -366,6 +381,8 @@ EXAMPLE_ERASED_USERS = ("10", "26")
 
 
 def delete_log_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the log without the given users' rows as a new table version (readers keep the
+    old version until the new one commits); report rows kept and deleted per source file."""
     return delete_user_rows(Tables(spark, tables_dir).listen_log, EXAMPLE_ERASED_USERS,
                             job_dir(spark, "log_erasure"))
 
@@ -378,6 +395,7 @@ def compact_records(df: DataFrame, out_path: str, target_rows_per_file: int = 1_
 
 
 def compact_song_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the song records as a few larger files; rows unchanged."""
     return compact_records(Tables(spark, tables_dir).song_records, job_dir(spark, "compact"))
 
 
@@ -405,6 +423,7 @@ def check_song_constraints(songs: DataFrame) -> None:
 
 
 def song_constraint_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the song table's rules, one row per rule."""
     return song_constraint_report(Tables(spark, tables_dir).song_records)
 
 
@@ -418,5 +437,6 @@ def songplays_lake_written(log_df: DataFrame, songs: DataFrame, out_path: str) -
 
 
 def songplays_lake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lake play fact written partitioned by year and month, read back."""
     t = Tables(spark, tables_dir)
     return songplays_lake_written(t.listen_log, t.song_records, job_dir(spark, "songplays_lake"))

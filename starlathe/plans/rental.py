@@ -459,6 +459,8 @@ def rental_star(t: Tables, out_dir: str) -> DataFrame:
 
 
 def rental_star_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the sales fact with its date, customer, movie and store dimensions beside it;
+    returns the stored fact."""
     from starlathe.session import job_dir
     return rental_star(Tables(spark, tables_dir), job_dir(spark, "rental_star"))
 
@@ -471,21 +473,28 @@ top_districts_job = _job(top_districts)
 
 def inventory_in_stock_job(spark: SparkSession, tables_dir: str,
                            as_of: date = date(2000, 6, 15)) -> DataFrame:
+    """Every inventory copy (item at a store) with whether it is in stock on ``as_of``: in
+    stock unless it has an unreturned rental."""
     return inventory_in_stock(Tables(spark, tables_dir), as_of)
 
 
 def inventory_holder_job(spark: SparkSession, tables_dir: str,
                          as_of: date = date(2000, 6, 15)) -> DataFrame:
+    """For each inventory copy out on ``as_of``, the customer holding it: the one whose open
+    rental started last (ties by customer key)."""
     return inventory_holder(Tables(spark, tables_dir), as_of)
 
 
 def customer_balance_job(spark: SparkSession, tables_dir: str,
                          as_of: date = date(2000, 6, 15)) -> DataFrame:
+    """Each customer's balance on ``as_of``: rental fees plus overdue charges minus payments."""
     return customer_balance(Tables(spark, tables_dir), as_of)
 
 
 def rewards_report_job(spark: SparkSession, tables_dir: str,
                        as_of: date = date(2000, 6, 15)) -> DataFrame:
+    """Customers strictly above both thresholds in the calendar month three months before
+    ``as_of``."""
     return rewards_report(Tables(spark, tables_dir), as_of)
 
 
