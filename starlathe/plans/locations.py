@@ -116,7 +116,8 @@ def normalize_location(c: Column, token_fixes: Mapping[str, str] = DEFAULT_TOKEN
     ``Part, Main``; separators ``/``, `` - `` and ``;`` become commas; of
     three parts the middle one is dropped; characters other than letters,
     comma, space and full stop are removed; white space is collapsed, parts
-    are trimmed and title-cased; finally each part is looked up in
+    are trimmed and title-cased (two-letter upper-case codes stay as they
+    are); finally each part is looked up in
     ``token_fixes``.  Cut-off parts are completed separately by
     :func:`complete_cut_parts`, which needs the other locations.
     """
@@ -126,7 +127,8 @@ def normalize_location(c: Column, token_fixes: Mapping[str, str] = DEFAULT_TOKEN
     x = F.regexp_replace(x, r"^([^,]*),[^,]*,([^,]*)$", "$1,$2")
     x = F.regexp_replace(x, r"(\.\.\.|…)\s*$", "")
     x = F.regexp_replace(x, r"[^a-zA-Z, .]", "")
-    parts = F.transform(F.split(x, ","), lambda p: title_case(collapse_ws(p)))
+    parts = F.transform(F.split(x, ","), lambda p: F.when(
+        collapse_ws(p).rlike(r"^[A-Z]{2}$"), collapse_ws(p)).otherwise(title_case(collapse_ws(p))))
     if token_fixes:
         fixes = F.create_map(*[F.lit(v) for kv in sorted(token_fixes.items()) for v in kv])
         parts = F.transform(parts, lambda p: F.coalesce(F.try_element_at(fixes, p), p))
@@ -161,7 +163,10 @@ def complete_cut_parts(df: DataFrame, col: str = "normalized") -> DataFrame:
 def normalize_artist_locations(artists: DataFrame,
                                token_fixes: Mapping[str, str] = DEFAULT_TOKEN_FIXES) -> DataFrame:
     """Each artist's location and its normalised form."""
-    cut_mark = F.coalesce(F.col("location").rlike(r"(\.\.\.|…)\s*$"), F.lit(False))
+    # A last part ending in an ellipsis, or a two-letter part in mixed case
+    # (state codes are upper case), is a name that was cut off.
+    cut_mark = F.coalesce(F.col("location").rlike(r"(\.\.\.|…)\s*$")
+                          | F.col("location").rlike(r",\s*[A-Z][a-z]\s*$"), F.lit(False))
     df = artists.select("artist_id", "location", cut_mark.alias("_raw_cut"),
                         normalize_location(F.col("location"), token_fixes).alias("normalized"))
     return complete_cut_parts(df).select("artist_id", "location", "normalized")
