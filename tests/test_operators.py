@@ -144,3 +144,15 @@ def test_exact_quantiles_match_sorted_positions(spark):
             want.append(vals[lo - 1] + (pos - lo) * (vals[hi - 1] - vals[lo - 1]))
         assert got[g][0] == n
         assert all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-9) for x, y in zip(got[g][1], want))
+
+
+def test_location_normalisation_rules(spark):
+    from starlathe.plans.locations import normalize_artist_locations
+    rows = [("a1", "http://band.example/x"), ("a2", "Springfield [Downtown]"), ("a3", "Lyon / France"),
+            ("a4", "Paris - Ile - France"), ("a5", "  SALEM, OR  "), ("a6", "Bos#ton!!, MA"),
+            ("a7", "Austin, Te…"), ("a8", "Dallas, Texas"), ("a9", None), ("b1", "  ")]
+    df = spark.createDataFrame(rows, "artist_id string, location string")
+    got = {r.artist_id: r.normalized for r in normalize_artist_locations(df).collect()}
+    assert got == {"a1": None, "a2": "Downtown, Springfield", "a3": "Lyon, France",
+                   "a4": "Paris, France", "a5": "Salem, OR", "a6": "Boston, MA",
+                   "a7": "Austin, Texas", "a8": "Dallas, Texas", "a9": None, "b1": None}
