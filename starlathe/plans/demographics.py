@@ -9,6 +9,8 @@ lengths allow the threshold, so no state's full cross product is built.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,17 @@ def correct_names(names: DataFrame, vocab: DataFrame, threshold: int = 80) -> Da
     v = vocab.select("candidate", "block").distinct() \
         .withColumn("_lc", processed_length("candidate"))
     floor_score = F.lit(threshold - 0.5)
-    pairs = n.join(v, "block").filter(
+    # Lengths that can reach the threshold differ by at most the factor
+    # (200 - t) / t; geometric length bands of that width put every such
+    # pair in the same or a neighbouring band, so the band joins as a key.
+    width = math.log((200.0 - (threshold - 0.5)) / (threshold - 0.5))
+
+    def band(length_col: str):
+        return F.floor(F.log(F.greatest(F.col(length_col), F.lit(1))) / F.lit(width)).cast("int")
+
+    n = n.withColumn("_band", F.explode(F.array(*[band("_ln") + d for d in (-1, 0, 1)])))
+    v = v.withColumn("_band", band("_lc"))
+    pairs = n.join(v, ["block", "_band"]).filter(
         (F.col("_ln") > 0) & (F.col("_lc") > 0)
         & (F.lit(200.0) * F.least("_ln", "_lc") >= floor_score * (F.col("_ln") + F.col("_lc"))))
     scored = pairs.withColumn("_s", similarity_score(F.col("name"), F.col("candidate"))) \
@@ -58,7 +70,7 @@ def correct_names(names: DataFrame, vocab: DataFrame, threshold: int = 80) -> Da
     best = scored.groupBy("name", "block").agg(
         F.min_by("candidate", F.struct((-F.col("_s")).alias("s"), F.col("candidate").alias("c")))
         .alias("match"))
-    return n.select("name", "block").join(best, ["name", "block"], "left")
+    return names.select("name", "block").distinct().join(best, ["name", "block"], "left")
 
 
 def demographics_population(demo: DataFrame, zips: DataFrame, threshold: int = 80) -> DataFrame:
