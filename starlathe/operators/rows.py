@@ -94,3 +94,20 @@ def band_label(value: Column, edges: Sequence[int | float]) -> Column:
     for lo, hi in zip(edges[:-1], edges[1:]):
         expr = expr.when((value >= F.lit(lo)) & (value < F.lit(hi)), F.lit(f"{fmt(lo)}-{fmt(hi)}"))
     return expr.otherwise(F.lit(None).cast("string"))
+
+
+def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool, bool]]) -> DataFrame:
+    """Sort on several keys, each (column, ascending, nulls_first)."""
+    cols = []
+    for name, ascending, nulls_first in keys:
+        c = F.col(name)
+        if ascending:
+            cols.append(c.asc_nulls_first() if nulls_first else c.asc_nulls_last())
+        else:
+            cols.append(c.desc_nulls_first() if nulls_first else c.desc_nulls_last())
+    return df.orderBy(*cols)
+
+
+def rows_in_order(df: DataFrame, keys: Sequence[tuple[str, bool, bool]], n: int) -> DataFrame:
+    """The first ``n`` rows of a sort (a per-partition top-n merged once)."""
+    return sort_rows(df, keys).limit(n)

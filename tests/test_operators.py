@@ -156,3 +156,11 @@ def test_location_normalisation_rules(spark):
     assert got == {"a1": None, "a2": "Downtown, Springfield", "a3": "Lyon, France",
                    "a4": "Paris, France", "a5": "Salem, OR", "a6": "Boston, MA",
                    "a7": "Austin, Texas", "a8": "Dallas, Texas", "a9": None, "b1": None}
+
+
+def test_sort_with_null_placement(spark):
+    from starlathe.operators.rows import rows_in_order, sort_rows
+    df = spark.createDataFrame([(1, "b"), (None, "a"), (2, None), (2, "a")], "x int, y string")
+    got = [(r.x, r.y) for r in sort_rows(df, [("x", False, False), ("y", True, True)]).collect()]
+    assert got == [(2, None), (2, "a"), (1, "b"), (None, "a")]
+    assert [(r.x, r.y) for r in rows_in_order(df, [("x", True, True)], 1).collect()] == [(None, "a")]
