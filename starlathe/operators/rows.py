@@ -2,8 +2,8 @@
 consecutive surrogate keys and value bands.
 
 First/latest per key is a grouped ``min``/``max`` over a struct whose leading
-fields are the ordering: a hash aggregate with a map-side partial step, so a
-hot key is folded on every executor before the shuffle instead of being
+fields are the ordering: a grouped aggregate with a map-side partial step, so
+a hot key is folded on every executor before the shuffle instead of being
 sorted in one task as a window would.
 """
 
