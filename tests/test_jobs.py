@@ -358,3 +358,46 @@ def test_exact_quantiles_bracket_path_on_arrivals(spark, sf_mid):
         want = duckdb_rows(sf_mid, f"SELECT quantile_cont({col}, 0.25), quantile_cont({col}, 0.5), "
                                    f"quantile_cont({col}, 0.75) FROM arrival_records")[0]
         assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(got[col], want))
+
+
+def test_schema_drift_and_profile_equal_python(spark, odd_tables):
+    raw = Tables(spark, odd_tables).arrival_records
+    rows = raw.collect()
+    cols = [c for c in raw.columns if c != "source_file"]
+    want = defaultdict(lambda: [0, 0])
+    for r in rows:
+        for c in cols:
+            w = want[(r["source_file"], c)]
+            w[0] += 1
+            w[1] += r[c] is not None
+    got = {(r.source_file, r.column_name): [r.rows, r.filled] for r in a.schema_drift(raw).collect()}
+    assert got == dict(want)
+    prof = {r.column_name: r for r in a.profile_columns(raw).collect()}
+    for f in raw.schema.fields:
+        vals = [r[f.name] for r in rows if r[f.name] is not None]
+        p = prof[f.name]
+        assert p.non_null == len(vals)
+        if f.dataType.simpleString() == "string":
+            assert (p.min_length, p.max_length) == ((min(map(len, vals)), max(map(len, vals))) if vals else (None, None))
+            assert p.data_type == "string"
+        else:
+            assert p.min_length is None and p.data_type == "double"
+
+
+def test_orphan_codes_equal_python(spark, odd_tables):
+    t = Tables(spark, odd_tables)
+    codes = defaultdict(set)
+    for r in t.code_labels.collect():
+        if r.code is not None:
+            codes[r.dictionary].add(r.code.strip())
+    want = Counter()
+    for r in t.arrival_records.collect():
+        for col, dic in a.ORPHAN_CHECKS:
+            v = r[col]
+            if v is None:
+                continue
+            text = str(int(v)) if isinstance(v, float) else v
+            if text not in codes[dic]:
+                want[(col, text)] += 1
+    got = {(r.column_name, r.code): r.rows for r in a.foreign_key_orphans(t.arrival_records, t.code_labels).collect()}
+    assert got == dict(want)
