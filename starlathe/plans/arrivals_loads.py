@@ -90,9 +90,8 @@ def load_months(raw: DataFrame, dicts: a.Dictionaries, store: str,
             continue
         month = a.clean_arrival_rows(raw.filter(F.col("source_file") == f), dicts) \
             .withColumn("source_file", F.lit(f))
-        (month.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(f"{store}/arrivals"))
-        n = spark.read.parquet(f"{store}/arrivals").filter(F.col("source_file") == f).count()
+        n = write_parquet_counted(month, f"{store}/arrivals", ["source_file"],
+                                  options={"partitionOverwriteMode": "dynamic"})
         if n == 0:
             raise EmptyTableError(f"monthly file {f} has no clean arrivals")
         spark.createDataFrame([(f, n)], LOADED_SCHEMA).write.mode("append") \

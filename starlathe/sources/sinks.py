@@ -14,20 +14,23 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite") -> None:
+                  mode: str = "overwrite", options: dict[str, str] | None = None) -> None:
     """Overwrite (or append) a Parquet table, optionally partitioned."""
     w = df.write.mode(mode)
+    for k, v in (options or {}).items():
+        w = w.option(k, v)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
 def write_parquet_counted(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                          mode: str = "overwrite") -> int:
+                          mode: str = "overwrite", options: dict[str, str] | None = None) -> int:
     """Write like :func:`write_parquet` and return the number of rows written,
     counted by the write itself (an observed metric), not by a second job."""
     obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-    write_parquet(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by, mode)
+    write_parquet(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by, mode,
+                  options)
     return int(obs.get["rows"])
 
 
