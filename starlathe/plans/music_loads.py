@@ -339,16 +339,21 @@ def quarantine_plays(log_df: DataFrame, out_dir: str) -> DataFrame:
     """Split plays into valid rows (written onward) and rejected rows with one
     reason each (written to a quarantine table); returns the rejected rows."""
     spark = log_df.sparkSession
-    checked = m.plays(log_df).withColumn("reason", quarantine_reason())
-    checked.filter(F.col("reason").isNull()).drop("reason") \
-        .write.mode("overwrite").parquet(f"{out_dir}/valid_plays")
-    checked.filter(F.col("reason").isNotNull()).select(
-        F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),
-        "reason").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    valid = spark.read.parquet(f"{out_dir}/valid_plays").count()
-    rejected = spark.read.parquet(f"{out_dir}/quarantine")
-    log.info("plays: %d valid, %d rejected", valid, rejected.count())
-    return rejected
+    # Both outputs come from one validated pass, kept until both are written.
+    checked = m.plays(log_df).withColumn("reason", quarantine_reason()) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = write_parquet_counted(checked.filter(F.col("reason").isNull()).drop("reason"),
+                                      f"{out_dir}/valid_plays")
+        rejected = write_parquet_counted(
+            checked.filter(F.col("reason").isNotNull()).select(
+                F.col("sessionId").alias("session_id"),
+                F.col("itemInSession").alias("item_in_session"), "reason"),
+            f"{out_dir}/quarantine")
+    finally:
+        checked.unpersist()
+    log.info("plays: %d valid, %d rejected", valid, rejected)
+    return spark.read.parquet(f"{out_dir}/quarantine")
 
 
 def log_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
