@@ -15,7 +15,7 @@ from starlathe.operators.quality import EmptyTableError, counts_frame, log_count
 from starlathe.plans import arrivals as a
 from starlathe.plans import demographics as d
 from starlathe.session import job_dir
-from starlathe.sources.sinks import write_csv, write_parquet_counted
+from starlathe.sources.sinks import path_exists, write_csv, write_parquet_counted
 from starlathe.sources.tables import Tables
 
 log = logging.getLogger("starlathe.arrivals")
@@ -63,10 +63,9 @@ LOADED_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
 
 def loaded_months(spark: SparkSession, store: str) -> set[str]:
     """Monthly files recorded as loaded (the record is an append-only table)."""
-    try:
-        done = spark.read.schema(LOADED_SCHEMA).parquet(f"{store}/_loaded")
-    except Exception:
+    if not path_exists(spark, f"{store}/_loaded"):
         return set()
+    done = spark.read.schema(LOADED_SCHEMA).parquet(f"{store}/_loaded")
     return {r["source_file"] for r in done.select("source_file").distinct().collect()}
 
 

@@ -52,6 +52,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (checked on the file system, not by reading it)."""
+    fs, p = _hadoop_fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def committed_versions(spark: SparkSession, table_root: str) -> list[int]:
     """Version numbers under ``table_root`` whose write committed (``_SUCCESS`` present)."""
     fs, root = _hadoop_fs(spark, table_root)

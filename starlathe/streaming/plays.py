@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starlathe.operators.rows import keep_latest
 from starlathe.plans import music as m
-from starlathe.sources.sinks import publish_version, read_latest
+from starlathe.sources.sinks import path_exists, publish_version, read_latest
 from starlathe.sources.tables import LISTEN_LOG
 
 FACT_COLUMNS = ["session_id", "item_in_session", "start_time", "user_id", "level", "song_id",
@@ -29,11 +29,9 @@ def read_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 
 def _stored_fact(spark: SparkSession, fact_path: str, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(fact_path)
-    except Exception:
+    if not path_exists(spark, fact_path):
         return None
-    return stored.filter(F.col("batch_id") < batch_id)
+    return spark.read.parquet(fact_path).filter(F.col("batch_id") < batch_id)
 
 
 def ingest_plays(spark: SparkSession, landing_dir: str, songs: DataFrame, fact_path: str,
