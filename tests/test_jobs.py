@@ -401,3 +401,16 @@ def test_orphan_codes_equal_python(spark, odd_tables):
                 want[(col, text)] += 1
     got = {(r.column_name, r.code): r.rows for r in a.foreign_key_orphans(t.arrival_records, t.code_labels).collect()}
     assert got == dict(want)
+
+
+def test_loads_rerun_replace_instead_of_append(spark, sf_small):
+    t = Tables(spark, sf_small)
+    out = _tmp(spark)
+    first = {r.table_name: r.row_count for r in music_loads.music_lake(t.song_records, t.listen_log, out).collect()}
+    second = {r.table_name: r.row_count for r in music_loads.music_lake(t.song_records, t.listen_log, out).collect()}
+    assert first == second
+    assert spark.read.parquet(f"{out}/songplays").count() == first["songplays"]
+    hourly_out = _tmp(spark)
+    h1 = {r.table_name: r.row_count for r in music_loads.music_hourly(t.song_records, t.listen_log, hourly_out).collect()}
+    music_loads.music_hourly(t.song_records, t.listen_log, hourly_out).collect()
+    assert spark.read.parquet(f"{hourly_out}/songplays").count() == h1["songplays"]
