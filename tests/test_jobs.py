@@ -414,3 +414,20 @@ def test_loads_rerun_replace_instead_of_append(spark, sf_small):
     h1 = {r.table_name: r.row_count for r in music_loads.music_hourly(t.song_records, t.listen_log, hourly_out).collect()}
     music_loads.music_hourly(t.song_records, t.listen_log, hourly_out).collect()
     assert spark.read.parquet(f"{hourly_out}/songplays").count() == h1["songplays"]
+
+
+def test_serving_tables_are_unique_and_sorted_in_files(spark, sf_small):
+    log = Tables(spark, sf_small).listen_log
+    out = _tmp(spark)
+    counts = {r.table_name: r.row_count for r in music_loads.session_serving(log, out).collect()}
+    events = music_loads.consolidate_events(log)
+    for name, (pk, ck, _) in music_loads.SERVING_TABLES.items():
+        key = pk + ck
+        table = spark.read.parquet(f"{out}/{name}")
+        assert table.count() == counts[name] == events.select(*key).distinct().count()
+        assert table.select(*key).distinct().count() == counts[name]
+        per_file = table.withColumn("_f", F.input_file_name()).collect()
+        by_file = defaultdict(list)
+        for r in per_file:
+            by_file[r["_f"]].append(tuple((r[k] is not None, r[k]) for k in key))
+        assert all(rows == sorted(rows) for rows in by_file.values())
