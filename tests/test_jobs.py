@@ -431,3 +431,19 @@ def test_serving_tables_are_unique_and_sorted_in_files(spark, sf_small):
         for r in per_file:
             by_file[r["_f"]].append(tuple((r[k] is not None, r[k]) for k in key))
         assert all(rows == sorted(rows) for rows in by_file.values())
+
+
+def test_loads_fail_on_empty_input(spark, sf_small):
+    import pytest
+    from starlathe.operators.quality import EmptyTableError
+    t = Tables(spark, sf_small)
+    with pytest.raises(EmptyTableError):
+        bikes.backfill_trips(t.bike_trips, _tmp(spark) + "/trips", "2017-01", "2017-02")
+    dicts = a.Dictionaries(t.code_labels, t.airports, t.intl_airports)
+    with pytest.raises(EmptyTableError):
+        al.load_months(t.arrival_records.filter(F.lit(False)).unionByName(
+            t.arrival_records.limit(1).withColumn("matflag", F.lit(None).cast("string"))),
+            dicts, _tmp(spark))
+    empty_log = t.listen_log.filter(F.col("page") == "no such page")
+    with pytest.raises(EmptyTableError):
+        music_loads.music_lake(t.song_records, empty_log, _tmp(spark))
