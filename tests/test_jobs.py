@@ -447,3 +447,20 @@ def test_loads_fail_on_empty_input(spark, sf_small):
     empty_log = t.listen_log.filter(F.col("page") == "no such page")
     with pytest.raises(EmptyTableError):
         music_loads.music_lake(t.song_records, empty_log, _tmp(spark))
+
+
+def test_song_constraint_gate(spark):
+    import pytest
+    from starlathe.operators.quality import ConstraintViolation
+    schema = ("song_id string, num_songs int, artist_id string, artist_latitude double,"
+              " artist_longitude double, artist_location string, artist_name string, title string,"
+              " duration double, year int")
+    good = spark.createDataFrame([("S1", 1, "A1", None, None, "", "N", "T", 10.0, 0),
+                                  ("S1", 1, "A1", None, None, "", "N", "T", 10.0, 0)], schema)
+    music_loads.check_song_constraints(good)
+    bad = good.unionByName(spark.createDataFrame([("S1", 1, "A1", None, None, "", "N", "T2", -1.0, 1850)], schema))
+    report = {r.rule: r.violations for r in music_loads.song_constraint_report(bad).collect()}
+    assert report == {"song_id_not_null": 0, "artist_id_not_null": 0, "duration_positive": 1,
+                      "year_range": 1, "song_id_unique": 1}
+    with pytest.raises(ConstraintViolation):
+        music_loads.check_song_constraints(bad)
