@@ -464,3 +464,25 @@ def test_song_constraint_gate(spark):
                       "year_range": 1, "song_id_unique": 1}
     with pytest.raises(ConstraintViolation):
         music_loads.check_song_constraints(bad)
+
+
+def test_rewards_window_and_thresholds(spark, sf_mid):
+    import datetime as dt
+
+    import pytest
+    t = Tables(spark, sf_mid)
+    with pytest.raises(ValueError):
+        rental.rewards_report(t, dt.date(2000, 6, 15), min_count=0)
+    as_of = dt.date(1999, 1, 31)
+    got = {r.c_custkey: (r.orders, r.amount) for r in
+           rental.rewards_report(t, as_of, min_count=1, min_amount=1.0).collect()}
+    names = {r.c_custkey for r in t.customer.collect()}
+    per = defaultdict(lambda: [0, 0.0])
+    for o in t.orders.collect():
+        d = o.o_orderdate
+        if d is not None and d.year == 1998 and d.month == 10 and o.o_custkey in names:
+            per[o.o_custkey][0] += 1
+            per[o.o_custkey][1] += o.o_totalprice or 0.0
+    want = {k: v for k, v in per.items() if v[0] > 1 and v[1] > 1.0}
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1]) for k in got)
