@@ -48,6 +48,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
                  for b in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
+def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the spans of ``values`` from ``starts`` up to ``ends``, equal where their values are."""
+    up, down = _powers(max(BYTES_AT_ONCE, 1 << int(len(values)).bit_length()))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], dtype=np.uint64, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of ``texts`` end to end and where each text begins, and the last one ends; null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -79,10 +87,7 @@ def hash_words(texts: pa.Array, values: np.ndarray) -> Iterator[tuple[int, np.nd
         cut = own[(own > 0) & (own < len(value))]  # a text never continues the word before it
         fresh[cut], final[cut - 1] = inside[cut], inside[cut - 1]
         starts, ends = np.flatnonzero(fresh), np.flatnonzero(final)
-        up, down = _powers(max(BYTES_AT_ONCE, 1 << int(len(value)).bit_length()))
-        sums = np.cumsum(value * up[:len(value)], dtype=np.uint64)
-        before = np.where(starts > 0, sums[starts - 1], np.uint64(0)) if len(starts) else sums[:0]
-        yield first, mix((sums[ends] - before) * down[starts]), np.searchsorted(starts, own)
+        yield first, hash_spans(value, starts, ends + 1), np.searchsorted(starts, own)
 
 
 def hash_runs(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
