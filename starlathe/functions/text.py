@@ -28,7 +28,7 @@ def is_blank(c: ColumnOrName) -> Column:
 
 def is_digits(c: ColumnOrName) -> Column:
     """True when the text is one or more ASCII digits only (NULL gives False)."""
-    return F.coalesce(_col(c).rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def collapse_ws(c: ColumnOrName) -> Column:
@@ -88,18 +88,6 @@ def correct_tokens(c: ColumnOrName, fixes: Mapping[str, str], sep: str = ",") ->
     return F.array_join(F.filter(mapped, lambda t: t != ""), f"{sep} ")
 
 
-def array_to_text(c: ColumnOrName, sep: str = ",") -> Column:
-    """An array as ``{a,b}`` text, the form array columns take in delimited exports."""
-    return F.concat(F.lit("{"), F.array_join(_col(c), sep), F.lit("}"))
-
-
-def text_to_array(c: ColumnOrName) -> Column:
-    """``{a,b}`` text back to an array of strings (quoted items keep their commas)."""
-    inner = F.regexp_replace(_col(c), r"^\{|\}$", "")
-    items = F.regexp_extract_all(inner, F.lit(r'"((?:[^"\\]|\\.)*)"|([^,]+)'), 0)
-    return F.transform(items, lambda x: F.regexp_replace(x, r'^"|"$', ""))
-
-
 def search_tokens(*cols: ColumnOrName, stop_words: tuple[str, ...] = ()) -> Column:
     """Lower-cased word tokens of the given text columns, stop words removed."""
     text = F.lower(F.concat_ws(" ", *[_col(c) for c in cols]))

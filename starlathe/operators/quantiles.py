@@ -1,14 +1,8 @@
-"""Exact quantiles without gathering a large group into one task.
+"""Exact quantiles without gathering a group into one task.
 
-Groups with fewer values than ``accuracy`` use the exact percentile (memory
-bounded by that size).  For each larger group, an approximate-quantile
-sketch (rank error at most n/accuracy)
-brackets every target rank between two values.  One pass counts, per group
-and target, the values below the bracket; only values inside the bracket
-(a fraction of about 8/accuracy of the rows) are counted per distinct value
-and ordered.  The exact order statistics are then read off the running
-counts, and quantiles interpolate linearly between the closest ranks
-(position 1 + p(n - 1) in the sorted values).
+Approximate cut points split the values of each group into ranges.  Counting
+every range exactly tells which ones hold the wanted ranks, and only the distinct
+values of those are put in order.  The same steps answer groups of every size.
 """
 
 from __future__ import annotations
@@ -18,62 +12,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def exact_quantiles(df: DataFrame, key: str, value: str, probs: Sequence[float],
-                    accuracy: int = 100_000) -> DataFrame:
-    """Per ``key``: n and the exact linear-interpolated quantiles of ``value``
-    (non-NULL values only) at ``probs``, as columns ``q0, q1, ...``."""
-    m = len(probs)
-    d = df.filter(F.col(value).isNotNull()).select(F.col(key).alias("_k"),
-                                                   F.col(value).cast("double").alias("_v"))
-    sizes = d.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    sized = d.join(sizes, "_k")
-    # Groups smaller than the sketch size are answered by the exact percentile,
-    # whose memory is bounded by that size.
-    small = sized.filter(F.col("_n") < accuracy).groupBy("_k", "_n").agg(
-        F.percentile("_v", [float(p) for p in probs]).alias("_q"))
-    small = small.select("_k", "_n", *[F.col("_q")[i].alias(f"q{i}") for i in range(m)])
-    large = _bracketed(sized.filter(F.col("_n") >= accuracy), probs, accuracy)
-    return small.unionByName(large).withColumnRenamed("_k", key).withColumnRenamed("_n", "n")
+#: Ranges that the values of a group are cut into.
+RANGES = 200
 
 
-def _bracketed(d: DataFrame, probs: Sequence[float], accuracy: int) -> DataFrame:
-    """Exact quantiles of groups with at least ``accuracy`` values (``_k``, ``_v``, ``_n``).
+def exact_quantiles(df: DataFrame, key: str, value: str, probs: Sequence[float]) -> DataFrame:
+    """Per ``key``: n and the exact quantiles of ``value`` (non-NULL values only) at
+    ``probs``, linear between the closest ranks, as columns ``q0, q1, ...``.
 
-    The sketch's rank error is at most n/accuracy, so probabilities 4/accuracy
-    below and above each target bracket its two closest ranks with at least
-    two ranks to spare on each side.
+    ``key`` should have few values, such as the names of columns: their cut
+    points are sent to every task.
     """
-    m = len(probs)
-    margin = 4.0 / accuracy
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-    sketch = d.groupBy("_k", "_n").agg(F.percentile_approx("_v", lows + highs, accuracy).alias("_b"))
-    idx = F.sequence(F.lit(0), F.lit(m - 1))
-    rows = d.select("_k", "_v").join(sketch.select("_k", "_b"), "_k")
-    below = rows.groupBy("_k").agg(*[
-        F.count_if(F.col("_v") < F.col("_b")[i]).alias(f"_below{i}") for i in range(m)])
-    inside = rows.select(
-        "_k", "_v", F.explode(F.filter(idx, lambda i: (F.col("_b")[i] <= F.col("_v"))
-                                       & (F.col("_v") <= F.col("_b")[i + m]))).alias("_i"))
-    counts = inside.groupBy("_k", "_i", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    running = counts.withColumn("_cum", F.sum("_c").over(
-        Window.partitionBy("_k", "_i").orderBy("_v")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    targets = sketch.join(below, "_k").select(
-        "_k", "_n", F.posexplode(F.array(*[F.struct(F.lit(float(p)).alias("p"),
-                                                    F.col(f"_below{i}").alias("below"))
-                                           for i, p in enumerate(probs)])).alias("_i", "_t"))
-    targets = targets.select(
-        "_k", "_n", "_i", F.col("_t.below").alias("_below"),
-        (F.lit(1.0) + F.col("_t.p") * (F.col("_n") - 1)).alias("_pos"))
-    targets = targets.select("*", F.floor("_pos").alias("_r1"), F.ceil("_pos").alias("_r2"))
-    hit = running.join(targets, ["_k", "_i"]).withColumn("_rank", F.col("_below") + F.col("_cum"))
-    picked = hit.groupBy("_k", "_n", "_i", "_pos", "_r1").agg(
-        F.min_by("_v", F.when(F.col("_rank") >= F.col("_r1"), F.col("_v"))).alias("_v1"),
-        F.min_by("_v", F.when(F.col("_rank") >= F.col("_r2"), F.col("_v"))).alias("_v2"))
-    q = picked.select("_k", "_n", "_i",
-                      (F.col("_v1") + (F.col("_pos") - F.col("_r1")) * (F.col("_v2") - F.col("_v1")))
-                      .alias("_q"))
-    wide = q.groupBy("_k", "_n").pivot("_i", list(range(m))).agg(F.first("_q"))
-    return wide.select("_k", "_n", *[F.col(str(i)).alias(f"q{i}") for i in range(m)])
+    d = df.filter(F.col(value).isNotNull()).select(F.col(key).alias("_k"),
+                                                   F.col(value).cast("double").alias("_v"))
+    cuts = d.groupBy("_k").agg(F.percentile_approx(
+        "_v", [i / RANGES for i in range(1, RANGES)], 10 * RANGES).alias("_cuts"))
+    ranged = d.join(F.broadcast(cuts), "_k").select(
+        "_k", "_v", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_range"))
+    counts = ranged.groupBy("_k", "_range").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy("_k").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sized = counts.select(
+        "_k", "_range", "_c", F.coalesce(F.sum("_c").over(running), F.lit(0)).alias("_before"),
+        F.sum("_c").over(Window.partitionBy("_k")).alias("_n"))
+
+    # Each quantile lies between two ranks; each rank lies in one range.
+    wanted = sized.select("*", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), (1.0 + float(p) * (F.col("_n") - 1)).alias("at"))
+        for i, p in enumerate(probs)])).alias("_q"))
+    wanted = wanted.select("_k", "_range", "_before", "_n", "_q.i", "_q.at", "_c", F.explode(
+        F.array_distinct(F.array(F.floor("_q.at"), F.ceil("_q.at")))).alias("_rank"))
+    wanted = wanted.filter((F.col("_rank") > F.col("_before"))
+                           & (F.col("_rank") <= F.col("_before") + F.col("_c"))).drop("_c")
+
+    held = ranged.join(F.broadcast(wanted.select("_k", "_range").distinct()), ["_k", "_range"])
+    order = Window.partitionBy("_k", "_range").orderBy("_v") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = held.groupBy("_k", "_range", "_v").agg(F.count(F.lit(1)).alias("_c")) \
+        .withColumn("_upto", F.sum("_c").over(order))
+    place = F.col("_rank") - F.col("_before")
+    found = values.join(F.broadcast(wanted), ["_k", "_range"]).filter(
+        (place <= F.col("_upto")) & (place > F.col("_upto") - F.col("_c")))
+    share = 1 - F.abs(F.col("at") - F.col("_rank"))
+    return found.groupBy(F.col("_k").alias(key), F.col("_n").alias("n")).agg(*[
+        F.sum(F.when(F.col("i") == i, F.col("_v") * share)).alias(f"q{i}")
+        for i in range(len(probs))])

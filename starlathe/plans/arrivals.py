@@ -41,18 +41,6 @@ FACT_KEYS = ["CoC", "CoR", "PoE", "landing_state", "visa_issued_in", "airline",
 
 # ---------------------------------------------------------------- dictionaries
 
-def _small(df: DataFrame) -> DataFrame:
-    """A dictionary side of a join.
-
-    Dictionaries are read from small fixed files; the planner's size
-    estimate of such a scan (an upper bound for anything filtered or
-    aggregated from it) is under the broadcast threshold, so the join is
-    planned as a broadcast hash join without a hint, and falls back to a
-    shuffle join if a dictionary ever outgrows the threshold.
-    """
-    return df
-
-
 def dictionary_codes(code_labels: DataFrame, dictionary: str) -> DataFrame:
     """Trimmed codes of one dictionary (repeats possible; semi joins ignore them)."""
     return (code_labels.filter(F.col("dictionary") == dictionary)
@@ -98,7 +86,7 @@ def clean_airports(airports: DataFrame, intl_airports: DataFrame) -> DataFrame:
     intl = intl_airports.filter(F.col("iata").isNotNull()).select(strip_ws("iata").alias("_iata"))
     a = airports.filter((F.col("iso_country") == "US") & F.col("type").isin(MAIN_AIRPORT_TYPES))
     a = a.withColumn("_iata", strip_ws("iata_code"))
-    a = a.join(_small(intl), "_iata", "left_semi")
+    a = a.join(intl, "_iata", "left_semi")
     state = F.regexp_replace(F.col("iso_region"), r"^US-", "")
     return (a.select("ident", "type", "name", "elevation_ft", "municipality", "iata_code",
                      strip_ws(F.substring_index("coordinates", ",", -1)).try_cast("double")
@@ -136,17 +124,19 @@ def clean_arrival_rows(raw: DataFrame, dicts: Dictionaries) -> DataFrame:
     NULL numbers become 0 before truncation; a departure before arrival
     drops the record.
     """
-    r = raw.dropDuplicates(["cicid"])
-    r = r.filter(F.col("matflag").isNotNull() & F.col("gender").isNotNull()
+    r = raw.filter(F.col("matflag").isNotNull() & F.col("gender").isNotNull()
                  & F.col("i94mode").isin(1.0, 2.0, 3.0))
     r = r.withColumn("_visatype", strip_ws("visatype"))
-    visatypes = _small(dicts.codes("visatype").withColumnRenamed("code", "_visatype"))
+    visatypes = dicts.codes("visatype").withColumnRenamed("code", "_visatype")
     r = r.join(visatypes, "_visatype", "left_semi")
-    countries = _small(dicts.countries.select(F.col("code").cast("double").alias("_c")))
+    countries = dicts.countries.select(F.col("code").cast("double").alias("_c"))
     r = r.join(countries.withColumnRenamed("_c", "i94cit"), "i94cit", "left_semi")
     r = r.join(countries.withColumnRenamed("_c", "i94res"), "i94res", "left_semi")
-    ports = _small(dicts.valid_ports().withColumnRenamed("code", "i94port"))
+    ports = dicts.valid_ports().withColumnRenamed("code", "i94port")
     r = r.join(ports, "i94port", "left_semi")
+    # Rows with one record id are copies, so they are removed last, among the
+    # rows and columns that remain.
+    r = r.dropDuplicates(["cicid"])
 
     def num(c: str, t: str = "int") -> Column:
         return F.coalesce(F.col(c), F.lit(0.0)).cast(t)
@@ -186,7 +176,7 @@ def fact_key_checks(clean: DataFrame, dicts: Dictionaries) -> DataFrame:
     out = clean
     for key, ref in refs.items():
         flag = f"_ok_{key}"
-        r = _small(ref.distinct().withColumn(flag, F.lit(True)))
+        r = ref.distinct().withColumn(flag, F.lit(True))
         out = out.join(r, out[key] == r["_k"], "left").drop("_k") \
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     return out
@@ -213,7 +203,7 @@ def fact_arrivals(clean: DataFrame, dicts: Dictionaries) -> DataFrame:
     """
     out = clean
     for key, ref in _key_refs(dicts).items():
-        out = out.join(_small(ref), out[key] == ref["_k"], "left_semi")
+        out = out.join(ref, out[key] == ref["_k"], "left_semi")
     return out.select(*[c for c in CLEAN_COLUMNS if c != "month"])
 
 
@@ -252,7 +242,7 @@ def foreign_key_orphans(raw: DataFrame, code_labels: DataFrame) -> DataFrame:
         .filter(F.col("code").isNotNull())
     counted = codes.groupBy("column_name", "dictionary", "code").agg(F.count(F.lit(1)).alias("rows"))
     dict_codes = code_labels.select("dictionary", strip_ws("code").alias("code")).distinct()
-    return counted.join(_small(dict_codes), ["dictionary", "code"], "left_anti") \
+    return counted.join(dict_codes, ["dictionary", "code"], "left_anti") \
         .select("column_name", "code", "rows")
 
 
@@ -325,8 +315,7 @@ def sample_records(raw: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def _with_country(clean: DataFrame, dicts: Dictionaries, code_col: str, name: str) -> DataFrame:
-    c = _small(dicts.countries.select(F.col("code").alias("_code"),
-                                                  F.col("country").alias(name)))
+    c = dicts.countries.select(F.col("code").alias("_code"), F.col("country").alias(name))
     return clean.join(c, clean[code_col] == c["_code"], "left").drop("_code")
 
 

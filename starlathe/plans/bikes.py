@@ -71,16 +71,15 @@ def month_range(start_month: str, end_month: str) -> list[tuple[int, int]]:
 
 
 def backfill_trips(trips: DataFrame, table_path: str, start_month: str = "2018-01",
-                   end_month: str = "2019-12", fail_on_empty_month: bool = True,
-                   writers_per_month: int = 8) -> DataFrame:
+                   end_month: str = "2019-12", fail_on_empty_month: bool = True) -> DataFrame:
     """Load the trips of a month range into a year/month partitioned table.
 
     One job writes every month of the range with dynamic partition
     overwrite, so rerunning a range (or an overlapping one) replaces exactly
-    its months and never stores a trip twice.  Each month is spread over
-    ``writers_per_month`` tasks by a hash of the trip id, so a busy month is
-    not written by one task.  Returns trips per stored month of the range,
-    read back from the table.
+    its months and never stores a trip twice.  Writers take ranges of month
+    and trip id, so a busy month is shared by as many of them as its trips
+    fill.  Returns trips per stored month of the range, read back from the
+    table.
     """
     months = month_range(start_month, end_month)
     first = date(*months[0], 1)
@@ -96,8 +95,8 @@ def backfill_trips(trips: DataFrame, table_path: str, start_month: str = "2018-0
         missing = [f"{yy}-{mm:02d}" for yy, mm in months if (yy, mm) not in present]
         if missing:
             raise EmptyTableError(f"months without trips: {', '.join(missing)}")
-    spread = F.pmod(F.xxhash64("trip_id"), F.lit(writers_per_month))
-    (staged.repartition("year", "month", spread).write.mode("overwrite")
+    writers = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (staged.repartitionByRange(writers, "year", "month", "trip_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month")
      .parquet(table_path))
     stored = trips.sparkSession.read.parquet(table_path)

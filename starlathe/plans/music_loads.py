@@ -22,8 +22,8 @@ from starlathe.operators.quality import (ConstraintViolation, count_if_each, cou
 from starlathe.operators.rows import keep_first, keep_latest
 from starlathe.plans import music as m
 from starlathe.session import job_dir
-from starlathe.sources.sinks import (publish_version, read_appended, read_latest, write_csv,
-                                     write_parquet, write_parquet_counted)
+from starlathe.sources.sinks import (latest_version, publish_version, read_appended, read_latest,
+                                     write_csv, write_parquet, write_parquet_counted)
 from starlathe.sources.tables import Tables
 
 log = logging.getLogger("starlathe.music")
@@ -172,13 +172,17 @@ def music_row_upsert(songs: DataFrame, log_df: DataFrame, root: str, version: in
     """Merge song records and log events into stored songs, artists, users,
     time and songplays tables; returns the users table.
 
-    Songs and artists keep existing keys; users take the latest play
-    (greatest ts, session, item); time rows and plays are added once per key.
-    Insert-only tables get one folder per run with only the new keys; the
-    users table is rewritten as a new version.  A rerun of the same version
-    replaces only that version's folders and reads only earlier versions.
+    Song records that break a rule of the song table stop the load before
+    anything is stored.  Songs and artists keep existing keys; users take the
+    latest play (greatest ts, session, item); time rows and plays are added once
+    per key.  Song records and plays are stored as they came, and the play fact is
+    built from all of them, so a play finds its song whichever arrived first.
+    Insert-only tables get one folder per run with only the new keys; the users
+    and songplays tables are rewritten as a new version.  A rerun of the same
+    version replaces only that version's folders and reads only earlier versions.
     """
     spark = songs.sparkSession
+    check_song_constraints(songs)
 
     def stored(name: str) -> DataFrame | None:
         return read_latest(spark, f"{root}/{name}", before=version)
@@ -196,7 +200,6 @@ def music_row_upsert(songs: DataFrame, log_df: DataFrame, root: str, version: in
         F.col("ts").alias("_ts"), F.col("sessionId").alias("_session"),
         F.col("itemInSession").alias("_item"))
     new_time = m.dim_time(log_df)
-    new_plays = m.looked_up_plays(log_df, songs).drop("_title")
 
     # Insert-only tables keep one folder per run holding only that run's new
     # keys, so a run never rewrites what earlier runs stored.
@@ -204,11 +207,16 @@ def music_row_upsert(songs: DataFrame, log_df: DataFrame, root: str, version: in
         "songs": (new_songs, ["song_id"], ["song_id"]),
         "artists": (new_artists, ["artist_id"], ["song_id"]),
         "time": (new_time, ["start_time"], ["start_time"]),
-        "songplays": (new_plays, ["session_id", "item_in_session"], ["start_time"]),
+        "song_records": (s, ["song_id"], ["title"]),
+        "play_events": (m.play_rows(log_df), m.EVENT_KEY, ["ts"]),
     }
     for name, (df, keys, order) in appended.items():
         before = read_appended(spark, f"{root}/{name}", before=version)
         publish_version(new_keys_only(before, df, keys, order), f"{root}/{name}", version)
+    # A rerun of an early version must not build the fact from later ones.
+    events, records = (read_appended(spark, f"{root}/{name}", before=version + 1)
+                       for name in ("play_events", "song_records"))
+    publish_version(m.songplays_lookup(events, records), f"{root}/songplays", version)
     publish_version(upsert_latest(stored("users"), new_users, ["user_id"], USER_ORDER),
                     f"{root}/users", version)
     users = read_latest(spark, f"{root}/users")
@@ -362,23 +370,15 @@ def log_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_plays(Tables(spark, tables_dir).listen_log, job_dir(spark, "quarantine"))
 
 
-def delete_user_rows(log_df: DataFrame, user_ids: Sequence[str], table_root: str,
-                     version: int = 1) -> DataFrame:
-    """Rewrite the log without the given users' rows as a new table version
-    (readers keep the old version until the new one commits); report rows
-    kept and deleted per source file."""
-    spark = log_df.sparkSession
+def delete_user_rows(log_df: DataFrame, user_ids: Sequence[str], table_root: str) -> DataFrame:
+    """Rewrite the log without the given users' rows as the next version of a table
+    (readers keep the old version until the new one commits); report rows kept and
+    deleted per source file.  ``log_df`` may be the table's latest version itself."""
     hit = F.coalesce(F.col("userId").isin(list(user_ids)), F.lit(False))
-    flagged = log_df.withColumn("_del", hit)
-    publish_version(flagged.filter(~F.col("_del")).drop("_del"), table_root, version)
-    kept = read_latest(spark, table_root).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows_kept"))
-    deleted = flagged.filter(F.col("_del")).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows_deleted"))
-    files = log_df.select("source_file").distinct()
-    return (files.join(kept, "source_file", "left").join(deleted, "source_file", "left")
-            .select("source_file", F.coalesce("rows_kept", F.lit(0)).alias("rows_kept"),
-                    F.coalesce("rows_deleted", F.lit(0)).alias("rows_deleted")))
+    version = (latest_version(log_df.sparkSession, table_root) or 0) + 1
+    publish_version(log_df.filter(~hit), table_root, version)
+    return log_df.groupBy("source_file").agg(F.count_if(~hit).alias("rows_kept"),
+                                             F.count_if(hit).alias("rows_deleted"))
 
 
 # Users erased by the example erasure run.

@@ -21,6 +21,10 @@ from starlathe.operators.rows import top_k
 from starlathe.sources.tables import Tables
 
 
+#: The day on which the star is loaded, unless a caller names another.
+LOAD_DATE = date(2000, 6, 15)
+
+
 def sales(t: Tables) -> DataFrame:
     """Line items with order date, customer, customer city and item; broken links dropped."""
     li = t.lineitem.select("l_orderkey", "l_partkey", "l_suppkey", "l_extendedprice",
@@ -53,7 +57,7 @@ def revenue_title_city_month_star(fact: DataFrame, t: Tables) -> DataFrame:
     """The same totals read from the star: fact joined to its dimensions."""
     dims = rental_dimensions(t)
     f = fact.join(dims["customer"], "customer_key").join(dims["movie"], "movie_key") \
-        .join(dims["date"].select("date_key", "month"), "date_key")
+        .join(dims["date"].select("date_key", "month"), "date_key", "left")
     return f.groupBy("title", "city", "month").agg(F.sum("sales_amount").alias("revenue"))
 
 
@@ -146,8 +150,11 @@ def revenue_cube(t: Tables) -> DataFrame:
          .join(p, F.col("l_partkey") == p["p_partkey"])
          .select(F.col("p_name").alias("title"), F.col("l_suppkey").alias("store"),
                  F.month("o_orderdate").alias("month"), "l_extendedprice"))
-    return s.cube("title", "store", "month").agg(
-        F.grouping_id("title", "store", "month").cast("int").alias("grouping_id"), _revenue()) \
+    # The cube repeats its input for every subset, so it gets sums instead of sale lines.
+    cells = s.groupBy("title", "store", "month").agg(_revenue())
+    return cells.cube("title", "store", "month").agg(
+        F.grouping_id("title", "store", "month").cast("int").alias("grouping_id"),
+        F.sum("revenue").alias("revenue")) \
         .select("grouping_id", "title", "store", "month", "revenue")
 
 
@@ -164,17 +171,25 @@ def rental_dim_date(t: Tables) -> DataFrame:
                     wd.alias("weekday"), (wd >= 6).alias("is_weekend"))
 
 
-def rental_dimensions(t: Tables) -> dict[str, DataFrame]:
+def rental_dim_customer(t: Tables, as_of: date = LOAD_DATE) -> DataFrame:
+    """Customers with their city and country, valid from and until the load date
+    ``as_of``; customers without a known city are dropped."""
+    return (t.customer.join(t.nation, F.col("c_nationkey") == F.col("n_nationkey"))
+            .join(t.region, F.col("n_regionkey") == F.col("r_regionkey"), "left")
+            .select(F.col("c_custkey").alias("customer_key"),
+                    F.col("c_custkey").alias("customer_id"), F.col("c_name").alias("name"),
+                    F.col("n_name").alias("city"), F.col("r_name").alias("country"),
+                    F.lit(as_of).alias("start_date"), F.lit(as_of).alias("end_date")))
+
+
+def rental_dimensions(t: Tables, as_of: date = LOAD_DATE) -> dict[str, DataFrame]:
     """Customer, item (movie), store and date dimensions of the sales star."""
-    customer = t.customer.join(t.nation, F.col("c_nationkey") == F.col("n_nationkey"), "left") \
-        .select(F.col("c_custkey").alias("customer_key"), F.col("c_name").alias("name"),
-                F.col("n_name").alias("city"), F.col("c_mktsegment").alias("segment"))
     movie = t.part.select(F.col("p_partkey").alias("movie_key"), F.col("p_name").alias("title"),
                           F.col("p_brand").alias("rating"), F.col("p_type").alias("category"))
     store = t.supplier.join(t.nation, F.col("s_nationkey") == F.col("n_nationkey"), "left") \
         .select(F.col("s_suppkey").alias("store_key"), F.col("s_name").alias("name"),
                 F.col("n_name").alias("city"))
-    return {"customer": customer, "movie": movie, "store": store, "date": rental_dim_date(t)}
+    return {"customer": rental_dim_customer(t, as_of), "movie": movie, "store": store, "date": rental_dim_date(t)}
 
 
 def rental_star_fact(t: Tables) -> DataFrame:
@@ -360,6 +375,12 @@ def top_districts(t: Tables, k: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- star benchmark
 
+def _in_years(first_year: int, last_year: int) -> Column:
+    """Orders of whole years, as a range of instants that the scan can skip by."""
+    day = lambda year: F.lit(f"{year}-01-01").cast("timestamp_ntz")
+    return (F.col("o_orderdate") >= day(first_year)) & (F.col("o_orderdate") < day(last_year + 1))
+
+
 def _discount_pct(c: str = "l_discount") -> Column:
     return F.round(F.col(c) * 100, 0)
 
@@ -368,7 +389,7 @@ def ssb_discount_revenue(t: Tables, year: int = 1997) -> DataFrame:
     """Revenue from discounts for small-quantity, low-discount lines of one year."""
     li = t.lineitem.filter((_discount_pct() >= 1) & (_discount_pct() <= 3)
                            & (F.col("l_quantity") < 24))
-    o = t.orders.filter(F.year("o_orderdate") == year).select("o_orderkey")
+    o = t.orders.filter(_in_years(year, year)).select("o_orderkey")
     return li.join(o, li["l_orderkey"] == o["o_orderkey"], "left_semi") \
         .agg(F.sum(F.col("l_extendedprice") * F.col("l_discount")).alias("revenue"))
 
@@ -400,7 +421,7 @@ def ssb_city_revenue(t: Tables, cities: Sequence[str] = ("NATION_1", "NATION_5")
     s = t.supplier.select("s_suppkey", "s_nationkey").join(
         n.select(F.col("n_nationkey").alias("s_nationkey"),
                  F.col("n_name").alias("supplier_city")), "s_nationkey")
-    o = t.orders.filter(F.year("o_orderdate").between(first_year, last_year)) \
+    o = t.orders.filter(_in_years(first_year, last_year)) \
         .select("o_orderkey", "o_custkey", "o_orderdate")
     li = t.lineitem.select("l_orderkey", "l_suppkey", "l_extendedprice")
     j = (li.join(o, li["l_orderkey"] == o["o_orderkey"])
@@ -446,6 +467,7 @@ ssb_discount_revenue_job = _job(ssb_discount_revenue)
 ssb_brand_revenue_job = _job(ssb_brand_revenue)
 ssb_city_revenue_job = _job(ssb_city_revenue)
 ssb_colocated_job = _job(ssb_colocated)
+rental_dim_customer_job = _job(rental_dim_customer)
 
 
 def rental_star(t: Tables, out_dir: str) -> DataFrame:
@@ -472,27 +494,27 @@ top_districts_job = _job(top_districts)
 
 
 def inventory_in_stock_job(spark: SparkSession, tables_dir: str,
-                           as_of: date = date(2000, 6, 15)) -> DataFrame:
+                           as_of: date = LOAD_DATE) -> DataFrame:
     """Every inventory copy (item at a store) with whether it is in stock on ``as_of``: in
     stock unless it has an unreturned rental."""
     return inventory_in_stock(Tables(spark, tables_dir), as_of)
 
 
 def inventory_holder_job(spark: SparkSession, tables_dir: str,
-                         as_of: date = date(2000, 6, 15)) -> DataFrame:
+                         as_of: date = LOAD_DATE) -> DataFrame:
     """For each inventory copy out on ``as_of``, the customer holding it: the one whose open
     rental started last (ties by customer key)."""
     return inventory_holder(Tables(spark, tables_dir), as_of)
 
 
 def customer_balance_job(spark: SparkSession, tables_dir: str,
-                         as_of: date = date(2000, 6, 15)) -> DataFrame:
+                         as_of: date = LOAD_DATE) -> DataFrame:
     """Each customer's balance on ``as_of``: rental fees plus overdue charges minus payments."""
     return customer_balance(Tables(spark, tables_dir), as_of)
 
 
 def rewards_report_job(spark: SparkSession, tables_dir: str,
-                       as_of: date = date(2000, 6, 15)) -> DataFrame:
+                       as_of: date = LOAD_DATE) -> DataFrame:
     """Customers strictly above both thresholds in the calendar month three months before
     ``as_of``."""
     return rewards_report(Tables(spark, tables_dir), as_of)

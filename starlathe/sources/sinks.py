@@ -13,10 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "overwrite", options: dict[str, str] | None = None) -> None:
-    """Overwrite (or append) a Parquet table, optionally partitioned."""
-    w = df.write.mode(mode)
+    """Overwrite (or append) a Parquet table, optionally partitioned.
+
+    Overwriting replaces the whole table, also where the session replaces only the
+    partitions written; loads that want that pass ``partitionOverwriteMode`` themselves.
+    """
+    w = df.write.mode(mode).option("partitionOverwriteMode", "static")
     for k, v in (options or {}).items():
         w = w.option(k, v)
     if partition_by:

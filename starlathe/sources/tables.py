@@ -88,6 +88,22 @@ LINEITEM = _schema(
     ("l_returnflag", S), ("l_linestatus", S), ("l_shipdate", T.TimestampNTZType()))
 PAGES = _schema(("page_id", L), ("url", S), ("html", S))
 DOCUMENTS = _schema(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L))
+BENCHMARK = _schema(("item_id", L), ("text", S))
+PRODUCT_REVIEWS = _schema(
+    ("review_id", L), ("customer_id", S), ("review_date", T.DateType()), ("review_rating", I),
+    ("review_votes", I), ("review_helpful_votes", I), ("product_id", S), ("product_title", S),
+    ("product_sales_rank", L), ("product_group", S), ("product_category", S),
+    ("product_subcategory", S), ("similar_product_ids", T.ArrayType(S)))
+POST_ARCHIVE = _schema(
+    ("post_id", L), ("in_reply_to_status_id", L), ("retweeted_status_id", L), ("timestamp", S),
+    ("source", S), ("text", S), ("expanded_urls", S), ("rating_numerator", I),
+    ("rating_denominator", I), ("name", S), ("doggo", S), ("floofer", S), ("pupper", S),
+    ("puppo", S), ("retweet_count", L), ("favorite_count", L), ("lang", S), ("details", S))
+IMAGE_PREDICTIONS = _schema(
+    ("post_id", L), ("jpg_url", S), ("img_num", I),
+    *((f"p{n}{part}", kind) for n in (1, 2, 3)
+      for part, kind in (("", S), ("_conf", D), ("_dog", T.BooleanType()))))
+LOG_LINES = _schema(("line_id", L), ("source_file", S), ("line", S))
 LABELS = _schema(("doc_id", L), ("quality", I), ("toxic", I))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -98,7 +114,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "gazetteer": GAZETTEER, "bike_stations": BIKE_STATIONS, "bike_trips": BIKE_TRIPS,
     "region": REGION, "nation": NATION, "customer": CUSTOMER, "supplier": SUPPLIER,
     "part": PART, "orders": ORDERS, "lineitem": LINEITEM, "pages": PAGES,
-    "documents": DOCUMENTS, "labels": LABELS,
+    "documents": DOCUMENTS, "labels": LABELS, "benchmark": BENCHMARK,
+    "product_reviews": PRODUCT_REVIEWS, "post_archive": POST_ARCHIVE,
+    "image_predictions": IMAGE_PREDICTIONS, "log_lines": LOG_LINES,
 }
 
 

@@ -12,14 +12,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starlathe.operators.rows import keep_latest
 from starlathe.plans import music as m
+from starlathe.session import job_dir
 from starlathe.sources.sinks import path_exists, publish_version, read_latest
-from starlathe.sources.tables import LISTEN_LOG
+from starlathe.sources.tables import LISTEN_LOG, Tables
 
 FACT_COLUMNS = ["session_id", "item_in_session", "start_time", "user_id", "level", "song_id",
                 "artist_id", "location", "user_agent"]
+FACT_SCHEMA = T.StructType(
+    [T.StructField("session_id", T.LongType()), T.StructField("item_in_session", T.LongType()),
+     T.StructField("start_time", T.TimestampNTZType())]
+    + [T.StructField(c, T.StringType()) for c in FACT_COLUMNS[3:]]
+    + [T.StructField("play_day", T.DateType()), T.StructField("batch_id", T.LongType())])
 
 
 def read_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -31,7 +38,7 @@ def read_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 def _stored_fact(spark: SparkSession, fact_path: str, batch_id: int) -> DataFrame | None:
     if not path_exists(spark, fact_path):
         return None
-    return spark.read.parquet(fact_path).filter(F.col("batch_id") < batch_id)
+    return spark.read.schema(FACT_SCHEMA).parquet(fact_path).filter(F.col("batch_id") < batch_id)
 
 
 def ingest_plays(spark: SparkSession, landing_dir: str, songs: DataFrame, fact_path: str,
@@ -60,7 +67,7 @@ def ingest_plays(spark: SparkSession, landing_dir: str, songs: DataFrame, fact_p
          .foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    return spark.read.schema(FACT_SCHEMA).parquet(fact_path).select(*FACT_COLUMNS)
 
 
 def upsert_users(spark: SparkSession, landing_dir: str, table_root: str, checkpoint: str,
@@ -89,3 +96,31 @@ def upsert_users(spark: SparkSession, landing_dir: str, table_root: str, checkpo
     q.awaitTermination()
     users = read_latest(spark, table_root)
     return users.select("user_id", "first_name", "last_name", "gender", "level")
+
+
+def land_daily_files(log: DataFrame, landing_dir: str) -> None:
+    """Lay a stored play log out as one folder of Parquet files per daily source
+    file, the input that the streaming loads watch.  A busy day gets several files."""
+    writers = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The folder column is a copy, so the files keep their own source_file.
+    (log.withColumn("day_file", log["source_file"])
+     .repartitionByRange(writers, "day_file", "sessionId", "itemInSession")
+     .write.partitionBy("day_file").parquet(landing_dir))
+
+
+def listen_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append each new play of the streamed log, with looked-up song and artist ids, to the
+    play fact; resumes from its checkpoint."""
+    work, t = job_dir(spark, "listen_stream"), Tables(spark, tables_dir)
+    land_daily_files(t.listen_log, f"{work}/landing")
+    return ingest_plays(spark, f"{work}/landing", t.song_records, f"{work}/fact",
+                        f"{work}/checkpoint", files_per_batch=24)
+
+
+def user_level_stream_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the users dimension current as log files stream in; older late rows never replace
+    newer ones."""
+    work = job_dir(spark, "user_stream")
+    land_daily_files(Tables(spark, tables_dir).listen_log, f"{work}/landing")
+    return upsert_users(spark, f"{work}/landing", f"{work}/users", f"{work}/checkpoint",
+                        files_per_batch=24)

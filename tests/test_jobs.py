@@ -348,12 +348,12 @@ def test_warehouse_and_hourly_counts(spark, sf_small):
         .select("start_time").distinct().count()
 
 
-def test_exact_quantiles_bracket_path_on_arrivals(spark, sf_mid):
+def test_exact_quantiles_on_arrivals(spark, sf_mid):
     from starlathe.operators.quantiles import exact_quantiles
     from tests.compare import duckdb_rows
     raw = Tables(spark, sf_mid).arrival_records
     long = raw.selectExpr("stack(2, 'admnum', admnum, 'i94bir', i94bir) as (c, v)")
-    got = {r.c: (r.q0, r.q1, r.q2) for r in exact_quantiles(long, "c", "v", [0.25, 0.5, 0.75], accuracy=200).collect()}
+    got = {r.c: (r.q0, r.q1, r.q2) for r in exact_quantiles(long, "c", "v", [0.25, 0.5, 0.75]).collect()}
     for col in ("admnum", "i94bir"):
         want = duckdb_rows(sf_mid, f"SELECT quantile_cont({col}, 0.25), quantile_cont({col}, 0.5), "
                                    f"quantile_cont({col}, 0.75) FROM arrival_records")[0]

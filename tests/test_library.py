@@ -11,8 +11,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlathe.functions.text import (array_to_text, correct_tokens, hash_key, search_tokens,
-                                      text_to_array)
+from starlathe.functions.text import correct_tokens, hash_key, search_tokens
 from starlathe.functions.time import day_offset_to_date, month_bounds, parse_date
 from starlathe.functions.udfs import register_function, unescape_last_part
 from starlathe.operators import clean as C
@@ -103,13 +102,11 @@ def test_scalar_helpers(spark):
     df = spark.createDataFrame([("Lo, London , ,x", ["a", "b,c"], "The Film of Films", 20570.0, "20160431", "2000-06-15")],
                                "t string, arr array<string>, title string, d double, ds string, day string")
     r = df.select(correct_tokens("t", {"Lo": "Louth", "x": ""}).alias("c"),
-                  array_to_text("arr").alias("a"), text_to_array(F.lit('{a,"b,c"}')).alias("b"),
                   search_tokens("title", stop_words=("the", "of")).alias("s"),
                   hash_key(F.lit(12), F.lit("2018-11-01 00:00:00")).alias("h"),
                   day_offset_to_date("d").alias("dd"), parse_date("ds", "yyyyMMdd").alias("p"),
                   *month_bounds("day", -3)).first()
     assert r.c == "Louth, London"
-    assert r.a == "{a,b,c}" and r.b == ["a", "b,c"]
     assert r.s == ["film", "films"]
     assert r.h == hashlib.md5(b"122018-11-01 00:00:00").hexdigest()
     assert str(r.dd) == "2016-04-26" and r.p is None

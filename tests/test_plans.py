@@ -9,17 +9,23 @@ import io
 
 import pytest
 
-MODULES = ["music", "arrivals", "demographics", "rental", "bikes", "documents", "locations"]
+MODULES = ["music", "arrivals", "demographics", "rental", "bikes", "documents", "locations",
+           "posts", "reviews", "service"]
 PYTHON_ALLOWED = {"demographics_population"}
 
 
+#: Jobs that write tables before they return a plan.
+STORING = ("bike_trip_backfill_job", "rental_star_fact_job", "revenue_title_city_month_star_job",
+           "posts_master_load_job", "review_csv_load_job", "play_log_json_load_job",
+           "artist_location_enrichment_job", "artists_by_country_job")
+
+
 def read_only_jobs():
     jobs = []
     for mod in MODULES:
         m = importlib.import_module(f"starlathe.plans.{mod}")
         for name in sorted(dir(m)):
-            if name.endswith("_job") and not name.startswith("_") and name not in ("bike_trip_backfill_job", "rental_star_fact_job",
-                                                      "revenue_title_city_month_star_job"):
+            if name.endswith("_job") and not name.startswith("_") and name not in STORING:
                 jobs.append((name[:-4], getattr(m, name)))
     return jobs
 
