@@ -29,18 +29,20 @@ def prepare(name: str | None) -> str:
 
 
 def lcs_length(a: str, b: str) -> int:
-    """Longest common subsequence length, row-by-row dynamic programme."""
-    if not a or not b:
-        return 0
-    if len(a) < len(b):
-        a, b = b, a
-    prev = [0] * (len(b) + 1)
-    for ch in a:
-        cur = [0]
-        for j, other in enumerate(b, 1):
-            cur.append(prev[j - 1] + 1 if ch == other else max(prev[j], cur[j - 1]))
-        prev = cur
-    return prev[-1]
+    """Longest common subsequence length.
+
+    The row of a dynamic programme is one integer: a zero bit marks each letter of
+    ``a`` at which the length grows, and one addition per letter of ``b`` moves the
+    whole row on.
+    """
+    places: dict[str, int] = {}
+    for i, ch in enumerate(a):
+        places[ch] = places.get(ch, 0) | 1 << i
+    full = row = (1 << len(a)) - 1
+    for ch in b:
+        hit = row & places.get(ch, 0)
+        row = (row + hit | row - hit) & full
+    return len(a) - row.bit_count()
 
 
 def ratio(a: str | None, b: str | None) -> int:

@@ -20,7 +20,7 @@ from starlathe.functions.text import is_digits, strip_ws
 from starlathe.functions.time import day_offset_to_date, parse_date
 from starlathe.operators.quantiles import exact_quantiles
 from starlathe.operators.rows import band_label, keep_first
-from starlathe.sources.tables import Tables
+from starlathe.sources.tables import Tables, table_path
 
 # Labels of the coded arrival fields.
 ARRIVAL_MODES = {1: "Air", 2: "Sea", 3: "Land"}
@@ -409,7 +409,9 @@ def arrivals_foreign_key_orphans_job(spark: SparkSession, tables_dir: str) -> Da
 
 def arrivals_schema_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and column: the file's rows and how many fill the column, in one pass."""
-    return schema_drift(Tables(spark, tables_dir).arrival_records)
+    # Read as the files are: a declared schema would hide a column that a month adds.
+    raw = spark.read.option("mergeSchema", True).parquet(table_path(tables_dir, "arrival_records"))
+    return schema_drift(raw)
 
 
 def profile_arrival_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:

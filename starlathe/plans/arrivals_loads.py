@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +14,7 @@ from starlathe.operators.quality import EmptyTableError, counts_frame, log_count
 from starlathe.plans import arrivals as a
 from starlathe.plans import demographics as d
 from starlathe.session import job_dir
-from starlathe.sources.sinks import path_exists, write_csv, write_parquet_counted
+from starlathe.sources.sinks import path_exists, write_csv, write_parquet, write_parquet_counted
 from starlathe.sources.tables import Tables
 
 log = logging.getLogger("starlathe.arrivals")
@@ -25,26 +24,23 @@ def clean_arrivals_load(raw: DataFrame, dicts: a.Dictionaries, out_dir: str) ->
     """Clean the arrival records and write them twice: Parquet partitioned by
     month and landing state for the lake, gzip CSV parts for the warehouse.
 
-    Rows are range-partitioned on (month, state, record id) into as many
-    writers as the session's shuffle partitions: each task holds a contiguous
-    run of folders, so small folders get one file, while the state of the
-    busiest port is split over several tasks instead of one.  Fails when nothing survives cleaning.  Returns the
-    stored clean rows."""
+    The cleaned rows are staged once and both outputs read them.  The lake's rows are
+    range-partitioned on (month, state, record id) into as many writers as the session's
+    shuffle partitions: each task holds a contiguous run of folders, so small folders get
+    one file, while the state of the busiest port is split over several tasks.  Folders are
+    named after copies of the columns, since a folder name cannot hold an empty text.
+    Fails when nothing survives cleaning.  Returns the stored clean rows."""
     spark = raw.sparkSession
-    clean = a.clean_arrival_rows(raw, dicts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lake = f"{out_dir}/clean_arrivals"
-        writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n = write_parquet_counted(
-            clean.repartitionByRange(writers, "month", "landing_state", "cicid"),
-            lake, ["month", "landing_state"])
-        if n == 0:
-            raise EmptyTableError("clean arrivals are empty")
-        write_csv(clean, f"{out_dir}/clean_arrivals_csv", compression="gzip")
-    finally:
-        clean.unpersist()
-    stored = spark.read.parquet(lake)
-    return stored.select(*[F.col(c).cast(clean.schema[c].dataType) for c in a.CLEAN_COLUMNS])
+    staged, lake = f"{out_dir}/staging", f"{out_dir}/clean_arrivals"
+    if write_parquet_counted(a.clean_arrival_rows(raw, dicts), staged) == 0:
+        raise EmptyTableError("clean arrivals are empty")
+    clean = spark.read.parquet(staged)
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_parquet(clean.repartitionByRange(writers, "month", "landing_state", "cicid")
+                  .withColumns({"arrival_month": F.col("month"), "state": F.col("landing_state")}),
+                  lake, ["arrival_month", "state"])
+    write_csv(clean, f"{out_dir}/clean_arrivals_csv", compression="gzip")
+    return spark.read.schema(clean.schema).parquet(lake).select(*a.CLEAN_COLUMNS)
 
 
 def clean_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:

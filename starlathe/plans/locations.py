@@ -10,8 +10,6 @@ normalised place name.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,8 @@ from starlathe.functions.geo import grid_cell, grid_cell_size, haversine_km
 from starlathe.functions.text import collapse_ws, is_blank, title_case
 from starlathe.operators.rows import keep_first, top_k
 from starlathe.plans.music import dim_artists
+from starlathe.session import job_dir
+from starlathe.sources.sinks import write_parquet
 from starlathe.sources.tables import Tables
 
 PLACE_COLUMNS = ["place_id", "latitude", "longitude", "county", "city", "state", "country"]
@@ -104,12 +104,7 @@ def geocode_names(named: DataFrame, gazetteer: DataFrame, location_col: str = "l
 
 # ---------------------------------------------------------------- normalisation
 
-# Replacements applied to whole comma-separated tokens after cleaning; an
-# empty replacement deletes the token.
-DEFAULT_TOKEN_FIXES: dict[str, str] = {}
-
-
-def normalize_location(c: Column, token_fixes: Mapping[str, str] = DEFAULT_TOKEN_FIXES) -> Column:
+def normalize_location(c: Column) -> Column:
     """Normalised location text (NULL for blanks and links).
 
     Steps, in order: a link becomes blank; ``Main [Part]`` becomes
@@ -117,9 +112,8 @@ def normalize_location(c: Column, token_fixes: Mapping[str, str] = DEFAULT_TOKEN
     three parts the middle one is dropped; characters other than letters,
     comma, space and full stop are removed; white space is collapsed, parts
     are trimmed and title-cased (two-letter upper-case codes stay as they
-    are); finally each part is looked up in
-    ``token_fixes``.  Cut-off parts are completed separately by
-    :func:`complete_cut_parts`, which needs the other locations.
+    are).  Cut-off and misspelt parts are mended separately, since that needs
+    the other locations and the gazetteer.
     """
     x = F.when(F.trim(c).rlike(r"(?i)^(https?://|www\.)"), F.lit(None)).otherwise(c)
     x = F.regexp_replace(x, r"^\s*(.*?)\s*\[([^\]]*)\]\s*$", "$2, $1")
@@ -129,72 +123,125 @@ def normalize_location(c: Column, token_fixes: Mapping[str, str] = DEFAULT_TOKEN
     x = F.regexp_replace(x, r"[^a-zA-Z, .]", "")
     parts = F.transform(F.split(x, ","), lambda p: F.when(
         collapse_ws(p).rlike(r"^[A-Z]{2}$"), collapse_ws(p)).otherwise(title_case(collapse_ws(p))))
-    if token_fixes:
-        fixes = F.create_map(*[F.lit(v) for kv in sorted(token_fixes.items()) for v in kv])
-        parts = F.transform(parts, lambda p: F.coalesce(F.try_element_at(fixes, p), p))
     parts = F.filter(parts, lambda p: p != "")
     out = F.array_join(parts, ", ")
     return F.when(out == "", F.lit(None)).otherwise(out)
 
 
 def complete_cut_parts(df: DataFrame, col: str = "normalized") -> DataFrame:
-    """Complete a last part cut off by an ellipsis from the full last parts
-    seen in other rows: the smallest full part that starts with the cut text.
+    """Complete a last part that was cut off (``_raw_cut``) from the full last parts
+    of other rows: the smallest full part that starts with the cut text.
 
-    Candidates are joined on their first two letters, so each cut part only
-    meets the full parts that share its start.
+    Every full part is listed under each of its beginnings, so a cut text of
+    any length finds its completion by an equal key.
     """
     last = F.element_at(F.split(F.col(col), r",\s*"), -1)
-    full = (df.select(last.alias("_full")).filter(F.length("_full") >= 2).distinct()
-            .withColumn("_p2", F.substring("_full", 1, 2)))
-    cut = df.withColumn("_cut", F.when(F.col("_raw_cut"), last))
-    probes = cut.filter(F.col("_cut").isNotNull() & (F.length("_cut") >= 2)) \
-        .select("_cut", F.substring("_cut", 1, 2).alias("_p2")).distinct()
-    done = (probes.join(full, "_p2").filter(F.col("_full").startswith(F.col("_cut"))
-                                            & (F.col("_full") != F.col("_cut")))
-            .groupBy("_cut").agg(F.min("_full").alias("_done")))
-    out = cut.join(done, "_cut", "left")
+    marked = df.withColumn("_cut", F.when(F.col("_raw_cut"), last))
+    full = df.filter(~F.col("_raw_cut")).select(last.alias("_full")).filter(F.length("_full") > 1).distinct()
+    begun = full.select("_full", F.explode(F.transform(
+        F.sequence(F.lit(1), F.length("_full") - 1), lambda n: F.substring(F.col("_full"), F.lit(1), n))).alias("_cut"))
+    done = begun.groupBy("_cut").agg(F.min("_full").alias("_done"))
     head = F.regexp_replace(F.col(col), r"[^,]*$", "")
     sep = F.when(F.col(col).contains(","), F.lit(" ")).otherwise(F.lit(""))
     fixed = F.when(F.col("_done").isNotNull(), F.concat(head, sep, F.col("_done")))
-    return out.withColumn(col, F.coalesce(fixed, F.col(col))).drop("_cut", "_done")
+    return marked.join(done, "_cut", "left").withColumn(col, F.coalesce(fixed, F.col(col))).drop("_cut", "_done")
 
 
-def normalize_artist_locations(artists: DataFrame,
-                               token_fixes: Mapping[str, str] = DEFAULT_TOKEN_FIXES) -> DataFrame:
-    """Each artist's location and its normalised form."""
+#: Shortest part that is checked for a spelling mistake.
+MIN_CHECKED_LETTERS = 5
+
+
+def place_words(gazetteer: DataFrame) -> DataFrame:
+    """The names of cities, states and countries, as ``name``."""
+    return gazetteer.select(F.explode(F.array("city", "state", "country")).alias("name")) \
+        .filter(~is_blank("name")).distinct()
+
+
+def spelling_fixes(parts: DataFrame, names: DataFrame) -> DataFrame:
+    """For each ``part`` that no place has as its name: the place name that differs from it
+    by one letter missing, added or changed.  Parts with none or several such names stay.
+
+    Two such words agree once a letter is left out of one or both, so they meet
+    by equal keys instead of comparing every part with every name.
+    """
+    def with_gaps(word: str) -> Column:
+        shorter = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.concat(
+            F.substring(F.col(word), F.lit(1), i - 1), F.substring(F.col(word), i + 1, F.length(word))))
+        return F.explode(F.array_distinct(F.transform(F.concat(F.array(word), shorter), lambda w: F.lower(w)))).alias("_key")
+
+    long = F.length("part") >= MIN_CHECKED_LETTERS
+    unknown = parts.filter(long).distinct().join(names.select(F.lower("name").alias("_name")), F.lower("part") == F.col("_name"), "left_anti")
+    near = (unknown.select("part", with_gaps("part")).join(names.select("name", with_gaps("name")), "_key")
+            .filter(F.levenshtein(F.lower("part"), F.lower("name")) == 1))
+    return near.groupBy("part").agg(F.min("name").alias("fixed"), F.max("name").alias("_other")) \
+        .filter(F.col("fixed") == F.col("_other")).select("part", "fixed")
+
+
+def correct_parts(df: DataFrame, gazetteer: DataFrame, key: str = "artist_id", col: str = "normalized") -> DataFrame:
+    """Mend misspelt parts of ``col`` after the gazetteer's names."""
+    parts = df.select(key, F.posexplode(F.split(col, ", ")).alias("_at", "part"))
+    mended = parts.join(spelling_fixes(parts.select("part"), place_words(gazetteer)), "part", "left") \
+        .groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_at", F.coalesce("fixed", "part").alias("part")))).alias("_parts"))
+    return df.drop(col).join(mended, key, "left") \
+        .withColumn(col, F.array_join(F.col("_parts.part"), ", ")).drop("_parts")
+
+
+def normalize_artist_locations(artists: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Each artist's location and its normalised form, with cut-off parts completed and
+    misspelt ones mended."""
     # A last part ending in an ellipsis, or a two-letter part in mixed case
     # (state codes are upper case), is a name that was cut off.
     cut_mark = F.coalesce(F.col("location").rlike(r"(\.\.\.|…)\s*$")
                           | F.col("location").rlike(r",\s*[A-Z][a-z]\s*$"), F.lit(False))
     df = artists.select("artist_id", "location", cut_mark.alias("_raw_cut"),
-                        normalize_location(F.col("location"), token_fixes).alias("normalized"))
-    return complete_cut_parts(df).select("artist_id", "location", "normalized")
-
-
-def enrich_artist_locations(songs: DataFrame, gazetteer: DataFrame,
+                        normalize_location(F.col("location")).alias("normalized"))
+    return correct_parts(complete_cut_parts(df), gazetteer).select("artist_id", "location", "normalized")
+
+
+def geocode_texts(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Place each (artist_id, location, normalized) by the first text that names a place:
+    the normalised location, the location as it was, or a part of it that is the name of
+    a city which occurs only once."""
+    places = gazetteer.select(name_key(F.col("place_name")).alias("_k"), F.lit(0).alias("_kind"), *PLACE_COLUMNS)
+    cities = gazetteer.select(name_key(F.col("city")).alias("_k"), F.lit(1).alias("_kind"), *PLACE_COLUMNS)
+    once = cities.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == 1).select("_k")
+    known = keep_first(places.unionByName(cities.join(once, "_k", "left_semi")), ["_k", "_kind"], ["place_id"])
+    texts = F.concat(F.array(F.struct(F.lit(0).alias("kind"), F.col("normalized").alias("text")),
+                             F.struct(F.lit(0).alias("kind"), F.col("location").alias("text"))),
+                     F.transform(F.coalesce(F.split("normalized", ", "), F.array().cast("array<string>")),
+                                 lambda part: F.struct(F.lit(1).alias("kind"), part.alias("text"))))
+    tries = located.select("artist_id", F.posexplode(texts).alias("_try", "_t")) \
+        .select("artist_id", "_try", F.col("_t.kind").alias("_kind"), name_key(F.col("_t.text")).alias("_k"))
+    return keep_first(tries.join(known, ["_k", "_kind"]).select("artist_id", "_try", *PLACE_COLUMNS), ["artist_id"], ["_try"]) \
+        .select("artist_id", *PLACE_COLUMNS)
+
+
+def enrich_artist_locations(songs: DataFrame, gazetteer: DataFrame, out_dir: str,
                             max_km: float = 25.0) -> DataFrame:
     """Whole enrichment: fill blank locations from the artist's other songs,
-    normalise, place artists with coordinates by nearest place, then the
-    rest by place name; one row per artist with the place found and how."""
+    normalise and mend them, place artists with coordinates by nearest place, then the
+    rest by name; one row per artist with the place found and how.
+
+    Artists and their normalised locations are stored under ``out_dir``, so the song
+    records are read for the artists only.
+    """
+    spark = songs.sparkSession
     artists = dim_artists(songs)
     filled = fill_artist_locations(songs).filter(F.col("location").isNotNull())
     firsts = keep_first(filled, ["artist_id"], ["song_id"]) \
         .select("artist_id", F.col("location").alias("_filled"))
-    a = artists.join(firsts, "artist_id", "left").withColumn(
-        "location", F.when(is_blank("location"), F.col("_filled")).otherwise(F.col("location"))) \
-        .drop("_filled")
-    norm = normalize_artist_locations(a.select("artist_id", "location"))
-    by_point = geocode_points(a.select("artist_id", "latitude", "longitude"), gazetteer, max_km) \
-        .drop("distance_km").withColumn("method", F.lit("coordinates"))
-    by_name = geocode_names(norm.select("artist_id", F.col("normalized").alias("location")),
-                            gazetteer).join(by_point.select("artist_id"), "artist_id", "left_anti") \
-        .withColumn("method", F.lit("name"))
-    placed = by_point.select("artist_id", *PLACE_COLUMNS, "method").unionByName(
-        by_name.select("artist_id", *PLACE_COLUMNS, "method"))
-    out = a.select("artist_id", "name", "location").join(norm.select("artist_id", "normalized"),
-                                                         "artist_id", "left") \
-        .join(placed, "artist_id", "left")
+    write_parquet(artists.join(firsts, "artist_id", "left").withColumn(
+        "location", F.when(is_blank("location"), F.col("_filled")).otherwise(F.col("location"))).drop("_filled"),
+        f"{out_dir}/artists")
+    a = spark.read.parquet(f"{out_dir}/artists")
+    write_parquet(normalize_artist_locations(a, gazetteer), f"{out_dir}/locations")
+    norm = spark.read.parquet(f"{out_dir}/locations")
+    by_point = geocode_points(a, gazetteer, max_km).select("artist_id", *PLACE_COLUMNS, F.lit("coordinates").alias("method"))
+    write_parquet(by_point, f"{out_dir}/by_point")
+    by_point = spark.read.parquet(f"{out_dir}/by_point")
+    by_name = geocode_texts(norm.join(by_point, "artist_id", "left_anti"), gazetteer).withColumn("method", F.lit("name"))
+    out = a.select("artist_id", "name", "location").join(norm.select("artist_id", "normalized"), "artist_id", "left") \
+        .join(by_point.unionByName(by_name), "artist_id", "left")
     return out.select("artist_id", "name", "location", "normalized", "method", "place_id",
                       "city", "county", "state", "country", "latitude", "longitude")
 
@@ -243,7 +290,8 @@ def geocode_artist_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_artist_location_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each artist's location and its normalised form."""
-    return normalize_artist_locations(dim_artists(Tables(spark, tables_dir).song_records))
+    t = Tables(spark, tables_dir)
+    return normalize_artist_locations(dim_artists(t.song_records), t.gazetteer)
 
 
 def artist_location_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,10 +299,11 @@ def artist_location_enrichment_job(spark: SparkSession, tables_dir: str) -> Data
     artists with coordinates by nearest place, then the rest by place name; one row per
     artist with the place found and how."""
     t = Tables(spark, tables_dir)
-    return enrich_artist_locations(t.song_records, t.gazetteer)
+    return enrich_artist_locations(t.song_records, t.gazetteer, job_dir(spark, "artist_locations"))
 
 
 def artists_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top k countries by number of placed artists."""
     t = Tables(spark, tables_dir)
-    return artists_by_country(enrich_artist_locations(t.song_records, t.gazetteer))
+    return artists_by_country(enrich_artist_locations(
+        t.song_records, t.gazetteer, job_dir(spark, "artist_locations")))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from starlathe.operators.quality import (ConstraintViolation, count_if_each, cou
 from starlathe.operators.rows import keep_first, keep_latest
 from starlathe.plans import music as m
 from starlathe.session import job_dir
+from starlathe.sources.files import scan_json, sink_json
 from starlathe.sources.sinks import (latest_version, publish_version, read_appended, read_latest,
                                      write_csv, write_parquet, write_parquet_counted)
 from starlathe.sources.tables import Tables
@@ -39,10 +39,11 @@ def music_lake(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = songs.sparkSession
     plays = m.songplays_lookup(log_df, songs)
-    # Kept for the write: the range partitioner samples its input first, and
-    # the sample should read these rows instead of recomputing the fact.
-    plays = plays.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # Staged before it is partitioned: the range partitioner samples its input first,
+    # and the sample should read these rows instead of building the fact twice.
+    write_parquet(plays.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time")),
+                  f"{out_dir}/staging_songplays")
+    plays = spark.read.parquet(f"{out_dir}/staging_songplays")
     # Partitioned tables are range-partitioned on their folder columns plus a
     # key first, so each task writes a contiguous run of folders (few files
     # per folder) while a large folder is still split over several tasks.
@@ -56,11 +57,8 @@ def music_lake(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame:
         "songplays": (plays.repartitionByRange(n, "year", "month", "songplay_id"),
                       ["year", "month"]),
     }
-    try:
-        counts = {name: write_parquet_counted(df, f"{out_dir}/{name}", parts)
-                  for name, (df, parts) in tables.items()}
-    finally:
-        plays.unpersist()
+    counts = {name: write_parquet_counted(df, f"{out_dir}/{name}", parts)
+              for name, (df, parts) in tables.items()}
     log_counts(counts)
     require_rows(counts)
     return counts_frame(spark, counts)
@@ -72,6 +70,16 @@ def music_lake_etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return music_lake(t.song_records, t.listen_log, job_dir(spark, "music_lake"))
 
 
+def raw_files_lake_etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lay songs and play log out as JSON files and build the music lake from those."""
+    t, path = Tables(spark, tables_dir), job_dir(spark, "raw_music_lake")
+    sources = {"song_data": t.song_records, "log_data": t.listen_log}
+    for name, df in sources.items():
+        sink_json(df, f"{path}/{name}")
+    songs, log_df = (scan_json(spark, f"{path}/{name}", df.schema) for name, df in sources.items())
+    return music_lake(songs, log_df, f"{path}/lake")
+
+
 # ---------------------------------------------------------------- staged warehouse
 
 def music_warehouse(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame:
@@ -347,19 +355,16 @@ def quarantine_plays(log_df: DataFrame, out_dir: str) -> DataFrame:
     """Split plays into valid rows (written onward) and rejected rows with one
     reason each (written to a quarantine table); returns the rejected rows."""
     spark = log_df.sparkSession
-    # Both outputs come from one validated pass, kept until both are written.
-    checked = m.plays(log_df).withColumn("reason", quarantine_reason()) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = write_parquet_counted(checked.filter(F.col("reason").isNull()).drop("reason"),
-                                      f"{out_dir}/valid_plays")
-        rejected = write_parquet_counted(
-            checked.filter(F.col("reason").isNotNull()).select(
-                F.col("sessionId").alias("session_id"),
-                F.col("itemInSession").alias("item_in_session"), "reason"),
-            f"{out_dir}/quarantine")
-    finally:
-        checked.unpersist()
+    # Both outputs come from one validated pass.
+    write_parquet(m.plays(log_df).withColumn("reason", quarantine_reason()), f"{out_dir}/checked")
+    checked = spark.read.parquet(f"{out_dir}/checked")
+    valid = write_parquet_counted(checked.filter(F.col("reason").isNull()).drop("reason"),
+                                  f"{out_dir}/valid_plays")
+    rejected = write_parquet_counted(
+        checked.filter(F.col("reason").isNotNull()).select(
+            F.col("sessionId").alias("session_id"),
+            F.col("itemInSession").alias("item_in_session"), "reason"),
+        f"{out_dir}/quarantine")
     log.info("plays: %d valid, %d rejected", valid, rejected)
     return spark.read.parquet(f"{out_dir}/quarantine")
 

@@ -164,12 +164,12 @@ def scan_with_rejects(spark: SparkSession, path: str, schema: T.StructType,
     (mostly NULL) beside the raw record text in ``_corrupt_record``.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    df = spark.read.schema(with_corrupt).option("mode", "PERMISSIVE") \
-        .option("recursiveFileLookup", "true") \
-        .option("columnNameOfCorruptRecord", CORRUPT).format(fmt).load(path)
+    parse = {"json": F.from_json, "csv": F.from_csv}[fmt]
+    fields = with_corrupt.simpleString().removeprefix("struct<").removesuffix(">") if fmt == "csv" else with_corrupt
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    df = lines.select(parse("value", fields, {"columnNameOfCorruptRecord": CORRUPT}).alias("r")).select("r.*")
     good = df.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    bad = df.filter(F.col(CORRUPT).isNotNull())
-    return good, bad
+    return good, df.filter(F.col(CORRUPT).isNotNull())
 
 
 def sink_json(df: DataFrame, path: str, compression: str | None = None) -> None:

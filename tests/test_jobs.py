@@ -122,8 +122,8 @@ def test_row_upsert_is_idempotent_and_equals_users_dimension(spark, sf_small):
     twice = sorted(tuple(r) for r in music_loads.music_row_upsert(t.song_records, t.listen_log, root, 2).collect())
     dim = sorted(tuple(r) for r in music.dim_users(t.listen_log).collect())
     assert once == twice == dim
-    from starlathe.sources.sinks import read_appended
-    stored_plays = read_appended(spark, f"{root}/songplays")
+    from starlathe.sources.sinks import read_appended, read_latest
+    stored_plays = read_latest(spark, f"{root}/songplays")
     assert stored_plays.count() == music.plays(t.listen_log).count()
     assert read_appended(spark, f"{root}/songs").count() == music.dim_songs(t.song_records).count()
 

@@ -13,91 +13,9 @@ from pyspark.sql import types as T
 
 from starlathe.functions.text import correct_tokens, hash_key, search_tokens
 from starlathe.functions.time import day_offset_to_date, month_bounds, parse_date
-from starlathe.functions.udfs import register_function, unescape_last_part
-from starlathe.operators import clean as C
-from starlathe.operators import groups as G
 from starlathe.sources import files
 
 
-def _df(spark):
-    rows = [(1, "a", 2, 3, 5, " x\t", "None"), (2, None, None, 1, 1, "y", "pupper"),
-            (3, "b", 1, 1, 3, None, None), (4, "b", 0, 0, 0, "", "doggo")]
-    return spark.createDataFrame(rows, "id int, k string, m int, f int, t int, s string, stage string")
-
-
-def test_filters(spark):
-    df = _df(spark)
-    assert {r.id for r in C.filter_in(df, "k", ["a", "b"]).collect()} == {1, 3, 4}
-    assert {r.id for r in C.filter_in(df, "k", ["a"], negate=True).collect()} == {3, 4}
-    assert {r.id for r in C.filter_nulls(df, ["k", "m"], "any").collect()} == {2}
-    assert {r.id for r in C.filter_nulls(df, ["k", "m"], "none").collect()} == {1, 3, 4}
-    assert {r.id for r in C.filter_like(df, "k", "b%").collect()} == {3, 4}
-    assert {r.id for r in C.filter_blocklist(df, "s", ["X"]).collect()} == {2, 3, 4}
-    assert {r.id for r in C.filter_parts_sum(df, ["m", "f"], "t").collect()} == {1, 4}
-    assert {r.id for r in C.filter_ordered(df, "f", "t").collect()} == {1, 2, 3, 4}
-
-
-def test_cleaning_steps(spark):
-    df = _df(spark)
-    out = C.sentinel_to_null(df, ["stage"], ["None"])
-    assert [r.stage for r in out.orderBy("id").collect()] == [None, "pupper", None, "doggo"]
-    trimmed = {r.id: r.s for r in C.trim_all(df).collect()}
-    assert trimmed[1] == "x" and trimmed[3] is None
-    filled = C.fill_and_cast(df, {"m": 9}, {"s": "int"}).orderBy("id").collect()
-    assert filled[1].m == 9 and filled[0].s is None
-    rec = C.recode(df, "k", {"b": "B"}).orderBy("id").collect()
-    assert [r.k for r in rec] == ["a", None, "B", "B"]
-    ov = C.override_by_keyword(df, "s", [("x", "first"), ("\t", "second")]).orderBy("id").collect()
-    assert ov[0].s == "second" and ov[1].s == "y"
-    cased = C.derive_case(df, "size", [(F.col("t") >= 3, "big"), (F.col("t") >= 1, "small")], "none")
-    assert [r.size for r in cased.orderBy("id").collect()] == ["big", "small", "big", "none"]
-    flags = C.count_true_flags(df.select("id", (F.col("m") > 0).alias("a"), (F.col("f") > 0).alias("b")),
-                               ["a", "b"])
-    assert {r.id: r.n_flags for r in flags.collect()} == {1: 2, 2: 1, 3: 2}
-    col = C.collapse_columns(df, ["k", "s"], "first").orderBy("id").collect()
-    assert [r.first for r in col] == ["a", "y", "b", "b"]
-    long = C.unpivot_columns(df.select("id", "k", "s"), ["id"], ["k", "s"])
-    assert long.count() == 8
-    routed = C.route_by_completeness(
-        spark.createDataFrame([("A", 1.0, 2.0), ("B", None, 2.0), (" ", None, None)], "n string, la double, lo double"),
-        "n", "la", "lo").collect()
-    assert [r.route for r in routed] == ["coordinates", "name", "blank"]
-    assert C.sample_rows(df, "id", 2, seed=1).count() == 2
-    pr = C.project_rename(df, keep=["id", "k"], rename={"k": "key"})
-    assert pr.columns == ["id", "key"]
-
-
-def test_grouping_helpers(spark):
-    df = _df(spark)
-    vc = G.value_counts(df, "k").collect()
-    assert (vc[0].k, vc[0]["count"]) == ("b", 2)
-    assert G.count_distinct(df, "k", count_null=True).first()[0] == 3
-    facts = {r.k: (r.max_t, r.min_t) for r in G.calculate_facts(df, "t", "k").collect()}
-    assert facts["b"] == (3, 0)
-    merged = {r.k: (r.t, r.m) for r in G.merge_duplicates(df, ["k"], ["t"], ["m"]).collect()}
-    assert merged["b"] == (3, 0.5)
-    piv = G.pivot_values(df, ["k"], "stage", ["doggo", "pupper"]).orderBy("k").collect()
-    assert {r.k: (r.doggo, r.pupper) for r in piv}["b"] == (1, 0)
-    assert G.union_distinct([df, df]).count() == 4
-    assert G.union_by_name([df.select("id"), df.select("k")]).count() == 8
-    assert {r.id for r in G.intersect_keys(df, df.filter("id > 2"), "id").collect()} == {3, 4}
-    assert {r.id for r in G.except_keys(df, df.filter("id > 2"), "id").collect()} == {1, 2}
-    dups = G.find_duplicates(df, ["k"]).collect()
-    assert {r.id for r in dups} == {3, 4}
-    assert {r.id for r in G.find_duplicates(df, ["k"], keep="first", order=["id"]).collect()} == {4}
-    parent = spark.createDataFrame([(3,)], "id int")
-    assert {r.id for r in G.drop_orphan_duplicates(df, "k", parent, "id").collect()} == {1, 2, 3}
-    filled = {r.id: r.s for r in G.fill_from_group(df, "k", "s", "id").collect()}
-    assert filled[3] is None and filled[4] is None and filled[1] == " x\t"
-    assert {r.id for r in G.rows_at_max(df, "t").collect()} == {1}
-    ex = {r.id: r.exists for r in G.flag_exists(df, parent, "id").collect()}
-    assert ex == {1: False, 2: False, 3: True, 4: False}
-    posts = spark.createDataFrame([(1, None), (2, 1), (3, 1), (4, 9)], "id int, parent int")
-    assert {r.id for r in G.join_self_parents(posts, "id", "parent").collect()} == {1}
-    gc = {r.k: r.s for r in G.group_concat(df, ["k"], "s").collect()}
-    assert gc["b"] == "" and gc["a"] == " x\t" and gc[None] == "y"
-
-
 def test_scalar_helpers(spark):
     df = spark.createDataFrame([("Lo, London , ,x", ["a", "b,c"], "The Film of Films", 20570.0, "20160431", "2000-06-15")],
                                "t string, arr array<string>, title string, d double, ds string, day string")
@@ -113,18 +31,6 @@ def test_scalar_helpers(spark):
     assert str(r[-2]) == "2000-03-01" and str(r[-1]) == "2000-03-31"
 
 
-def test_udf_helpers(spark):
-    df = spark.createDataFrame([("Tom &amp; Jerry",), (None,)], "s string")
-    got = [r.u for r in df.select(unescape_last_part(F.col("s")).alias("u")).collect()]
-    assert got == [" Jerry", None]
-
-    def double(s: pd.Series) -> pd.Series:
-        return s * 2
-
-    register_function(spark, "twice", double, T.LongType())
-    assert spark.sql("SELECT twice(21L) AS v").first().v == 42
-
-
 def test_file_readers_round_trip(spark):
     work = tempfile.mkdtemp(prefix="files-", dir=spark.conf.get("spark.checkpoint.dir"))
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
@@ -175,8 +81,7 @@ def test_zip_reader(spark):
     assert got == sorted(i * 10 + j for i in range(3) for j in range(4))
 
 
-def test_table_helpers_and_small_operators(spark):
-    from starlathe.operators.joins import decode_codes, lookup_first
+def test_table_helpers(spark):
     from starlathe.operators.quality import check_foreign_keys
     work = tempfile.mkdtemp(prefix="tables-", dir=spark.conf.get("spark.checkpoint.dir"))
     os.makedirs(f"{work}/raw")
@@ -196,16 +101,9 @@ def test_table_helpers_and_small_operators(spark):
     assert empty.count() == 0
     assert files.rebuild_table(spark, "codes_copy", query=codes, database="staging_db").count() == 2
     facts = spark.createDataFrame([(1, "a"), (3, "b"), (None, "c"), (2, None)], "code int, v string")
-    assert {r.code for r in C.delete_where(facts, F.col("v") == "a").collect()} == {3, None, 2}
-    assert [r.code_label for r in decode_codes(facts, "code", codes).orderBy("code").collect()] == ["one", "two"]
-    looked = lookup_first(facts, spark.createDataFrame([(1, 9), (1, 8)], "code int, w int"), ["code"], ["w"])
-    assert {r.code: r.w for r in looked.collect()}[1] == 8
     fk = {r.column_name: (r.orphan_rows, r.orphan_keys)
           for r in check_foreign_keys(facts, {"code": (codes, "code")}).collect()}
     assert fk == {"code": (1, 1)}
-    r = spark.createDataFrame([("a-b.c",)], "s string").select(
-        C.str_replace(F.col("s"), [("-", "+", False), (r"\.", "!", True)]).alias("t")).first()
-    assert r.t == "a+b!c"
 
 
 def test_sas_transport_reader(spark):

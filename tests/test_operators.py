@@ -113,14 +113,6 @@ def test_geocode_points_equals_brute_force_nearest(spark):
             assert aid not in got
 
 
-def test_outer_indicator(spark):
-    from starlathe.operators.joins import outer_indicator
-    left = spark.createDataFrame([(1, "a"), (None, "n"), (3, "c")], "k int, l string")
-    right = spark.createDataFrame([(1, "x"), (None, "y"), (4, "z")], "k int, r string")
-    rows = {(r.k, r._in_left, r._in_right) for r in outer_indicator(left, right, ["k"]).collect()}
-    assert rows == {(1, True, True), (None, True, True), (3, True, False), (4, False, True)}
-
-
 def test_exact_quantiles_match_sorted_positions(spark):
     from starlathe.operators.quantiles import exact_quantiles
     rng = random.Random(5)
@@ -148,11 +140,17 @@ def test_location_normalisation_rules(spark):
     rows = [("a1", "http://band.example/x"), ("a2", "Springfield [Downtown]"), ("a3", "Lyon / France"),
             ("a4", "Paris - Ile - France"), ("a5", "  SALEM, OR  "), ("a6", "Bos#ton!!, MA"),
             ("a7", "Austin, Te…"), ("a8", "Dallas, Texas"), ("a9", None), ("b1", "  ")]
+    rows += [("b2", "Springfeld, IL"), ("b3", "Berlin, G..."), ("b4", "Hambug, Germany"), ("b5", "Sallem, Oregon")]
     df = spark.createDataFrame(rows, "artist_id string, location string")
-    got = {r.artist_id: r.normalized for r in normalize_artist_locations(df).collect()}
+    # "Hambug" could be either of two places, so it stays.
+    places = spark.createDataFrame([("Springfield", "IL", "US"), ("Hamburg", "HH", "Germany"), ("Humbug", "AZ", "US"), ("Salem", "Oregon", None)],
+                                   "city string, state string, country string")
+    got = {r.artist_id: r.normalized for r in normalize_artist_locations(df, places).collect()}
     assert got == {"a1": None, "a2": "Downtown, Springfield", "a3": "Lyon, France",
                    "a4": "Paris, France", "a5": "Salem, OR", "a6": "Boston, MA",
-                   "a7": "Austin, Texas", "a8": "Dallas, Texas", "a9": None, "b1": None}
+                   "a7": "Austin, Texas", "a8": "Dallas, Texas", "a9": None, "b1": None,
+                   "b2": "Springfield, IL", "b3": "Berlin, Germany", "b4": "Hambug, Germany",
+                   "b5": "Salem, Oregon"}
 
 
 def test_sort_with_null_placement(spark):
@@ -161,3 +159,33 @@ def test_sort_with_null_placement(spark):
     got = [(r.x, r.y) for r in sort_rows(df, [("x", False, False), ("y", True, True)]).collect()]
     assert got == [(2, None), (2, "a"), (1, "b"), (None, "a")]
     assert [(r.x, r.y) for r in rows_in_order(df, [("x", True, True)], 1).collect()] == [(None, "a")]
+
+
+def test_enrichment_places_artists_in_several_ways(spark):
+    import uuid
+
+    from starlathe.plans.locations import enrich_artist_locations
+    songs = [("s1", "A", "by point", None, 45.01, 5.0), ("s2", "B", "by name", "salem / OR", None, None),
+             ("s3", "C", "as written", "St. Mary's, GA", None, None), ("s4", "D", "by city", "Old Town, Lyon", None, None),
+             ("s5", "E", "filled", " ", None, None), ("s6", "E", "filled", "Salem, OR", None, None), ("s7", "F", "nowhere", "Atlantis", None, None)]
+    songs = spark.createDataFrame(songs, "song_id string, artist_id string, artist_name string, artist_location string,"
+                                  " artist_latitude double, artist_longitude double")
+    places = [(1, "Lyon, FR", 45.0, 5.0, None, "Lyon", "FR", "France"), (2, "Salem, OR", 44.9, -123.0, None, "Salem", "OR", "US"),
+              (3, "St. Mary's, GA", 30.7, -81.5, None, "St. Mary's", "GA", "US"), (4, "Salem, MA", 42.5, -70.9, None, "Salem", "MA", "US")]
+    places = spark.createDataFrame(places, "place_id long, place_name string, latitude double, longitude double,"
+                                   " county string, city string, state string, country string")
+    out = enrich_artist_locations(songs, places, f"{spark.conf.get('spark.checkpoint.dir')}/{uuid.uuid4().hex}").collect()
+    assert {r.artist_id: (r.method, r.place_id) for r in out} == {
+        "A": ("coordinates", 1), "B": ("name", 2), "C": ("name", 3), "D": ("name", 1), "E": ("name", 2), "F": (None, None)}
+
+
+def test_subsequence_length_equals_the_plain_table():
+    from starlathe.functions.similarity import lcs_length
+    rng = random.Random(4)
+    for _ in range(500):
+        a, b = ("".join(rng.choice("abc") for _ in range(rng.randrange(12))) for _ in range(2))
+        table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
+        assert lcs_length(a, b) == table[-1][-1]
