@@ -43,8 +43,8 @@ SHINGLE = 5
 ALIKE_PERCENT = 85
 
 #: Coordinates of a signature, and how many must agree before a pair is confirmed.
-COORDINATES = 64
-MATCHES = 42
+COORDINATES = 256
+MATCHES = 195
 #: Coordinates that make one posting value, and the number of such values.
 ROWS, BANDS = 3, 12
 #: Texts compared with the same text in one task.
@@ -118,7 +118,8 @@ def confirm_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     block = lambda key, n: F.pmod(F.xxhash64(key), n.cast("long")).cast("int")
     wanted = (pairs.join(centres, "b").select(F.col("a").alias("doc_id"), "b", block("a", F.col("blocks")).alias("block"), F.lit(1).alias("member"))
               .unionByName(centres.select(F.col("b").alias("doc_id"), "b", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(0).alias("member"))))
-    texts = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(wanted, "doc_id")
+    # The wanted rows grow with the texts, so they are not for broadcasting at any size.
+    texts = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(wanted.hint("merge"), "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre: np.ndarray | None = None
