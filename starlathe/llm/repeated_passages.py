@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,25 +94,29 @@ def _sorted_runs(*keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 def _deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Anchored suffixes by bucket; what repeats a text of the same group is marked as known."""
+    """Anchored suffixes by bucket; what repeats a text of the same batch is marked as known."""
     for batch in batches:
         data, begins = utf8(batch.column("text"))
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        groups = []
         for first, last in groups_of_texts(begins):
-            found = anchors(data[begins[first]:begins[last]], begins[first:last + 1] - begins[first])
-            doc = ids[first:last][found["doc"]]
-            order, (_, same) = _sorted_runs(found["gram"], found["around"], doc)
-            known = doc[order] > doc[order][same]
-            bucket = (found["gram"][order] >> np.uint64(32)).astype(np.int64) * buckets >> 32
-            bucket = np.where(known, found["doc"][order] % buckets, bucket)
-            by = np.lexsort((known, bucket))
-            order, bucket, known = order[by], bucket[by], known[by]
-            cuts = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (known[1:] != known[:-1]), True]) if len(bucket) else [0]
-            for low, high in zip(cuts[:-1], cuts[1:]):
-                own = order[low:high]
-                docs, local = np.unique(doc[own], return_inverse=True)
-                values = {c: found[c][own] for c in _COLUMNS} | {"doc": local.astype("<i4")}
-                yield record_batch(SUFFIXES, [[int(bucket[low])], [bool(known[low])], [docs], *([v.tobytes()] for v in values.values())])
+            groups.append(anchors(data[begins[first]:begins[last]], begins[first:last + 1] - begins[first]))
+            groups[-1]["doc"] = groups[-1]["doc"] + np.int32(first)
+        if not groups:
+            continue
+        found = {c: np.concatenate([g[c] for g in groups]) for c in _COLUMNS}
+        doc = batch.column("doc_id").to_numpy(zero_copy_only=False)[found["doc"]]
+        order, (_, same) = _sorted_runs(found["gram"], found["around"], doc)
+        known = doc[order] > doc[order][same]
+        bucket = (found["gram"][order] >> np.uint64(32)).astype(np.int64) * buckets >> 32
+        bucket = np.where(known, found["doc"][order] % buckets, bucket)
+        by = np.lexsort((known, bucket))
+        order, bucket, known = order[by], bucket[by], known[by]
+        cuts = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (known[1:] != known[:-1]), True]) if len(bucket) else [0]
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            own = order[low:high]
+            docs, local = np.unique(doc[own], return_inverse=True)
+            values = {c: found[c][own] for c in _COLUMNS} | {"doc": local.astype("<i4")}
+            yield record_batch(SUFFIXES, [[int(bucket[low])], [bool(known[low])], [docs], *([v.tobytes()] for v in values.values())])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,14 +148,23 @@ def _marks(rows: dict[str, np.ndarray], which: np.ndarray, edge: bool = False) -
     return record_batch(MARKS, [rows["doc"][which], start, start + rows["more"][which].astype(np.int32) + LENGTH, gram])
 
 
+def _listed(marks: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The row of each mark, and the marks' fields."""
+    values = marks.flatten()  # a null list has none
+    fields = {f.name: values.field(i).to_numpy(zero_copy_only=False) for i, f in enumerate(values.type)}
+    count = pc.fill_null(pc.list_value_length(marks), 0).to_numpy()
+    return np.repeat(np.arange(len(marks)), count), fields
+
+
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around the anchors at edges."""
     for batch in batches:
         data, begins = utf8(batch.column("text"))
-        for i, (doc_id, marks) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("marks").to_pylist())):
-            text = data[begins[i]:begins[i + 1]].tobytes()
-            yield record_batch(PIECES, [[m["gram"] for m in marks], [doc_id] * len(marks), [m["start"] for m in marks],
-                                        [text[m["start"]:m["end"]] for m in marks]])
+        row, marks = _listed(batch.column("marks"))
+        low, high = begins[row] + marks["start"], begins[row] + marks["end"]
+        buffer = data.tobytes()
+        yield record_batch(PIECES, [marks["gram"], batch.column("doc_id").to_numpy()[row], marks["start"],
+                                    [buffer[a:b] for a, b in zip(low.tolist(), high.tolist())]])
 
 
 def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,22 +187,27 @@ def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts without their marked bytes."""
     for batch in batches:
         data, begins = utf8(batch.column("text"))
-        rows = []
-        for i, (doc_id, marks) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("marks").to_pylist())):
-            text = data[begins[i]:begins[i + 1]]
-            if not marks:
-                rows.append((doc_id, len(text), 0, 0, text.tobytes()))
-                continue
-            change = np.zeros(len(text) + 1, np.int32)
-            np.add.at(change, np.minimum([m["start"] for m in marks], len(text)), 1)
-            np.add.at(change, np.minimum([m["end"] for m in marks], len(text)), -1)
+        row, marks = _listed(batch.column("marks"))
+        order = np.argsort(row, kind="stable")
+        row = row[order]
+        length = np.diff(begins)
+        low, high = (begins[row] + np.minimum(marks[c][order], length[row]) for c in ("start", "end"))
+        for first, last in groups_of_texts(begins):
+            text, own = data[begins[first]:begins[last]], slice(*np.searchsorted(row, (first, last)))
+            begin = begins[first:last + 1] - begins[first]
+            change = (np.bincount(low[own] - begins[first], minlength=len(text) + 1)
+                      - np.bincount(high[own] - begins[first], minlength=len(text) + 1))
             gone = np.cumsum(change[:-1]) > 0
-            spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-            rows.append((doc_id, len(text), int(gone.sum()), spans, text[~gone].tobytes()))
-        if rows:
-            yield record_batch(KEPT, list(zip(*rows)))
+            fresh = gone.copy()
+            fresh[1:] &= ~gone[:-1]
+            fresh[begin[begin < len(text)]] = gone[begin[begin < len(text)]]
+            removed, spans = (np.diff(np.r_[0, np.cumsum(x)][begin]) for x in (gone, fresh))
+            ends = np.r_[0, np.cumsum(np.diff(begin) - removed)].astype(np.int32)
+            kept = pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(ends), pa.py_buffer(text[~gone])])
+            yield record_batch(KEPT, [batch.column("doc_id").slice(first, last - first), np.diff(begin), removed, spans, kept])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed together; a longer text is hashed alone.
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACES = [0x20, *range(0x09, 0x0E)]
