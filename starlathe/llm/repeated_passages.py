@@ -41,6 +41,11 @@ LENGTH = 50
 #: Bytes of the group that anchors it.
 GROUP = 16
 _GROUPS = LENGTH - GROUP + 1
+#: Bytes of text whose suffixes are dealt out together.
+DEALT_AT_ONCE = 8 << 20
+#: Ranges of suffixes for each of the session's shuffle partitions.  A range is sorted in
+#: memory, and packed suffixes take more of it than rows of the same size on disk.
+BUCKETS_PER_PARTITION = 4
 
 _COLUMNS = {"gram": "<u8", "around": "<u4", "doc": "<i4", "start": "<i4", "more": "u1"}
 SUFFIXES = "bucket int, known boolean, doc_ids array<long>, " + ", ".join(f"{c} binary" for c in _COLUMNS)
@@ -94,29 +99,34 @@ def _sorted_runs(*keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 def _deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Anchored suffixes by bucket; what repeats a text of the same batch is marked as known."""
+    """Anchored suffixes by bucket, a stretch of neighbouring texts at a time."""
     for batch in batches:
         data, begins = utf8(batch.column("text"))
-        groups = []
-        for first, last in groups_of_texts(begins):
-            groups.append(anchors(data[begins[first]:begins[last]], begins[first:last + 1] - begins[first]))
-            groups[-1]["doc"] = groups[-1]["doc"] + np.int32(first)
-        if not groups:
-            continue
-        found = {c: np.concatenate([g[c] for g in groups]) for c in _COLUMNS}
-        doc = batch.column("doc_id").to_numpy(zero_copy_only=False)[found["doc"]]
-        order, (_, same) = _sorted_runs(found["gram"], found["around"], doc)
-        known = doc[order] > doc[order][same]
-        bucket = (found["gram"][order] >> np.uint64(32)).astype(np.int64) * buckets >> 32
-        bucket = np.where(known, found["doc"][order] % buckets, bucket)
-        by = np.lexsort((known, bucket))
-        order, bucket, known = order[by], bucket[by], known[by]
-        cuts = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (known[1:] != known[:-1]), True]) if len(bucket) else [0]
-        for low, high in zip(cuts[:-1], cuts[1:]):
-            own = order[low:high]
-            docs, local = np.unique(doc[own], return_inverse=True)
-            values = {c: found[c][own] for c in _COLUMNS} | {"doc": local.astype("<i4")}
-            yield record_batch(SUFFIXES, [[int(bucket[low])], [bool(known[low])], [docs], *([v.tobytes()] for v in values.values())])
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        for low, high in groups_of_texts(begins, DEALT_AT_ONCE):
+            yield from _deal_stretch(data[begins[low]:begins[high]], begins[low:high + 1] - begins[low], ids[low:high], buckets)
+
+
+def _deal_stretch(data: np.ndarray, begins: np.ndarray, ids: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket, and others for what repeats a text of the same stretch."""
+    groups = []
+    for first, last in groups_of_texts(begins):
+        groups.append(anchors(data[begins[first]:begins[last]], begins[first:last + 1] - begins[first]))
+        groups[-1]["doc"] = groups[-1]["doc"] + np.int32(first)
+    found = {c: np.concatenate([g[c] for g in groups]) for c in _COLUMNS}
+    doc = ids[found["doc"]]
+    order, (_, same) = _sorted_runs(found["gram"], found["around"], doc)
+    known = doc[order] > doc[order][same]
+    bucket = (found["gram"][order] >> np.uint64(32)).astype(np.int64) * buckets >> 32
+    bucket = np.where(known, found["doc"][order] % buckets, bucket)
+    by = np.lexsort((known, bucket))
+    order, bucket, known = order[by], bucket[by], known[by]
+    cuts = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (known[1:] != known[:-1]), True]) if len(bucket) else [0]
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        own = order[low:high]
+        docs, local = np.unique(doc[own], return_inverse=True)
+        values = {c: found[c][own] for c in _COLUMNS} | {"doc": local.astype("<i4")}
+        yield record_batch(SUFFIXES, [[int(bucket[low])], [bool(known[low])], [docs], *([v.tobytes()] for v in values.values())])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +226,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     path = job_dir(spark, "repeats")
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def by_text(marks: DataFrame, *columns: str) -> DataFrame:
         return marks.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("marks"))
