@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.llm.arrow import record_batch
+from starlathe.llm.arrow import map_batches, record_batch
 from starlathe.llm.word_hashes import BY_MARKS, hash_runs, hash_words
 from starlathe.sources.tables import Tables
 
@@ -179,7 +179,7 @@ def _find_block(docs: DataFrame, items: Items) -> DataFrame:
         yield record_batch(COUNTS, [found.astype(np.int32), total[found]])
 
     counts = np.zeros(len(items.seeds), np.int64)
-    for row in docs.select("text").mapInArrow(count, COUNTS).groupBy("seed").agg(F.sum("n").alias("n")).collect():
+    for row in docs.select("text").transform(map_batches, count, COUNTS).groupBy("seed").agg(F.sum("n").alias("n")).collect():
         counts[row.seed] = row.n
     rare = items.rare(counts)
 
@@ -190,7 +190,7 @@ def _find_block(docs: DataFrame, items: Items) -> DataFrame:
                 rows += [(ids[first + text], rare.ids[item], score) for text, item, score in _scores(rare, words, bounds)]
             yield record_batch(LEAKS, list(zip(*rows)) if rows else [[], [], []])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(find, LEAKS)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").transform(map_batches, find, LEAKS)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

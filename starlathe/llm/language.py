@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.llm.arrow import record_batch
+from starlathe.llm.arrow import map_batches, record_batch
 from starlathe.sources.tables import Tables
 
 #: Classes that three-letter groups fall into.
@@ -152,7 +152,7 @@ def count_features(docs: DataFrame) -> DataFrame:
             yield record_batch(COUNTS, [[lang] * len(found), found.astype(np.int32), total[found]])
 
     known = docs.where("text is not null and lang is not null").select("text", "lang")
-    return known.mapInArrow(count, COUNTS).groupBy("lang", "feature").agg(F.sum("n").alias("n"))
+    return known.transform(map_batches, count, COUNTS).groupBy("lang", "feature").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -233,7 +233,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     found.append(_summary(model.langs, langs, words.starts[own] - begins[i], words.ends[own] - begins[i], own))
             yield record_batch(RESULT, [batch.column("doc_id"), *map(list, zip(*found))] if found else [[]] * 4)
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(identify, RESULT)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").transform(map_batches, identify, RESULT)
 
 
 def _summary(names: list[str], langs: np.ndarray, starts: np.ndarray, ends: np.ndarray, own: slice) -> tuple[str, float, str]:

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlathe.llm.arrow import record_batch
+from starlathe.llm.arrow import map_batches, record_batch
 from starlathe.llm.encoding import encoder, tokenizer_path, words_without_space
 from starlathe.session import job_dir
 from starlathe.sources.tables import Tables
@@ -104,7 +104,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
             if rows:
                 yield record_batch(PIECES, list(zip(*rows)))
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(cut, PIECES)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").transform(map_batches, cut, PIECES)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:

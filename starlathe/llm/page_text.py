@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from starlathe.llm.arrow import record_batch
+from starlathe.llm.arrow import map_batches, record_batch
 from starlathe.llm.labelled_pages import labelled_pages
 from starlathe.sources.tables import Tables
 
@@ -242,7 +242,7 @@ def extract_main_text(pages: DataFrame, labeler: BlockLabeler) -> DataFrame:
             texts = [main_text(html, labeler) for html in batch.column("html").to_pylist()]
             yield record_batch(TEXTS, [batch.column("page_id"), batch.column("url"), texts, list(map(len, texts))])
 
-    return pages.selectExpr("cast(page_id as long) page_id", "url", "html").mapInArrow(extract, TEXTS)
+    return pages.selectExpr("cast(page_id as long) page_id", "url", "html").transform(map_batches, extract, TEXTS)
 
 
 def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from starlathe.llm.arrow import record_batch
+from starlathe.llm.arrow import map_batches, record_batch
 from starlathe.llm.encoding import REMEMBERED_WORDS, tokenizer_path
 from starlathe.sources.tables import Tables
 
@@ -114,7 +114,7 @@ def token_counts(docs: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             yield record_batch(COUNTS, [batch.column("doc_id"), [counter.text(t) for t in batch.column("text").to_pylist()]])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(count, COUNTS)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").transform(map_batches, count, COUNTS)
 
 
 def token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlathe.llm.arrow import record_batch
+from starlathe.llm.arrow import map_batches, record_batch
 from starlathe.llm.encoding import encoder, tokenizer_path, words_with_space
 from starlathe.session import job_dir
 from starlathe.sources.tables import Tables
@@ -95,7 +95,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     spark = docs.sparkSession
     ordered = (docs.select(F.col("doc_id").cast("long"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    ordered.mapInArrow(pack, BLOCKS).write.parquet(f"{path}/blocks")
+    ordered.transform(map_batches, pack, BLOCKS).write.parquet(f"{path}/blocks")
     sizes = spark.read.parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
     # One row for each task that wrote: small enough for one window and for every reader.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -118,7 +118,7 @@ def scan_token_files(spark: SparkSession, path: str, value: Callable[[np.ndarray
                 yield record_batch(schema, [[row["part"]] * len(ends), row["doc_ids"], (starts + row["first"]).tolist(),
                                       row["counts"], [value(ids[a:b]) for a, b in zip(starts, ends)]])
 
-    found = spark.read.parquet(f"{path}/blocks").mapInArrow(unpack, schema)
+    found = spark.read.parquet(f"{path}/blocks").transform(map_batches, unpack, schema)
     return (found.join(F.broadcast(spark.read.parquet(f"{path}/parts")), "part")
             .select("doc_id", (F.col("part_start") + F.col("first")).alias("start"), "n_tokens", "value"))
 
