@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.llm.arrow import record_batch
+from starlathe.llm.arrow import map_batches, record_batch
 from starlathe.llm.components import connected_components
 from starlathe.llm.word_hashes import BY_SPACE, hash_runs, hash_words, mix
 from starlathe.session import job_dir
@@ -40,13 +40,12 @@ from starlathe.sources.tables import Tables
 #: Words in a shingle.
 SHINGLE = 5
 #: Least likeness of linked texts: shared shingles, as a percentage of all shingles of both.
-ALIKE_PERCENT = 85
+ALIKE_PERCENT = 80
 
-#: Coordinates of a signature, and how many must agree before a pair is confirmed.
+#: Coordinates of a signature.
 COORDINATES = 256
-MATCHES = 195
 #: Coordinates that make one posting value, and the number of such values.
-ROWS, BANDS = 3, 12
+ROWS, BANDS = 3, 16
 #: Texts compared with the same text in one task.
 MEMBERS_AT_ONCE = 500
 
@@ -94,7 +93,7 @@ def sign_texts(docs: DataFrame) -> DataFrame:
             bytes_ = (spread >> np.uint64(56)).astype(np.uint8)
             yield record_batch(SETS, [batch.column("doc_id"), sizes, low, high, list(_signed(bands)), list(bytes_.view(np.int64))])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(sign, SETS)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").transform(map_batches, sign, SETS)
 
 
 def matches(a: Column, b: Column) -> Column:
@@ -108,7 +107,14 @@ def matches(a: Column, b: Column) -> Column:
     return F.lit(COORDINATES) - apart
 
 
-def confirm_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def matches_needed(alike_percent: int) -> int:
+    """Coordinates that must agree before a pair is confirmed: what texts just alike
+    enough share on average, less four standard deviations."""
+    p = alike_percent / 100
+    return int(COORDINATES * p - 4 * (COORDINATES * p * (1 - p)) ** 0.5)
+
+
+def confirm_links(pairs: DataFrame, docs: DataFrame, alike_percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose texts in ``docs`` are alike on their full sets.
 
     The text of each ``b`` is read once for every MEMBERS_AT_ONCE texts compared with it.
@@ -131,18 +137,18 @@ def confirm_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                     centre = own
                     continue
                 both = len(np.intersect1d(own, centre, assume_unique=True))
-                if both and 100 * both >= ALIKE_PERCENT * (len(own) + len(centre) - both):
+                if both and 100 * both >= alike_percent * (len(own) + len(centre) - both):
                     linked.append((a, b))
             yield record_batch(LINKS, list(zip(*linked)) if linked else [[], []])
 
-    return texts.repartition("b", "block").sortWithinPartitions("b", "block", "member").mapInArrow(compare, LINKS)
+    return texts.repartition("b", "block").sortWithinPartitions("b", "block", "member").transform(map_batches, compare, LINKS)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, alike_percent: int = ALIKE_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id reachable over
     links) and ``kept`` (whether that is the row's own) of every row of ``docs`` (doc_id, text)."""
     spark = docs.sparkSession
-    path = job_dir(spark, "near-duplicates")
+    path, enough = job_dir(spark, "near-duplicates"), matches_needed(alike_percent)
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{path}/{name}")
@@ -153,7 +159,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(
         F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("signature").alias("signature")), "sets")
 
-    posts = sets.select("id", F.explode("bands").alias("value"))
+    posts = sets.select("id", F.posexplode("bands").alias("band", "value"))
     shared = posts.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     posts = stored(posts.join(shared, "value"), "posts")
     weight = posts.groupBy("id").agg(F.sum("n").alias("weight"))
@@ -163,16 +169,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signatures = sets.select("id", "signature")
     agreeing = (stars.join(signatures.withColumnsRenamed({"id": "a", "signature": "sa"}), "a")
                 .join(signatures.withColumnsRenamed({"id": "b", "signature": "sb"}), "b")
-                .where(matches(F.col("sa"), F.col("sb")) >= MATCHES).select("a", "b"))
-    links = stored(confirm_links(stored(agreeing, "stars"), docs), "star-links")
+                .where(matches(F.col("sa"), F.col("sb")) >= enough).select("a", "b"))
+    links = stored(confirm_links(stored(agreeing, "stars"), docs, alike_percent), "star-links")
 
     found = connected_components(links)
-    placed = stored(posts.join(found, "id", "left").select("value", "id", F.coalesce("component", "id").alias("component")), "placed")
+    placed = stored(posts.join(found, "id", "left").select("value", "band", "id", F.coalesce("component", "id").alias("component")), "placed")
     apart = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_posts = placed.join(apart.select("value"), "value").join(signatures, "id")
-    left, right = (open_posts.withColumnsRenamed({"id": x, "component": f"c{x}", "signature": f"s{x}"}) for x in "ab")
-    rest = left.join(right, "value").where((F.col("ca") < F.col("cb")) & (matches(F.col("sa"), F.col("sb")) >= MATCHES)).select("a", "b")
-    more = confirm_links(stored(rest.distinct().join(agreeing_pairs(spark, path), ["a", "b"], "left_anti"), "rest"), docs)
+    open_posts = placed.join(apart.select("value"), "value").join(sets.select("id", "signature", "bands"), "id")
+    left, right = (open_posts.withColumnsRenamed({"id": x, "component": f"c{x}", "signature": f"s{x}", "bands": f"v{x}"}) for x in "ab")
+    # A pair under several values counts under the first of them only.
+    met = F.arrays_overlap(F.slice("va", 1, F.col("band")), F.slice("vb", 1, F.col("band")))
+    rest = left.join(right.drop("band"), "value").where(
+        (F.col("ca") < F.col("cb")) & (matches(F.col("sa"), F.col("sb")) >= enough) & ~met).select("a", "b")
+    more = confirm_links(stored(rest.distinct().join(agreeing_pairs(spark, path), ["a", "b"], "left_anti"), "rest"), docs, alike_percent)
 
     final = connected_components(links.unionByName(more)).withColumnRenamed("component", "component_id")
     named = sets.select(*same_set, "id").join(final, "id", "left").select(*same_set, F.coalesce("component_id", "id").alias("component_id"))
@@ -189,4 +198,4 @@ def agreeing_pairs(spark: SparkSession, path: str) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which group of near-duplicates each document belongs to, and which one stays."""
-    return near_duplicates(Tables(spark, tables_dir).documents)
+    return near_duplicates(Tables(spark, tables_dir).documents, alike_percent=85)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+import pytest
 
 from starlathe.llm.components import connected_components
 from starlathe.llm.near_duplicates import near_duplicates
@@ -31,7 +32,8 @@ def components(links: list[tuple[int, int]], ids: list[int]) -> dict[int, int]:
     return {i: find(i) for i in ids}
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("alike", [80, 85])
+def test_groups_equal_those_of_all_pairs(spark, alike):
     rng = random.Random(6)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
     texts = [None, "", " \n", "one two", "ONE two", "one  two three", "é É", "x " * 4000, "x " * 9, "a b c d e", "a b c d e f"]
@@ -48,10 +50,10 @@ def test_groups_equal_those_of_all_pairs(spark):
     rng.shuffle(order)
     rows = [(i, texts[k], i) for i, k in enumerate(order)]
     sets = {i: shingles(t) for i, t, _ in rows}
-    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= alike * len(sets[a] | sets[b])]
     want = components(links, list(sets))
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id long").repartition(5)
-    got = {r.doc_id: r for r in near_duplicates(docs).collect()}
+    got = {r.doc_id: r for r in near_duplicates(docs, alike).collect()}
     assert {i: len(s) for i, s in sets.items()} == {i: r.n_shingles for i, r in got.items()}
     assert {i: r.component_id for i, r in got.items()} == want
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
