@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.llm.arrow import record_batch
+from starlathe.llm.arrow import map_batches, record_batch
 from starlathe.llm.word_hashes import groups_of_texts, hash_spans, mix, utf8
 from starlathe.session import job_dir
 from starlathe.sources.tables import Tables
@@ -171,29 +171,32 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, begins = utf8(batch.column("text"))
         row, marks = _listed(batch.column("marks"))
-        low, high = begins[row] + marks["start"], begins[row] + marks["end"]
-        buffer = data.tobytes()
-        yield record_batch(PIECES, [marks["gram"], batch.column("doc_id").to_numpy()[row], marks["start"],
-                                    [buffer[a:b] for a, b in zip(low.tolist(), high.tolist())]])
+        ids = batch.column("doc_id").to_numpy()[row]
+        for first, last in groups_of_texts(begins):
+            own = slice(*np.searchsorted(row, (first, last)))
+            text, shift = data[begins[first]:begins[last]].tobytes(), begins[row[own]] - begins[first]
+            ends = zip((shift + marks["start"][own]).tolist(), (shift + marks["end"][own]).tolist())
+            yield record_batch(PIECES, [marks["gram"][own], ids[own], marks["start"][own], [text[a:b] for a, b in ends]])
 
 
 def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mark each string of the fetched pieces that a smaller text has too."""
-    table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-    if table is None or not table.num_rows:
-        return
-    pieces = table["piece"].combine_chunks()
-    joined = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
-    size = np.array([len(p) for p in pieces.to_pylist()])
-    room = np.maximum(size - LENGTH + 1, 0)
-    piece = np.repeat(np.arange(len(size)), room)
-    inside = np.arange(len(piece)) - np.repeat(np.cumsum(room) - room, room)
-    begin = np.cumsum(size) - size
-    string = rolling_hashes(joined, LENGTH)[begin[piece] + inside]
-    doc, start = table["doc_id"].to_numpy()[piece], table["start"].to_numpy()[piece] + inside
+    strings, docs, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+    for batch in batches:
+        data, begins = utf8(batch.column("piece"))
+        ids, places = (batch.column(c).to_numpy() for c in ("doc_id", "start"))
+        for first, last in groups_of_texts(begins):
+            own = begins[first:last + 1] - begins[first]
+            room = np.maximum(np.diff(own) - LENGTH + 1, 0)
+            piece = np.repeat(np.arange(last - first), room)
+            inside = np.arange(len(piece)) - np.repeat(np.cumsum(room) - room, room)
+            strings.append(rolling_hashes(data[begins[first]:begins[last]], LENGTH)[own[piece] + inside])
+            docs.append(ids[first:last][piece])
+            starts.append((places[first:last][piece] + inside).astype(np.int32))
+    string, doc, start = map(np.concatenate, (strings, docs, starts))
     order, (same,) = _sorted_runs(string, doc)
     found = order[doc[order] > doc[order][same]]
-    yield record_batch(MARKS, [doc[found], start[found].astype(np.int32), (start[found] + LENGTH).astype(np.int32), pa.nulls(len(found), pa.int64())])
+    yield record_batch(MARKS, [doc[found], start[found], start[found] + np.int32(LENGTH), pa.nulls(len(found), pa.int64())])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,13 +234,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def by_text(marks: DataFrame, *columns: str) -> DataFrame:
         return marks.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("marks"))
 
-    (docs.where("doc_id is not null").mapInArrow(lambda batches: _deal(batches, buckets), SUFFIXES)
-     .repartitionById(buckets, "bucket").mapInArrow(_compare, MARKS).write.parquet(f"{path}/marks"))
+    (docs.where("doc_id is not null").transform(map_batches, lambda batches: _deal(batches, buckets), SUFFIXES)
+     .repartitionById(buckets, "bucket").transform(map_batches, _compare, MARKS).write.parquet(f"{path}/marks"))
     marks = spark.read.parquet(f"{path}/marks")
     edges = docs.join(by_text(marks.where("gram is not null"), "gram", "start", "end"), "doc_id")
-    edges.mapInArrow(_fetch, PIECES).repartition("gram").mapInArrow(_compare_edges, MARKS).write.parquet(f"{path}/edges")
+    edges.transform(map_batches, _fetch, PIECES).repartition("gram").transform(map_batches, _compare_edges, MARKS).write.parquet(f"{path}/edges")
     known = marks.where("gram is null").unionByName(spark.read.parquet(f"{path}/edges"))
-    return docs.join(by_text(known, "start", "end"), "doc_id", "left").mapInArrow(_cut, KEPT)
+    return docs.join(by_text(known, "start", "end"), "doc_id", "left").transform(map_batches, _cut, KEPT)
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
