@@ -158,10 +158,13 @@ def _marks(rows: dict[str, np.ndarray], which: np.ndarray, edge: bool = False) -
     return record_batch(MARKS, [rows["doc"][which], start, start + rows["more"][which].astype(np.int32) + LENGTH, gram])
 
 
-def _listed(marks: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The row of each mark, and the marks' fields."""
+def _listed(marks: pa.ListArray) -> tuple[np.ndarray, np.ndarray | dict[str, np.ndarray]]:
+    """The row of each mark, and the marks or their fields."""
     values = marks.flatten()  # a null list has none
-    fields = {f.name: values.field(i).to_numpy(zero_copy_only=False) for i, f in enumerate(values.type)}
+    if pa.types.is_struct(values.type):
+        fields = {f.name: values.field(i).to_numpy(zero_copy_only=False) for i, f in enumerate(values.type)}
+    else:
+        fields = values.to_numpy(zero_copy_only=False)
     count = pc.fill_null(pc.list_value_length(marks), 0).to_numpy()
     return np.repeat(np.arange(len(marks)), count), fields
 
@@ -204,10 +207,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, begins = utf8(batch.column("text"))
         row, marks = _listed(batch.column("marks"))
-        order = np.argsort(row, kind="stable")
-        row = row[order]
         length = np.diff(begins)
-        low, high = (begins[row] + np.minimum(marks[c][order], length[row]) for c in ("start", "end"))
+        low, high = (begins[row] + np.minimum(at, length[row]) for at in (marks >> 8, (marks >> 8) + (marks & 255)))
         for first, last in groups_of_texts(begins):
             text, own = data[begins[first]:begins[last]], slice(*np.searchsorted(row, (first, last)))
             begin = begins[first:last + 1] - begins[first]
@@ -231,16 +232,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def by_text(marks: DataFrame, *columns: str) -> DataFrame:
-        return marks.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("marks"))
-
     (docs.where("doc_id is not null").transform(map_batches, lambda batches: _deal(batches, buckets), SUFFIXES)
      .repartitionById(buckets, "bucket").transform(map_batches, _compare, MARKS).write.parquet(f"{path}/marks"))
     marks = spark.read.parquet(f"{path}/marks")
-    edges = docs.join(by_text(marks.where("gram is not null"), "gram", "start", "end"), "doc_id")
+    edges = docs.join(marks.where("gram is not null").groupBy("doc_id").agg(
+        F.collect_list(F.struct("gram", "start", "end")).alias("marks")), "doc_id")
     edges.transform(map_batches, _fetch, PIECES).repartition("gram").transform(map_batches, _compare_edges, MARKS).write.parquet(f"{path}/edges")
     known = marks.where("gram is null").unionByName(spark.read.parquet(f"{path}/edges"))
-    return docs.join(by_text(known, "start", "end"), "doc_id", "left").transform(map_batches, _cut, KEPT)
+    # A mark is under 256 bytes long, so start and length fit one number.
+    packed = F.shiftleft(F.col("start").cast("long"), 8) + F.col("end") - F.col("start")
+    known = known.groupBy("doc_id").agg(F.collect_list(packed).alias("marks"))
+    return docs.join(known, "doc_id", "left").transform(map_batches, _cut, KEPT)
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
