@@ -1,14 +1,14 @@
 """Find training texts that contain test items, copied, edited or partly reworded.
 
-Three neighbouring words of an item are a seed, unless they are among the item's
-most common ones in the texts.  Where a seed occurs, the item may have been copied,
+Any three neighbouring words of an item are a seed, also common ones: in an edited
+copy they may be all that is left.  Where a seed occurs, the item may have been copied,
 so it is aligned with the words around by the Smith-Waterman algorithm: equal words
 count for the copy, changed, missing and added ones against it.  An item counts as
 found when the best alignment has at least half the score of an exact copy.
 
 The texts are never joined or shuffled: test items go to the texts, in blocks of a
-fixed number, and each block reads the texts twice, to count its word groups and to
-align.  Words are compared in lower case and without punctuation.
+fixed number, and each block reads the texts once.  Words are compared in lower case
+and without punctuation.
 
 Null and blank texts contain nothing.  Items of fewer than three words, and null
 ones, are found nowhere.  Repeated items and rows are each reported.
@@ -32,8 +32,6 @@ from starlathe.sources.tables import Tables
 
 #: Words in a seed.
 SEED = 3
-#: Seeds of an item that are more common in the texts than this share of them are left out.
-RARE_SHARE = 0.75
 #: Part of the score of an exact copy from which an item counts as found.
 FOUND = 0.5
 #: Test items looked for in one pass.
@@ -44,7 +42,6 @@ WINDOWS_AT_ONCE = 2048
 #: Score of an equal word, and cost of a changed, missing or added one.
 EQUAL, OTHER = 2, 1
 
-COUNTS = "seed int, n long"
 LEAKS = "doc_id long, item_id long, score double"
 
 
@@ -73,10 +70,7 @@ class Items:
         words, bounds = np.concatenate(words), np.concatenate(bounds)
         runs, starts = hash_runs(words, bounds, SEED)
         item = np.repeat(np.arange(len(bounds) - 1), np.diff(starts))
-        return cls._index(ids, words, bounds, runs, np.arange(len(runs)) - starts[item] + bounds[item])
-
-    @classmethod
-    def _index(cls, ids: list, words: np.ndarray, bounds: np.ndarray, runs: np.ndarray, places: np.ndarray) -> Items:
+        places = np.arange(len(runs)) - starts[item] + bounds[item]
         order = np.argsort(runs, kind="stable")
         seeds, first = np.unique(runs[order], return_index=True)
         table = np.zeros(1 << min(24, max(10, (16 * len(seeds)).bit_length())), bool)
@@ -94,19 +88,6 @@ class Items:
         hit = self.seeds[seed] == runs[at] if len(at) else np.zeros(0, bool)
         return at[hit], seed[hit]
 
-    def rare(self, counts: np.ndarray) -> Items:
-        """The same items without the seeds that are common for their item."""
-        count = np.repeat(counts, np.diff(self.first))
-        item = np.searchsorted(self.bounds, self.places, "right") - 1
-        order = np.lexsort((count, item))
-        size = np.bincount(item, minlength=len(self.ids))
-        begin = np.cumsum(size) - size
-        limit = np.zeros(len(size), np.int64)
-        some = size > 0
-        limit[some] = count[order][begin[some] + np.floor(RARE_SHARE * (size[some] - 1)).astype(np.int64)]
-        keep = count <= limit[item]
-        return self._index(self.ids, self.words, self.bounds, np.repeat(self.seeds, np.diff(self.first))[keep], self.places[keep])
-
 
 def align(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """The best local alignment score of each row of ``items`` with the same row of
@@ -170,24 +151,11 @@ def _scores(items: Items, words: np.ndarray, bounds: np.ndarray) -> Iterator[tup
 
 
 def _find_block(docs: DataFrame, items: Items) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(items.seeds), np.int64)
-        for batch in batches:
-            for _, words, bounds in _words(batch.column("text")):
-                total += np.bincount(items.find(hash_runs(words, bounds, SEED)[0])[1], minlength=len(total))
-        found = np.flatnonzero(total)
-        yield record_batch(COUNTS, [found.astype(np.int32), total[found]])
-
-    counts = np.zeros(len(items.seeds), np.int64)
-    for row in docs.select("text").transform(map_batches, count, COUNTS).groupBy("seed").agg(F.sum("n").alias("n")).collect():
-        counts[row.seed] = row.n
-    rare = items.rare(counts)
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch.column("doc_id").to_pylist(), []
             for first, words, bounds in _words(batch.column("text")):
-                rows += [(ids[first + text], rare.ids[item], score) for text, item, score in _scores(rare, words, bounds)]
+                rows += [(ids[first + text], items.ids[item], score) for text, item, score in _scores(items, words, bounds)]
             yield record_batch(LEAKS, list(zip(*rows)) if rows else [[], [], []])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").transform(map_batches, find, LEAKS)

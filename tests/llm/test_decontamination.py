@@ -56,6 +56,16 @@ def test_copies_are_found_and_clean_texts_are_not(spark):
     assert max(r.score for r in got) == 1.0
 
 
+def test_every_fourth_word_changed(spark):
+    """Also where other copies with the same changes, and an exact one, stand beside it."""
+    items = [[f"w{k}x{i}" for i in range(n)] for k, n in enumerate((12, 16, 20, 40, 58))]
+    edited = [[f"other{i}" if i % 4 == 3 else word for i, word in enumerate(item)] for item in items]
+    texts = [*edited, *[edited[-1]] * 20, items[-1]]
+    docs = spark.createDataFrame([(i, "before it " + " ".join(t) + " after it") for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()) == [(i, min(i, 4)) for i in range(len(texts))]
+
+
 def test_empty_tables(spark):
     docs, items = (spark.createDataFrame([(1, "a b c d")], f"{x} long, text string") for x in ("doc_id", "item_id"))
     assert find_leaks(docs, items).count() == 1
