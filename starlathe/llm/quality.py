@@ -14,13 +14,15 @@ all rows is no burden to any task, and a step reads only the stored statistics.
 
 A null text counts as empty and fails the limits.  Null languages and sources
 form groups of their own.  Groups too small for an estimate are judged with the
-other small ones of their language, and kept where even those are too few.
-Repeated rows are judged alike, each for itself.
+other small ones of their language, and by all texts where even those are too few.
+Only where all texts together are too few is there no bulk to lie far from.  Repeated
+rows are judged alike, each for itself.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +44,15 @@ WINDOW = 8
 #: Share of a group taken as its bulk, and the number of concentration steps.
 BULK = 0.75
 STEPS = 4
-#: Smallest group with an estimate of its own.
-MIN_GROUP = 200
 #: Added to each variance: no statistic is taken to be steadier than this.
 LEAST_VARIANCE = 0.02
 #: Squared distance beyond which a text is rejected.
 FAR = 120.0
 
 FEATURES = ("f_word_length", "f_symbols", "f_upper", "f_marks", "f_variety")
+#: Smallest group with an estimate of its own: its bulk has ten rows for each statistic,
+#: so that distances of other rows come out a sixth too long on average.
+MIN_GROUP = ceil(10 * len(FEATURES) / BULK)
 PAIRS = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
 
 
@@ -179,12 +182,18 @@ def robust_distances(rows: DataFrame, usable: Column) -> DataFrame:
 
     sizes = stored(rows.where(usable).groupBy("lang", "source").agg(F.count(F.lit(1)).alias("size"))
                    .withColumnsRenamed({"lang": "_lang", "source": "_source"}), "sizes")
+    pools = stored(sizes.where(F.col("size") < MIN_GROUP).groupBy(F.col("_lang").alias("_pool_lang"))
+                   .agg(F.sum("size").alias("pool")), "pools")
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    small = F.coalesce(F.col("size"), F.lit(0)) < MIN_GROUP
-    grouped = rows.join(sizes, same, "left").select(
-        *rows.columns, F.col("lang").alias("group_lang"),
-        F.when(~small, F.struct(F.col("source").alias("name"))).alias("group_source"))
+    enough = lambda size: F.coalesce(F.col(size), F.lit(0)) >= MIN_GROUP
+    # A group without a source is one of small sources, and one without a language is all rows.
+    grouped = rows.join(sizes, same, "left").join(pools, F.col("lang").eqNullSafe(F.col("_pool_lang")), "left").select(
+        *rows.columns, F.when(enough("size") | enough("pool"), F.struct(F.col("lang").alias("name"))).alias("group_lang"),
+        F.when(enough("size"), F.struct(F.col("source").alias("name"))).alias("group_source"))
     used = grouped.where(usable)
+    if not grouped.where("group_lang is null").isEmpty():
+        whole = used.select(*rows.columns, *(F.lit(None).cast(used.schema[k].dataType).alias(k) for k in ("group_lang", "group_source")))
+        used = used.where("group_lang is not null").unionByName(whole)
 
     middle = used.groupBy("group_lang", "group_source").agg(
         F.count(F.lit(1)).alias("n"), *(F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f"p_{i}") for i, f in enumerate(FEATURES)))

@@ -64,6 +64,19 @@ def test_outliers_go_and_the_rest_stays(judged):
     assert not any(got[i].kept for i, *_, bad in rows if bad)
 
 
+def test_junk_goes_from_small_tables_and_rare_languages(spark):
+    """Invented prose, a tenth of it with symbols mixed in; each language but one has too few rows for an estimate."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(150):
+        words = ["".join(rng.choice("etaoinshr") for _ in range(max(1, round(rng.gauss(5, 2))))) + rng.choice(["", "", "", ",", "."])
+                 for _ in range(rng.randrange(60, 400))]
+        lang = [None, "fi", "is"][i // 10 % 3] if i < 60 else "en"
+        rows.append((i, (" ### " if i % 10 == 7 else " ").join(words), lang, f"s{i % 4}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(r.doc_id for r in judge_quality(docs).collect() if not r.kept) == list(range(7, 150, 10))
+
+
 def test_few_rows_are_kept_unless_they_break_a_limit(spark):
     rows = [(1, None, None, None), (2, "a b " * 30, None, "s"), (3, " ".join(map(str, range(40))), None, None), (3, " ".join(map(str, range(40))), None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
