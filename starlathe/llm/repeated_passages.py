@@ -47,7 +47,7 @@ DEALT_AT_ONCE = 8 << 20
 #: memory, and packed suffixes take more of it than rows of the same size on disk.
 BUCKETS_PER_PARTITION = 4
 
-_COLUMNS = {"gram": "<u8", "around": "<u4", "doc": "<i4", "start": "<i4", "more": "u1"}
+_COLUMNS = {"gram": "<u8", "around": "<u8", "doc": "<i4", "start": "<i4", "more": "u1"}
 SUFFIXES = "bucket int, known boolean, doc_ids array<long>, " + ", ".join(f"{c} binary" for c in _COLUMNS)
 MARKS = "doc_id long, start int, end int, gram long"
 PIECES = "gram long, doc_id long, start int, piece binary"
@@ -82,7 +82,7 @@ def anchors(data: np.ndarray, begins: np.ndarray) -> dict[str, np.ndarray]:
     low = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]]) if len(anchor) else np.zeros(0, np.int64)
     more = np.diff(np.r_[low, len(anchor)]) - 1
     covered = hash_spans(data.astype(np.uint64) + np.uint64(1), string[low], string[low] + more + LENGTH)
-    return {"gram": gram[anchor[low]], "around": (covered >> np.uint64(32)).astype("<u4"), "doc": doc[low],
+    return {"gram": gram[anchor[low]], "around": covered, "doc": doc[low],
             "start": (string[low] - begins[doc[low]]).astype("<i4"), "more": more.astype("u1")}
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from starlathe.llm.repeated_passages import remove_repeated_passages
+import numpy as np
+
+from starlathe.llm.repeated_passages import anchors, remove_repeated_passages
 
 
 def plain(rows: list[tuple[int, str | None]]) -> dict[int, tuple]:
@@ -41,6 +43,12 @@ def test_bytes_removed_equal_a_plain_search(spark):
     assert got == plain(rows)
 
 
+def test_different_surroundings_are_told_apart():
+    data = np.random.default_rng(5).integers(0, 256, 6_000_000).astype(np.uint8)
+    around = anchors(data, np.array([0, len(data)]))["around"]
+    assert len(around) > 300_000 and len(np.unique(around)) == len(around)
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
     text = "0123456789" * 6
     docs = spark.createDataFrame([(2, text), (2, text), (None, text), (3, text), (1, None)], "doc_id long, text string")
