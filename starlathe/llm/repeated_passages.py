@@ -11,6 +11,7 @@ equal strings have equal anchors, and one in about 18 suffixes begins with an an
    around the later anchor repeats at once.
 2. Groups with several surroundings are the edges of passages.  Only there the text
    around the anchors is fetched, and its strings are sorted and compared one by one.
+   They meet by group, or each by its own hash where a group is at very many edges.
 3. The marked bytes are cut from the texts.
 
 What a task has seen before in its own texts it marks itself and does not send, so a
@@ -46,11 +47,14 @@ DEALT_AT_ONCE = 8 << 20
 #: Ranges of suffixes for each of the session's shuffle partitions.  A range is sorted in
 #: memory, and packed suffixes take more of it than rows of the same size on disk.
 BUCKETS_PER_PARTITION = 4
+#: Edges of one group from which its strings are dealt out one by one.
+WIDE_GROUP = 10_000
 
 _COLUMNS = {"gram": "<u8", "around": "<u8", "doc": "<i4", "start": "<i4", "more": "u1"}
 SUFFIXES = "bucket int, known boolean, doc_ids array<long>, " + ", ".join(f"{c} binary" for c in _COLUMNS)
-MARKS = "doc_id long, start int, end int, gram long"
-PIECES = "gram long, doc_id long, start int, piece binary"
+MARKS = "doc_id long, start int, end int, gram long, wide boolean"
+#: Text around an anchor by its group, or one string by its hash, without the text.
+PIECES = "key long, known boolean, doc_id long, start int, piece binary"
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -129,7 +133,7 @@ def _deal_stretch(data: np.ndarray, begins: np.ndarray, ids: np.ndarray, buckets
         yield record_batch(SUFFIXES, [[int(bucket[low])], [bool(known[low])], [docs], *([v.tobytes()] for v in values.values())])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], wide_group: int) -> Iterator[pa.RecordBatch]:
     """Mark what is repeated with all its surroundings, and name the anchors at edges by their group."""
     parts: list[dict[str, np.ndarray]] = []
     for batch in batches:
@@ -149,13 +153,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A group is at an edge when it has different surroundings, in different texts.
         other = np.zeros(len(order) + 1, np.int64)
         np.maximum.at(other, group, (same != group) & (doc != doc[group]))
-        yield _marks(rows, order[(other[group] > 0) & ~repeated], edge=True)
+        edge = (other[group] > 0) & ~repeated
+        yield _marks(rows, order[edge], np.bincount(group[edge], minlength=1)[group[edge]] >= wide_group)
 
 
-def _marks(rows: dict[str, np.ndarray], which: np.ndarray, edge: bool = False) -> pa.RecordBatch:
+def _marks(rows: dict[str, np.ndarray], which: np.ndarray, wide: np.ndarray | None = None) -> pa.RecordBatch:
+    """Marks of repeats, or of edges if it is said which belong to ``wide`` groups."""
     start = rows["start"][which]
-    gram = rows["gram"][which].view(np.int64) if edge else pa.nulls(len(which), pa.int64())
-    return record_batch(MARKS, [rows["doc"][which], start, start + rows["more"][which].astype(np.int32) + LENGTH, gram])
+    edge = [pa.nulls(len(which), t) for t in (pa.int64(), pa.bool_())] if wide is None else [rows["gram"][which].view(np.int64), wide]
+    return record_batch(MARKS, [rows["doc"][which], start, start + rows["more"][which].astype(np.int32) + LENGTH, *edge])
 
 
 def _listed(marks: pa.ListArray) -> tuple[np.ndarray, np.ndarray | dict[str, np.ndarray]]:
@@ -169,37 +175,68 @@ def _listed(marks: pa.ListArray) -> tuple[np.ndarray, np.ndarray | dict[str, np.
     return np.repeat(np.arange(len(marks)), count), fields
 
 
+def _strings(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The piece of each string in pieces of these lengths, and its place there."""
+    room = np.maximum(lengths - LENGTH + 1, 0)
+    piece = np.repeat(np.arange(len(room)), room)
+    return piece, np.arange(len(piece)) - np.repeat(np.cumsum(room) - room, room)
+
+
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around the anchors at edges."""
+    """The bytes around the anchors at edges; for wide groups the hashes of their strings."""
     for batch in batches:
         data, begins = utf8(batch.column("text"))
         row, marks = _listed(batch.column("marks"))
         ids = batch.column("doc_id").to_numpy()[row]
+        wide, starts, lengths = marks["wide"].astype(bool), begins[row] + marks["start"], marks["end"] - marks["start"]
         for first, last in groups_of_texts(begins):
-            own = slice(*np.searchsorted(row, (first, last)))
-            text, shift = data[begins[first]:begins[last]].tobytes(), begins[row[own]] - begins[first]
-            ends = zip((shift + marks["start"][own]).tolist(), (shift + marks["end"][own]).tolist())
-            yield record_batch(PIECES, [marks["gram"][own], ids[own], marks["start"][own], [text[a:b] for a, b in ends]])
+            own = np.arange(*np.searchsorted(row, (first, last)))
+            text = data[begins[first]:begins[last]]
+            some, content = own[~wide[own]], text.tobytes()
+            low = starts[some] - begins[first]
+            yield record_batch(PIECES, [marks["gram"][some], np.zeros(len(some), bool), ids[some], marks["start"][some],
+                                        [content[a:b] for a, b in zip(low.tolist(), (low + lengths[some]).tolist())]])
+            some = own[wide[own]]
+            if len(some):
+                piece, inside = _strings(lengths[some])
+                yield _deal_strings(rolling_hashes(text, LENGTH)[(starts[some] - begins[first])[piece] + inside], ids[some][piece],
+                                    (marks["start"][some][piece] + inside).astype(np.int32))
+
+
+def _deal_strings(string: np.ndarray, doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+    """Strings by their hash, and by text those that a smaller text among these has too."""
+    order, (same,) = _sorted_runs(string, doc)
+    string, doc, start = string[order], doc[order], start[order]
+    known = doc > doc[same]
+    return record_batch(PIECES, [np.where(known, doc, string.view(np.int64)), known, doc, start, pa.nulls(len(doc), pa.binary())])
 
 
 def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mark each string of the fetched pieces that a smaller text has too."""
     strings, docs, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
     for batch in batches:
-        data, begins = utf8(batch.column("piece"))
-        ids, places = (batch.column(c).to_numpy() for c in ("doc_id", "start"))
+        known, single = (x.to_numpy(zero_copy_only=False) for x in (batch.column("known"), batch.column("piece").is_null()))
+        key, ids, places = (batch.column(c).to_numpy() for c in ("key", "doc_id", "start"))
+        yield _string_marks(ids[known], places[known])
+        single = single & ~known
+        strings.append(key[single].view(np.uint64))
+        docs.append(ids[single])
+        starts.append(places[single])
+        data, begins = utf8(batch.column("piece"))  # without text there are no strings
         for first, last in groups_of_texts(begins):
             own = begins[first:last + 1] - begins[first]
-            room = np.maximum(np.diff(own) - LENGTH + 1, 0)
-            piece = np.repeat(np.arange(last - first), room)
-            inside = np.arange(len(piece)) - np.repeat(np.cumsum(room) - room, room)
+            piece, inside = _strings(np.diff(own))
             strings.append(rolling_hashes(data[begins[first]:begins[last]], LENGTH)[own[piece] + inside])
             docs.append(ids[first:last][piece])
             starts.append((places[first:last][piece] + inside).astype(np.int32))
     string, doc, start = map(np.concatenate, (strings, docs, starts))
     order, (same,) = _sorted_runs(string, doc)
     found = order[doc[order] > doc[order][same]]
-    yield record_batch(MARKS, [doc[found], start[found], start[found] + np.int32(LENGTH), pa.nulls(len(found), pa.int64())])
+    yield _string_marks(doc[found], start[found])
+
+
+def _string_marks(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+    return record_batch(MARKS, [doc, start, start + np.int32(LENGTH), pa.nulls(len(doc), pa.int64()), pa.nulls(len(doc), pa.bool_())])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +261,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield record_batch(KEPT, [batch.column("doc_id").slice(first, last - first), np.diff(begin), removed, spans, kept])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, wide_group: int = WIDE_GROUP) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches) and the
     ``kept`` bytes of every row of ``docs`` (doc_id, text)."""
     spark = docs.sparkSession
@@ -233,11 +270,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     (docs.where("doc_id is not null").transform(map_batches, lambda batches: _deal(batches, buckets), SUFFIXES)
-     .repartitionById(buckets, "bucket").transform(map_batches, _compare, MARKS).write.parquet(f"{path}/marks"))
+     .repartitionById(buckets, "bucket").transform(map_batches, lambda batches: _compare(batches, wide_group), MARKS).write.parquet(f"{path}/marks"))
     marks = spark.read.parquet(f"{path}/marks")
     edges = docs.join(marks.where("gram is not null").groupBy("doc_id").agg(
-        F.collect_list(F.struct("gram", "start", "end")).alias("marks")), "doc_id")
-    edges.transform(map_batches, _fetch, PIECES).repartition("gram").transform(map_batches, _compare_edges, MARKS).write.parquet(f"{path}/edges")
+        F.collect_list(F.struct("gram", "start", "end", "wide")).alias("marks")), "doc_id")
+    edges.transform(map_batches, _fetch, PIECES).repartition("key").transform(map_batches, _compare_edges, MARKS).write.parquet(f"{path}/edges")
     known = marks.where("gram is null").unionByName(spark.read.parquet(f"{path}/edges"))
     # A mark is under 256 bytes long, so start and length fit one number.
     packed = F.shiftleft(F.col("start").cast("long"), 8) + F.col("end") - F.col("start")

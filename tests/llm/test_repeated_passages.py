@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from starlathe.llm.repeated_passages import anchors, remove_repeated_passages
+from starlathe.llm.repeated_passages import _fetch, anchors, remove_repeated_passages
 
 
 def plain(rows: list[tuple[int, str | None]]) -> dict[int, tuple]:
@@ -41,6 +43,20 @@ def test_bytes_removed_equal_a_plain_search(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, marks string").repartition(6)
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_passages(docs).collect()}
     assert got == plain(rows)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_passages(docs, wide_group=3).collect()}
+    assert got == plain(rows)
+
+
+def test_edges_of_one_group_are_dealt_out():
+    """A passage in many texts, each time between other letters."""
+    rng = random.Random(6)
+    other = lambda: "".join(rng.choice("abcdefgh") for _ in range(34))
+    texts = [other() + "0123456789abcdef" + other() for _ in range(500)]
+    marks = [[{"gram": 7, "start": 0, "end": 84, "wide": True}]] * len(texts)
+    kind = pa.list_(pa.struct({"gram": pa.int64(), "start": pa.int32(), "end": pa.int32(), "wide": pa.bool_()}))
+    batch = pa.record_batch({"doc_id": pa.array(range(500), pa.int64()), "text": texts, "marks": pa.array(marks, kind)})
+    keys = Counter(k for out in _fetch([batch]) for k in out.column("key").to_pylist())
+    assert keys.total() == 500 * 35 and max(keys.values()) < 10
 
 
 def test_different_surroundings_are_told_apart():
