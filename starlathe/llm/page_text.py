@@ -32,14 +32,19 @@ TEXTS = "page_id long, url string, text string, n_chars long"
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>""", re.DOTALL)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
-#: Elements whose content is not text of the page.
-SILENT = ("script", "style", "noscript", "template", "title", "textarea", "select", "button", "svg", "iframe", "object", "math")
+#: Elements whose content is no markup and not text of the page, up to their closing tag.
+RAW = frozenset("script style noscript title textarea iframe".split())
+#: Elements with markup that is not text of the page; they end with their parent at the latest.
+SILENT = frozenset("template select button svg object".split())
 #: Elements that stand within a line; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr q s samp small "
-                   "span strike strong sub sup time tt u var wbr".split())
+                   "span strike strong sub sup time tt u var wbr "
+                   "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+                   "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics annotation annotation-xml".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an opening tag of the same row closes.
-CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
+CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",),
+          "button": ("button",), "select": ("select",)}
 #: Elements that tell something of the blocks within.
 TELLING = frozenset("article main section nav header footer aside form ul ol table figure blockquote pre h1 h2 h3 h4 h5 h6 p li td address dialog".split())
 
@@ -68,6 +73,7 @@ class _Element:
     tag: str
     features: tuple[str, ...] = ()
     main: bool = False
+    silent: bool = False  # itself or an element around it
 
 
 @dataclass
@@ -80,7 +86,12 @@ class _Reader:
     linked: int = 0
     in_link: int = 0
 
+    def _silent(self) -> bool:
+        return bool(self.open) and self.open[-1].silent
+
     def text(self, text: str) -> None:
+        if self._silent():
+            return
         self.parts.append(text)
         if self.in_link:
             self.linked += len(text)
@@ -102,6 +113,12 @@ class _Reader:
         return sorted(found)
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag in SILENT or self._silent():  # the block around goes on behind it
+            for other in CLOSES.get(tag, ()):
+                self._close(other, within=("ul", "ol", "dl", "table"))
+            if tag not in EMPTY and tag not in INLINE and not attributes.endswith("/"):
+                self.open.append(_Element(tag, main=bool(self.open) and self.open[-1].main, silent=True))
+            return
         if tag == "br":
             self.text(" ")
         if tag not in INLINE:
@@ -123,7 +140,8 @@ class _Reader:
         if tag == "a":
             self.in_link = 0
         if tag not in INLINE:
-            self.end_block()
+            if tag not in SILENT and not (self._silent() and any(e.silent and e.tag == tag for e in self.open)):
+                self.end_block()
             self._close(tag)
 
     def _close(self, tag: str, within: tuple[str, ...] = ()) -> None:
@@ -145,7 +163,7 @@ def page_blocks(html: str) -> list[Block]:
         if not tag:
             continue
         tag = tag.lower()
-        if tag in SILENT and not closing:
+        if tag in RAW and not closing:
             if not attributes.endswith("/"):
                 end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)

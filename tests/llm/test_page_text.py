@@ -24,6 +24,9 @@ def test_articles_of_pages_not_learnt_from():
     (ARTICLE.replace("<p>Another", "<!-- <p>hidden</p> --><p>Another"), TEXT),
     (ARTICLE.replace("<footer>", "<form><p>Your name</p></form><section class='comments'><p>I do not agree with this at all.</p></section><footer>"), TEXT),
     ("<article><p>Here 1 < 2 and 3 <4, which is right.</p><p title='a > b'>More of it follows here.", "Here 1 < 2 and 3 <4, which is right.\nMore of it follows here."),
+    ("<nav><button>Menu</nav>" + ARTICLE, TEXT), ("<nav><select><option>One<option>Two</nav><div><svg><g><path></div>" + ARTICLE, TEXT),
+    (ARTICLE.replace("with ", "<button><div>Copy</div></button>with <svg><title>Icon</title><g><text>A</text></g></svg>"), TEXT),
+    (ARTICLE.replace("bold</b>", "bold</b> <math><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow></math>"), TEXT.replace("bold", "bold x=2")),
 ])
 def test_markup(html, text):
     assert main_text(html, trained_labeler()) == text
