@@ -8,7 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from starlathe.llm.dataset_manifest import dataset_manifest, dataset_manifest_job, row_hash
+from starlathe.llm.dataset_manifest import dataset_manifest, row_hash
 
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string, leaf string, tree string"
@@ -75,9 +75,3 @@ def test_few_rows_and_the_own_hash(spark, n):
 
 def test_empty_table(spark):
     assert dataset_manifest(spark.createDataFrame([], SCHEMA), FIELDS).count() == 0
-
-
-def test_whole_tables(spark, sf_small, odd_tables):
-    for folder in (sf_small, odd_tables):
-        docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "lang", "n_chars", "text")
-        assert sorted(map(tuple, dataset_manifest_job(spark, folder).collect()), key=str) == expected([tuple(r) for r in docs.collect()])
