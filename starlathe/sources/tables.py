@@ -105,6 +105,7 @@ IMAGE_PREDICTIONS = _schema(
       for part, kind in (("", S), ("_conf", D), ("_dog", T.BooleanType()))))
 LOG_LINES = _schema(("line_id", L), ("source_file", S), ("line", S))
 LABELS = _schema(("doc_id", L), ("quality", I), ("toxic", I))
+CONVERSATIONS = _schema(("conv_id", L), ("turn", L), ("role", S), ("text", S))
 
 SCHEMAS: dict[str, T.StructType] = {
     "song_records": SONG_RECORDS, "listen_log": LISTEN_LOG,
@@ -116,7 +117,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "part": PART, "orders": ORDERS, "lineitem": LINEITEM, "pages": PAGES,
     "documents": DOCUMENTS, "labels": LABELS, "benchmark": BENCHMARK,
     "product_reviews": PRODUCT_REVIEWS, "post_archive": POST_ARCHIVE,
-    "image_predictions": IMAGE_PREDICTIONS, "log_lines": LOG_LINES,
+    "image_predictions": IMAGE_PREDICTIONS, "log_lines": LOG_LINES, "conversations": CONVERSATIONS,
 }
 
 
