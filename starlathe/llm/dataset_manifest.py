@@ -28,30 +28,31 @@ from starlathe.llm.arrow import map_batches, record_batch
 from starlathe.session import job_dir
 
 #: Levels between a stored row and the ancestor it links to.
-LEVELS = 8
+LEVELS = 12
 #: The tree over the roots of all languages; those are named "=" and their code, or "" without one.
 TOP = "top"
 
 #: ``node`` names a row of the tree and ``up`` its parent.  ``path`` has an entry for each
 #: level up to the parent: the side on which the sibling stands and its hash, or nothing
-#: where a node has no sibling.  ``above`` is the parent's own hash, on its first row only.
-NODES = ("tree string, node string, up string, up_place long, path array<binary>, above string, "
-         "doc_id long, leaf string, claimed string")
+#: where a node has no sibling.  ``above`` is the parent's own hash, on its first row only;
+#: ``claimed`` is set where it differs from the leaf.
+NODES = ("tree string, node string, up string, up_place long, path array<binary>, above binary, "
+         "doc_id long, leaf binary, claimed binary")
 LEFT, RIGHT = b"<", b">"
 
-_FOLD = """aggregate(path, {start}, (d, s) -> sha2(CASE substring(s, 1, 1)
-    WHEN X'3C' THEN concat(lower(hex(substring(s, 2))), d) WHEN X'3E' THEN concat(d, lower(hex(substring(s, 2)))) ELSE d END, 256))"""
+_FOLD = """unhex(aggregate(path, lower(hex({start})), (d, s) -> sha2(CASE substring(s, 1, 1)
+    WHEN X'3C' THEN concat(lower(hex(substring(s, 2))), d) WHEN X'3E' THEN concat(d, lower(hex(substring(s, 2)))) ELSE d END, 256)))"""
 _SIBLINGS = "aggregate(path, {start}, (p, s) -> concat(p, substring(s, 2)))"
 
 #: Takes every leaf to the root; each step appends the siblings up to the next stored ancestor.
 CLIMB = f"""
 WITH RECURSIVE climb (doc_id, tree, leaf, folded, proof, up) AS (
-  SELECT doc_id, tree, leaf, {_FOLD.format(start="claimed")}, {_SIBLINGS.format(start="X''")}, up FROM {{leaves}}
+  SELECT doc_id, tree, leaf, {_FOLD.format(start="coalesce(claimed, leaf)")}, {_SIBLINGS.format(start="X''")}, up FROM {{leaves}}
   UNION ALL
   SELECT c.doc_id, c.tree, c.leaf, {_FOLD.format(start="c.folded")}, {_SIBLINGS.format(start="c.proof")}, n.up
   FROM climb c JOIN {{inner}} n ON c.up = n.node
 )
-SELECT doc_id, tree, leaf, folded, sha2(lower(hex(proof)), 256) AS proof_sha256 FROM climb WHERE up IS NULL"""
+SELECT doc_id, tree, leaf, folded, unhex(sha2(lower(hex(proof)), 256)) AS proof_hash FROM climb WHERE up IS NULL"""
 
 
 def row_hash(*fields: Column) -> Column:
@@ -60,15 +61,14 @@ def row_hash(*fields: Column) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
 
 
-def climb_levels(hashes: list[str], levels: int) -> tuple[list[list[bytes]], list[str]]:
+def climb_levels(hashes: list[bytes], levels: int) -> tuple[list[list[bytes]], list[bytes]]:
     """The siblings of each of ``hashes`` over some levels, and the hashes that are left."""
     paths, place = [[] for _ in hashes], list(range(len(hashes)))
     for _ in range(levels):
-        raw = [bytes.fromhex(h) for h in hashes]
         for path, i in zip(paths, place):
             beside = i ^ 1
-            path.append((LEFT if beside < i else RIGHT) + raw[beside] if beside < len(raw) else b"")
-        hashes = [hashlib.sha256("".join(hashes[i:i + 2]).encode()).hexdigest() for i in range(0, len(hashes), 2)]
+            path.append((LEFT if beside < i else RIGHT) + hashes[beside] if beside < len(hashes) else b"")
+        hashes = [hashlib.sha256(b"".join(hashes[i:i + 2]).hex().encode()).digest() for i in range(0, len(hashes), 2)]
         place = [i // 2 for i in place]
     return paths, hashes
 
@@ -130,11 +130,12 @@ def dataset_manifest(docs: DataFrame, fields: list[str], claimed: Column | None
     path = job_dir(spark, "manifest")
     leaf = row_hash(*[F.col(f) for f in fields])
     named = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("tree"),
-                        F.lit(None).cast("string").alias("node"), leaf.alias("leaf"), (leaf if claimed is None else claimed).alias("claimed"))
-    named.write.parquet(f"{path}/rows")
+                        F.lit(None).cast("string").alias("node"), F.unhex(leaf).alias("leaf"),
+                        F.unhex(F.lit(None).cast("string") if claimed is None else claimed).alias("claimed"))
+    named.withColumn("claimed", F.nullif("claimed", "leaf")).write.parquet(f"{path}/rows")
     subroots = store_trees(spark.read.parquet(f"{path}/rows"), ["doc_id", "leaf"], f"{path}/languages")
     tops = subroots.select(F.lit(TOP).alias("tree"), F.col("tree").alias("node"), F.col("root").alias("leaf"),
-                           F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("claimed"))
+                           F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("binary").alias("claimed"))
     root = store_trees(tops, ["node"], f"{path}/top").first()
 
     languages = spark.read.schema(f"{NODES}, band int").parquet(f"{path}/languages")
@@ -146,6 +147,8 @@ def dataset_manifest(docs: DataFrame, fields: list[str], claimed: Column | None
         spark.sql(CLIMB, leaves=languages.where("band = 0"), inner=inner).write.parquet(f"{path}/proofs")
     finally:
         spark.conf.unset(limit) if before is None else spark.conf.set(limit, before)
+    text = lambda name: F.lower(F.hex(name))
     return (spark.read.parquet(f"{path}/proofs").join(subroots.withColumnRenamed("root", "subroot"), "tree")
-            .select("doc_id", "leaf", "subroot", F.lit(root and root["root"]).alias("root"), "proof_sha256", F.col("folded").alias("folded_root"))
+            .select("doc_id", text("leaf").alias("leaf"), text("subroot").alias("subroot"), F.lit(root and root["root"].hex()).alias("root"),
+                    text("proof_hash").alias("proof_sha256"), text("folded").alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))

@@ -8,6 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from starlathe.llm import dataset_manifest as module
 from starlathe.llm.dataset_manifest import dataset_manifest, row_hash
 
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
@@ -54,7 +55,9 @@ def expected(rows: list[tuple]) -> list[tuple]:
     return sorted(out, key=str)
 
 
-def test_equals_a_plain_tree(spark):
+@pytest.mark.parametrize("levels", [3, 12])
+def test_equals_a_plain_tree(spark, monkeypatch, levels):
+    monkeypatch.setattr(module, "LEVELS", levels)
     rows = [(i, "web" if i % 3 else None, "en", i, f"text é {i}") for i in range(700)]
     rows += [(i, "", "de", None if i % 5 else i, None if i % 2 else "") for i in range(2000, 2257)]
     rows += [(9001, "x", None, 1, "one"), (9002, "x", "", 1, "row each"), (9003, "x", "=en", 1, "y"), (9004, "x", "top", 1, "z"), (9005, "x", "1/0/=en", 1, "z")]
