@@ -128,7 +128,7 @@ class _Reader:
             self._close(other, within=("ul", "ol", "dl", "table"))
         if tag == "a":
             self.in_link = 1
-        if tag in EMPTY or tag in INLINE and "data-" not in attributes:
+        if tag in EMPTY or tag in INLINE:
             return
         features = [f"in:{tag}"] if tag in TELLING else []
         for names in _NAMES.findall(attributes) if attributes else ():

@@ -27,6 +27,9 @@ def test_articles_of_pages_not_learnt_from():
     ("<nav><button>Menu</nav>" + ARTICLE, TEXT), ("<nav><select><option>One<option>Two</nav><div><svg><g><path></div>" + ARTICLE, TEXT),
     (ARTICLE.replace("with ", "<button><div>Copy</div></button>with <svg><title>Icon</title><g><text>A</text></g></svg>"), TEXT),
     (ARTICLE.replace("bold</b>", "bold</b> <math><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow></math>"), TEXT.replace("bold", "bold x=2")),
+    (ARTICLE.replace("<b>", "<span data-id='1' class='share menu'>").replace("</b>", "</span>"), TEXT),
+    (ARTICLE.replace("<b>", "<a href='/data-policy' class='comments'>").replace("</b>", "</a>"), TEXT),
+    (ARTICLE.replace("<b>", "<em data-main class='footer'>").replace("</b>", ""), TEXT),
 ])
 def test_markup(html, text):
     assert main_text(html, trained_labeler()) == text
