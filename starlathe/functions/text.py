@@ -3,7 +3,7 @@ labels and keyword lookup.  All are built-in expressions."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,13 +88,52 @@ def correct_tokens(c: ColumnOrName, fixes: Mapping[str, str], sep: str = ",") ->
     return F.array_join(F.filter(mapped, lambda t: t != ""), f"{sep} ")
 
 
-def search_tokens(*cols: ColumnOrName, stop_words: tuple[str, ...] = ()) -> Column:
-    """Lower-cased word tokens of the given text columns, stop words removed."""
-    text = F.lower(F.concat_ws(" ", *[_col(c) for c in cols]))
-    words = F.regexp_extract_all(text, F.lit(r"(\p{L}[\p{L}\p{N}']*)"), 1)
-    if stop_words:
-        words = F.array_except(words, F.array(*[F.lit(w) for w in stop_words]))
-    return words
+def search_tokens(c: ColumnOrName) -> Column:
+    """The distinct words of a text in lower case; a word is a longest run of letters,
+    combining marks and decimal digits of any script."""
+    words = F.regexp_extract_all(_col(c), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+    return F.array_distinct(F.transform(words, lambda w: F.lower(w)))
+
+
+def to_brace_text(c: ColumnOrName) -> Column:
+    """A list of texts as databases write it, such as ``{a,"b,c",NULL}``.
+
+    Items that are empty, read like a missing one or hold a comma, brace, quote, backslash
+    or white space stand in quotes, with a backslash before quotes and backslashes.
+    """
+    def item(x: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.regexp_replace(x, r'(["\\])', r"\\$1"), F.lit('"'))
+        return (F.when(x.isNull(), F.lit("NULL"))
+                .when((x == "") | (F.lower(x) == "null") | x.rlike(r'[,{}"\\ \t\n\x0B\f\r]'), quoted).otherwise(x))
+    return F.concat(F.lit("{"), F.array_join(F.transform(_col(c), item), ","), F.lit("}"))
+
+
+def from_brace_text(c: ColumnOrName) -> Column:
+    """The list that :func:`to_brace_text` or a database wrote; NULL for text without braces."""
+    text = _col(c)
+    inner = F.substring(text, F.lit(2), F.length(text) - 2)
+    items = F.regexp_extract_all(inner, F.lit(r'(?s)"(?:[^"\\]|\\.)*+"|[^,"]+'), F.lit(0))
+
+    def value(x: Column) -> Column:
+        plain = F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), r"(?s)\\(.)", "$1")
+        return F.when(x.startswith('"'), plain).when(F.lower(x) != "null", x)
+    return F.when(text.rlike(r"(?s)^\{.*\}\z"), F.transform(items, value))
+
+
+def last_matching_rule(c: ColumnOrName, rules: Sequence[tuple[str, str]]) -> Column:
+    """The 1-based number of the last of the ordered (keyword, replacement) rules whose
+    keyword occurs in the text as it stands; NULL if none does."""
+    numbers = [F.when(F.contains(_col(c), F.lit(keyword)), F.lit(n)) for n, (keyword, _) in enumerate(rules, 1)]
+    return F.coalesce(*reversed(numbers), F.lit(None).cast("int"))
+
+
+def override_by_keyword(c: ColumnOrName, rules: Sequence[tuple[str, str]]) -> Column:
+    """The replacement of the last matching rule, or the text unchanged if none matches."""
+    if not rules:
+        return _col(c)
+    replacements = F.array(*[F.lit(text) for _, text in rules])
+    rule = last_matching_rule(c, rules)
+    return F.when(rule.isNull(), _col(c)).otherwise(F.try_element_at(replacements, rule))
 
 
 def hash_key(*cols: ColumnOrName) -> Column:

@@ -361,6 +361,16 @@ def stay_quantiles_approx(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
                                             for i, n in enumerate(["p50", "p90", "p99"])])
 
 
+def overstays_by_country(clean: DataFrame, dicts: Dictionaries) -> DataFrame:
+    """Departures after the date until which visitors were admitted, per citizenship country
+    and visit purpose; leaving on that very day is in time."""
+    known = _with_country(clean.filter(F.col("departure_dt").isNotNull() & F.col("allowed_until").isNotNull()), dicts, "CoC", "country")
+    over = F.datediff("departure_dt", "allowed_until")
+    return known.groupBy("country", "visit_purpose").agg(
+        F.count(F.lit(1)).alias("departures"), F.count_if(over > 0).alias("overstayed"),
+        F.avg(F.when(over > 0, over)).alias("mean_days_over"))
+
+
 # ---------------------------------------------------------------- jobs over a folder
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dictionaries]:
@@ -435,6 +445,12 @@ def arrivals_by_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return arrivals_by(clean_arrival_rows(raw, dicts), dicts, "citizenship")
 
 
+def overstays_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many visitors left after the date until which they were admitted."""
+    raw, dicts = _inputs(spark, tables_dir)
+    return overstays_by_country(clean_arrival_rows(raw, dicts), dicts)
+
+
 def arrivals_age_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrivals by citizenship country and age band."""
     raw, dicts = _inputs(spark, tables_dir)

@@ -10,11 +10,13 @@ normalised place name.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlathe.functions.geo import grid_cell, grid_cell_size, haversine_km
-from starlathe.functions.text import collapse_ws, is_blank, title_case
+from starlathe.functions.text import collapse_ws, is_blank, last_matching_rule, override_by_keyword, title_case
 from starlathe.operators.rows import keep_first, top_k
 from starlathe.plans.music import dim_artists
 from starlathe.session import job_dir
@@ -24,6 +26,25 @@ from starlathe.sources.tables import Tables
 PLACE_COLUMNS = ["place_id", "latitude", "longitude", "county", "city", "state", "country"]
 
 
+#: Repairs of location texts that are no places, as (keyword, replacement); the last that matches wins.
+LOCATION_RULES = (
+    ("href", ""),
+    ("http", ""),
+    ("DA BEAN", ""),
+    ("Superdupont", "France"),
+    ("born", ""),
+    ("slightly", "Copenhagen, Denmark"),
+    ("Rossville, Tennessee", "Rossville, Tennessee"),
+)
+
+
+def override_artist_locations(songs: DataFrame, rules: Sequence[tuple[str, str]] = LOCATION_RULES) -> DataFrame:
+    """Each song's artist location repaired by the last rule whose keyword it contains, and that rule's number."""
+    return songs.dropDuplicates(["song_id"]).select(
+        "song_id", "artist_location", override_by_keyword("artist_location", rules).alias("location"),
+        last_matching_rule("artist_location", rules).alias("rule"))
+
+
 def fill_artist_locations(songs: DataFrame) -> DataFrame:
     """Per song: its artist location, or when blank the artist's first
     non-blank location (smallest song_id)."""
@@ -130,7 +151,8 @@ def normalize_location(c: Column) -> Column:
 
 def complete_cut_parts(df: DataFrame, col: str = "normalized") -> DataFrame:
     """Complete a last part that was cut off (``_raw_cut``) from the full last parts
-    of other rows: the smallest full part that starts with the cut text.
+    of other rows, where only one of them starts with the cut text.  Where several do
+    ("Te" may be Tennessee or Texas), or none, the text stays as it is.
 
     Every full part is listed under each of its beginnings, so a cut text of
     any length finds its completion by an equal key.
@@ -140,15 +162,19 @@ def complete_cut_parts(df: DataFrame, col: str = "normalized") -> DataFrame:
     full = df.filter(~F.col("_raw_cut")).select(last.alias("_full")).filter(F.length("_full") > 1).distinct()
     begun = full.select("_full", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("_full") - 1), lambda n: F.substring(F.col("_full"), F.lit(1), n))).alias("_cut"))
-    done = begun.groupBy("_cut").agg(F.min("_full").alias("_done"))
+    done = begun.groupBy("_cut").agg(F.min("_full").alias("_done"), F.max("_full").alias("_last")) \
+        .filter(F.col("_done") == F.col("_last")).drop("_last")
     head = F.regexp_replace(F.col(col), r"[^,]*$", "")
     sep = F.when(F.col(col).contains(","), F.lit(" ")).otherwise(F.lit(""))
     fixed = F.when(F.col("_done").isNotNull(), F.concat(head, sep, F.col("_done")))
     return marked.join(done, "_cut", "left").withColumn(col, F.coalesce(fixed, F.col(col))).drop("_cut", "_done")
 
 
-#: Shortest part that is checked for a spelling mistake.
-MIN_CHECKED_LETTERS = 5
+#: Shortest part that is checked for a spelling mistake; shorter ones are codes.
+MIN_CHECKED_LETTERS = 3
+#: From this length on a changed letter counts as a mistake too.  Among shorter names it
+#: often tells two places apart (Bali, Mali), so only a missing or extra letter does.
+MIN_CHANGED_LETTERS = 5
 
 
 def place_words(gazetteer: DataFrame) -> DataFrame:
@@ -171,8 +197,10 @@ def spelling_fixes(parts: DataFrame, names: DataFrame) -> DataFrame:
 
     long = F.length("part") >= MIN_CHECKED_LETTERS
     unknown = parts.filter(long).distinct().join(names.select(F.lower("name").alias("_name")), F.lower("part") == F.col("_name"), "left_anti")
-    near = (unknown.select("part", with_gaps("part")).join(names.select("name", with_gaps("name")), "_key")
-            .filter(F.levenshtein(F.lower("part"), F.lower("name")) == 1))
+    whole = names.filter(F.length("name") >= MIN_CHECKED_LETTERS)
+    near = (unknown.select("part", with_gaps("part")).join(whole.select("name", with_gaps("name")), "_key")
+            .filter((F.levenshtein(F.lower("part"), F.lower("name")) == 1)
+                    & ((F.length("part") >= MIN_CHANGED_LETTERS) | (F.length("part") != F.length("name")))))
     return near.groupBy("part").agg(F.min("name").alias("fixed"), F.max("name").alias("_other")) \
         .filter(F.col("fixed") == F.col("_other")).select("part", "fixed")
 
@@ -217,15 +245,16 @@ def geocode_texts(located: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 
 def enrich_artist_locations(songs: DataFrame, gazetteer: DataFrame, out_dir: str,
-                            max_km: float = 25.0) -> DataFrame:
-    """Whole enrichment: fill blank locations from the artist's other songs,
-    normalise and mend them, place artists with coordinates by nearest place, then the
+                            max_km: float = 25.0, rules: Sequence[tuple[str, str]] = LOCATION_RULES) -> DataFrame:
+    """Whole enrichment: repair locations by keyword rules, fill blank ones from the artist's
+    other songs, normalise and mend them, place artists with coordinates by nearest place, then the
     rest by name; one row per artist with the place found and how.
 
     Artists and their normalised locations are stored under ``out_dir``, so the song
     records are read for the artists only.
     """
     spark = songs.sparkSession
+    songs = songs.withColumn("artist_location", override_by_keyword("artist_location", rules))
     artists = dim_artists(songs)
     filled = fill_artist_locations(songs).filter(F.col("location").isNotNull())
     firsts = keep_first(filled, ["artist_id"], ["song_id"]) \
@@ -256,6 +285,12 @@ def artists_by_country(enriched: DataFrame, k: int = 20) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a folder
 
+def override_artist_locations_job(spark: SparkSession, tables_dir: str,
+                                  rules: Sequence[tuple[str, str]] = LOCATION_RULES) -> DataFrame:
+    """Repair artist locations with ordered keyword rules, of which the last matching one wins."""
+    return override_artist_locations(Tables(spark, tables_dir).song_records, rules)
+
+
 def fill_artist_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per song: its artist location, or when blank the artist's first non-blank location
     (smallest song_id)."""

@@ -120,6 +120,22 @@ def post_frequencies(master: DataFrame, by: str = "label", k: int = 25) -> DataF
         .select("rank", "value", "posts").orderBy("rank")
 
 
+def answered_posts(posts: DataFrame) -> DataFrame:
+    """Posts that other posts of the archive answer, with the number of direct replies."""
+    replies = (posts.filter(F.col("in_reply_to_status_id") != F.col("post_id"))
+               .groupBy(F.col("in_reply_to_status_id").alias("post_id")).agg(F.count(F.lit(1)).alias("replies")))
+    return posts.select("post_id", "text").join(replies, "post_id")
+
+
+def most_liked_by_stage(posts: DataFrame) -> DataFrame:
+    """The most liked original posts of each stage, all that tie; posts without a stage are a group too."""
+    own = posts.filter(is_original() & F.col("favorite_count").isNotNull()).select(
+        "post_id", F.coalesce(*map(no_placeholder, STAGES)).alias("stage"), "text",
+        F.col("favorite_count").alias("likes"), F.col("retweet_count").alias("reposts"))
+    most = own.groupBy(F.col("stage").alias("_stage")).agg(F.max("likes").alias("_most"))
+    return own.join(most, F.col("stage").eqNullSafe(F.col("_stage")) & (F.col("likes") == F.col("_most"))).drop("_stage", "_most")
+
+
 def joined_posts(t: Tables) -> DataFrame:
     """Clean original posts with label and metrics, without storing them."""
     labels = clean_predictions(t.image_predictions, t.post_archive).select("post_id", F.col("p1").alias("label"))
@@ -150,6 +166,16 @@ def post_details_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return post_details_columns(Tables(spark, tables_dir).post_archive)
 
 
+def answered_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts that other posts answer, with their number of replies."""
+    return answered_posts(Tables(spark, tables_dir).post_archive)
+
+
+def most_liked_by_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most liked original posts of each stage, with all that tie at the top."""
+    return most_liked_by_stage(Tables(spark, tables_dir).post_archive)
+
+
 def engagement_by_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts, reposts and likes per stage."""
     return engagement_by_stage(joined_posts(Tables(spark, tables_dir)))

@@ -322,12 +322,30 @@ def inventory_holder(t: Tables, as_of: date) -> DataFrame:
                 F.col("_h.o_orderdate").alias("rented_at"))
 
 
-def film_stock(t: Tables, item_id: int, store_id: int, as_of: date,
-               in_stock: bool = True) -> DataFrame:
-    """Copies of one item at one store that are (or are not) in stock on ``as_of``."""
-    inv = inventory_in_stock(t, as_of)
-    return inv.filter((F.col("item_id") == item_id) & (F.col("store_id") == store_id)
-                      & (F.col("in_stock") == in_stock))
+#: The copies of an item at a store that are in stock, or that are not.
+COPIES_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION film_copies (item BIGINT, store BIGINT, stocked BOOLEAN)
+RETURNS TABLE (item_key BIGINT, store_key BIGINT)
+RETURN SELECT c.item_id, c.store_id FROM film_inventory c WHERE c.item_id = item AND c.store_id = store AND c.in_stock = stocked"""
+
+
+def register_film_copies(t: Tables, as_of: date) -> DataFrame:
+    """Offer ``film_copies(item, store, stocked)`` as a table function in SQL, over the
+    copies as they were on ``as_of``; returns all copies.
+
+    A lateral join answers for many items at once and is planned as an ordinary join:
+    ``SELECT f.* FROM wanted w, LATERAL film_copies(w.item, w.store, true) f``.
+    """
+    copies = inventory_in_stock(t, as_of).filter(F.col("item_id").isNotNull() & F.col("store_id").isNotNull())
+    copies.createOrReplaceTempView("film_inventory")
+    t.spark.sql(COPIES_FUNCTION)
+    return copies
+
+
+def film_stock(copies: DataFrame) -> DataFrame:
+    """Copies of each item that are in stock and that are out."""
+    return copies.groupBy(F.col("item_id").alias("item_key")).agg(
+        F.count_if("in_stock").alias("in_stock"), F.count_if(~F.col("in_stock")).alias("not_in_stock"))
 
 
 def party_directory(t: Tables, kind: str = "customer") -> DataFrame:
@@ -500,6 +518,12 @@ def inventory_in_stock_job(spark: SparkSession, tables_dir: str,
     return inventory_in_stock(Tables(spark, tables_dir), as_of)
 
 
+def film_stock_job(spark: SparkSession, tables_dir: str, as_of: date = LOAD_DATE) -> DataFrame:
+    """For every item, how many of its copies are in stock and how many are out on ``as_of``;
+    afterwards SQL can ask for single copies with ``film_copies``."""
+    return film_stock(register_film_copies(Tables(spark, tables_dir), as_of))
+
+
 def inventory_holder_job(spark: SparkSession, tables_dir: str,
                          as_of: date = LOAD_DATE) -> DataFrame:
     """For each inventory copy out on ``as_of``, the customer holding it: the one whose open

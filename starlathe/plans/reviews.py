@@ -1,16 +1,19 @@
-"""Product reviews: search, averages and the load from yearly CSV files."""
+"""Product reviews: searches, averages, exchange with databases and the load from yearly CSV files."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starlathe.functions.text import from_brace_text, to_brace_text
 from starlathe.session import job_dir
 from starlathe.sources.sinks import write_parquet
 from starlathe.sources.tables import PRODUCT_REVIEWS, Tables
+from starlathe.sources.text_index import search_text_index, store_text_index
 
 
 def review_search(reviews: DataFrame, customer: str, term: str, first_day: date, last_day: date) -> DataFrame:
@@ -28,6 +31,20 @@ def review_average(reviews: DataFrame, first_day: date, last_day: date) -> DataF
             .agg(F.avg("review_rating").alias("average_rating")))
 
 
+def title_search(reviews: DataFrame, searches: Sequence[str], index_dir: str) -> DataFrame:
+    """Store an index of the title words and answer all ``searches`` from it: one row for each
+    search and review whose title holds every word of the search."""
+    once = reviews.dropDuplicates(["review_id"]).select("review_id", "product_id", "product_title")
+    store_text_index(once, "product_title", index_dir)
+    return search_text_index(reviews.sparkSession, index_dir, searches).select("search", "review_id", "product_id", "product_title")
+
+
+def similar_products_text(reviews: DataFrame) -> DataFrame:
+    """The similar products of each review as brace text, and the list read back from it."""
+    once = reviews.dropDuplicates(["review_id"]).select("review_id", to_brace_text("similar_product_ids").alias("similar_text"))
+    return once.withColumn("read_back", from_brace_text("similar_text"))
+
+
 #: How values are written so that they read back unchanged: everything quoted, quotes
 #: doubled, spaces and line breaks kept.
 CSV_OPTIONS = {"header": True, "quoteAll": True, "quote": '"', "escape": '"', "multiLine": True,
@@ -80,6 +97,17 @@ def review_search_job(spark: SparkSession, tables_dir: str, customer: str = "A1R
     return review_search(Tables(spark, tables_dir).product_reviews, customer, term, first_day, last_day)
 
 
+def title_search_job(spark: SparkSession, tables_dir: str,
+                     searches: Sequence[str] = ("long river", "mar LO", "Volume 5", "line second")) -> DataFrame:
+    """Index the titles of all reviews and find those that hold every word of a search."""
+    return title_search(Tables(spark, tables_dir).product_reviews, searches, job_dir(spark, "title_index"))
+
+
+def similar_products_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The similar products of each review as brace text, such as {a,"b,c"}, and read back."""
+    return similar_products_text(Tables(spark, tables_dir).product_reviews)
+
+
 def review_average_job(spark: SparkSession, tables_dir: str, first_day: date = date(1995, 1, 1),
                        last_day: date = date(1998, 12, 31)) -> DataFrame:
     """Mean rating per product title over some years."""

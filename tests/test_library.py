@@ -20,12 +20,12 @@ def test_scalar_helpers(spark):
     df = spark.createDataFrame([("Lo, London , ,x", ["a", "b,c"], "The Film of Films", 20570.0, "20160431", "2000-06-15")],
                                "t string, arr array<string>, title string, d double, ds string, day string")
     r = df.select(correct_tokens("t", {"Lo": "Louth", "x": ""}).alias("c"),
-                  search_tokens("title", stop_words=("the", "of")).alias("s"),
+                  search_tokens("title").alias("s"),
                   hash_key(F.lit(12), F.lit("2018-11-01 00:00:00")).alias("h"),
                   day_offset_to_date("d").alias("dd"), parse_date("ds", "yyyyMMdd").alias("p"),
                   *month_bounds("day", -3)).first()
     assert r.c == "Louth, London"
-    assert r.s == ["film", "films"]
+    assert r.s == ["the", "film", "of", "films"]
     assert r.h == hashlib.md5(b"122018-11-01 00:00:00").hexdigest()
     assert str(r.dd) == "2016-04-26" and r.p is None
     assert str(r[-2]) == "2000-03-01" and str(r[-1]) == "2000-03-31"

@@ -10,14 +10,14 @@ import io
 import pytest
 
 MODULES = ["music", "arrivals", "demographics", "rental", "bikes", "documents", "locations",
-           "posts", "reviews", "service"]
+           "posts", "reviews", "service", "state_profile"]
 PYTHON_ALLOWED = {"demographics_population"}
 
 
 #: Jobs that write tables before they return a plan.
 STORING = ("bike_trip_backfill_job", "rental_star_fact_job", "revenue_title_city_month_star_job",
            "posts_master_load_job", "review_csv_load_job", "play_log_json_load_job",
-           "artist_location_enrichment_job", "artists_by_country_job")
+           "artist_location_enrichment_job", "artists_by_country_job", "title_search_job")
 
 
 def read_only_jobs():

@@ -10,7 +10,7 @@ from starlathe.plans.oracle import ORACLE_SQL
 from tests.compare import duckdb_rows, same_rows
 
 MODULES = ["music", "music_loads", "arrivals", "arrivals_loads", "demographics", "rental",
-           "bikes", "documents", "locations", "posts", "reviews", "service"]
+           "bikes", "documents", "locations", "posts", "reviews", "service", "state_profile"]
 
 
 def job_for(name: str):
