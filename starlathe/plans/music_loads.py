@@ -31,12 +31,8 @@ log = logging.getLogger("starlathe.music")
 
 # ---------------------------------------------------------------- lake
 
-def music_lake(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame:
-    """Build songs, artists, users, time and songplays as a Parquet lake.
-
-    songs are partitioned by year, time and songplays by year and month;
-    each run overwrites the previous output.  Returns (table_name, row_count).
-    """
+def lake_tables(songs: DataFrame, log_df: DataFrame, out_dir: str) -> dict[str, tuple[DataFrame, list[str] | None]]:
+    """The tables of the lake with their partition columns; the play fact is staged under ``out_dir``."""
     spark = songs.sparkSession
     plays = m.songplays_lookup(log_df, songs)
     # Staged before it is partitioned: the range partitioner samples its input first,
@@ -48,7 +44,7 @@ def music_lake(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame:
     # key first, so each task writes a contiguous run of folders (few files
     # per folder) while a large folder is still split over several tasks.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tables = {
+    return {
         "songs": (m.dim_songs(songs).repartitionByRange(n, "year", "song_id"), ["year"]),
         "artists": (m.dim_artists(songs), None),
         "users": (m.dim_users(log_df), None),
@@ -57,8 +53,17 @@ def music_lake(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame:
         "songplays": (plays.repartitionByRange(n, "year", "month", "songplay_id"),
                       ["year", "month"]),
     }
+
+
+def music_lake(songs: DataFrame, log_df: DataFrame, out_dir: str) -> DataFrame:
+    """Build songs, artists, users, time and songplays as a Parquet lake.
+
+    songs are partitioned by year, time and songplays by year and month;
+    each run overwrites the previous output.  Returns (table_name, row_count).
+    """
+    spark = songs.sparkSession
     counts = {name: write_parquet_counted(df, f"{out_dir}/{name}", parts)
-              for name, (df, parts) in tables.items()}
+              for name, (df, parts) in lake_tables(songs, log_df, out_dir).items()}
     log_counts(counts)
     require_rows(counts)
     return counts_frame(spark, counts)

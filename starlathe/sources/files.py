@@ -192,16 +192,6 @@ def sink_bucketed(df: DataFrame, table: str, buckets: int, key: str,
     w.saveAsTable(table)
 
 
-def register_external(spark: SparkSession, name: str, path: str,
-                      schema: T.StructType | None = None) -> DataFrame:
-    """Register existing Parquet files as a catalog table and pick up its partitions."""
-    kwargs = {"schema": schema} if schema is not None else {}
-    spark.catalog.createTable(name, path=path, source="parquet", **kwargs)
-    if any(c.isPartition for c in spark.catalog.listColumns(name)):
-        spark.catalog.recoverPartitions(name)
-    return spark.table(name)
-
-
 def sql_over_views(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame],
                    args: Mapping[str, object] | None = None) -> DataFrame:
     """Run parameterised SQL over named frames (registered as temporary views)."""
@@ -227,27 +217,3 @@ def stage_manifest(spark: SparkSession, manifest: Mapping[str, Mapping[str, obje
         staged[name] = f"{out_dir}/{name}"
         r.load(str(entry["path"])).write.mode("overwrite").parquet(staged[name])
     return staged
-
-
-def load_table(df: DataFrame, table: str, append: bool = False, path: str | None = None) -> None:
-    """Replace (or append to) a catalog table."""
-    w = df.write.mode("append" if append else "overwrite").format("parquet")
-    if path:
-        w = w.option("path", path)
-    w.saveAsTable(table)
-
-
-def rebuild_table(spark: SparkSession, name: str, schema: T.StructType | None = None,
-                  query: DataFrame | None = None, database: str | None = None) -> DataFrame:
-    """Drop and recreate a (namespaced) Parquet table, filled from ``query`` or left empty."""
-    full = f"{database}.{name}" if database else name
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    if query is not None:
-        query.write.format("parquet").saveAsTable(full)
-    else:
-        if schema is None:
-            raise ValueError("an empty table needs a schema")
-        spark.catalog.createTable(full, schema=schema, source="parquet")
-    return spark.table(full)

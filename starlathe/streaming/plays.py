@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starlathe.functions.time import epoch_ms_to_timestamp
 from starlathe.operators.rows import keep_latest
 from starlathe.plans import music as m
 from starlathe.session import job_dir
@@ -48,8 +49,8 @@ def ingest_plays(spark: SparkSession, landing_dir: str, songs: DataFrame, fact_p
     A batch's plays are deduplicated, then anti-joined on (day, session,
     item) with the plays stored by earlier batches, so an event that
     arrives twice or in a later file is stored once.  The fact is
-    partitioned by play day and batch id; the anti-join reads only the days
-    the batch touches.  Runs until the landing folder is drained
+    partitioned by play day and batch id; the days that the batch touches are
+    listed first, and the anti-join reads only those.  Runs until the landing folder is drained
     (``availableNow``); rerunning resumes from the checkpoint.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +58,9 @@ def ingest_plays(spark: SparkSession, landing_dir: str, songs: DataFrame, fact_p
                .withColumn("play_day", F.to_date("start_time")))
         stored = _stored_fact(batch.sparkSession, fact_path, batch_id)
         if stored is not None:
-            new = new.join(stored.select("play_day", "session_id", "item_in_session"),
+            day = F.to_date(epoch_ms_to_timestamp("ts"))
+            days = [r[0] for r in m.play_rows(batch).select(day).distinct().collect()]
+            new = new.join(stored.filter(F.col("play_day").isin(days)).select("play_day", "session_id", "item_in_session"),
                            ["play_day", "session_id", "item_in_session"], "left_anti")
         (new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("play_day", "batch_id")

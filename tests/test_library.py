@@ -63,8 +63,6 @@ def test_file_readers_round_trip(spark):
     assert files.scan_json(spark, f"{work}/out_json", schema).count() == 2
     files.sink_bucketed(df, "bucketed_people", 4, "id", "id", path=f"{work}/bucketed")
     assert spark.table("bucketed_people").count() == 2
-    df.write.partitionBy("name").parquet(f"{work}/ext")
-    assert files.register_external(spark, "ext_people", f"{work}/ext").count() == 2
     out = files.sql_over_views(spark, "SELECT count(*) AS n FROM people WHERE id > :lo", {"people": df}, {"lo": 1})
     assert out.first().n == 1
 
@@ -93,13 +91,6 @@ def test_table_helpers(spark):
         "skipped": {"path": f"{work}/missing", "ignore": True}}, f"{work}/staged")
     assert list(staged) == ["codes"] and spark.read.parquet(staged["codes"]).count() == 2
     codes = spark.read.parquet(staged["codes"])
-    files.load_table(codes, "codes_tbl", path=f"{work}/codes_tbl")
-    files.load_table(codes, "codes_tbl", append=True, path=f"{work}/codes_tbl")
-    assert spark.table("codes_tbl").count() == 4
-    empty = files.rebuild_table(spark, "empty_tbl", T.StructType([T.StructField("x", T.IntegerType())]),
-                                database="staging_db")
-    assert empty.count() == 0
-    assert files.rebuild_table(spark, "codes_copy", query=codes, database="staging_db").count() == 2
     facts = spark.createDataFrame([(1, "a"), (3, "b"), (None, "c"), (2, None)], "code int, v string")
     fk = {r.column_name: (r.orphan_rows, r.orphan_keys)
           for r in check_foreign_keys(facts, {"code": (codes, "code")}).collect()}
