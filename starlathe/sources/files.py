@@ -1,6 +1,5 @@
-"""File readers and writers beyond Parquet: JSON in its several shapes,
-delimited text, positional staging with rejects, bucketed and external
-tables, and SQL over named frames.
+"""File readers and writers beyond Parquet: JSON lines and arrays, records with
+rejects, bucketed tables, and SQL over named frames.
 
 All readers take a declared schema where the format allows one, so a file
 set never changes type from one run to the next.
@@ -8,7 +7,7 @@ set never changes type from one run to the next.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,126 +35,6 @@ def scan_json_array(spark: SparkSession, path: str, schema: T.StructType | None
     return r.json(path)
 
 
-def scan_json_paths(spark: SparkSession, path: str,
-                    mapping: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """JSON lines mapped to columns by an ordered list of (column, JSON path, type).
-
-    A value that is missing or does not convert gives NULL.
-    """
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    return lines.select(*[F.get_json_object("value", p).try_cast(t).alias(c)
-                          for c, p, t in mapping])
-
-
-def scan_json_dict(spark: SparkSession, path: str, key_col: str = "code",
-                   value_col: str = "label") -> DataFrame:
-    """Files holding one JSON object of code -> label pairs, as a two-column lookup."""
-    whole = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
-    pairs = whole.select(F.explode(F.from_json("value", T.MapType(T.StringType(), T.StringType())))
-                         .alias(key_col, value_col))
-    return pairs
-
-
-def scan_zip_json(spark: SparkSession, path: str, schema: T.StructType,
-                  glob: str = "*.zip") -> DataFrame:
-    """JSON-lines records inside zip archives.
-
-    Archives are listed as binary files, opened on the executors (one
-    archive per row, members streamed line by line and handed on in chunks)
-    and the lines parsed with the declared schema by Spark's own JSON parser.
-    """
-    import io
-    import zipfile
-
-    import pandas as pd
-
-    def unzip(batches, chunk=50_000):
-        lines = []
-        for batch in batches:
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as z:
-                    for member in z.namelist():
-                        if member.endswith("/"):
-                            continue
-                        with z.open(member) as fh:
-                            for line in fh:
-                                if line.strip():
-                                    lines.append(line.decode("utf-8").rstrip("\r\n"))
-                                if len(lines) >= chunk:
-                                    yield pd.DataFrame({"value": lines}, dtype=object)
-                                    lines = []
-        if lines:
-            yield pd.DataFrame({"value": lines}, dtype=object)
-
-    blobs = spark.read.format("binaryFile").option("pathGlobFilter", glob) \
-        .option("recursiveFileLookup", "true").load(path).select("content")
-    lines = blobs.mapInPandas(unzip, "value string")
-    return lines.select(F.from_json("value", schema).alias("r")).select("r.*")
-
-
-def scan_sas(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*",
-             chunk_rows: int = 100_000, encoding: str = "latin-1") -> DataFrame:
-    """SAS data files (transport ``.xpt`` or ``.sas7bdat``) as rows of a declared schema.
-
-    Files are listed as binary files and decoded on the executors with
-    pandas' SAS reader, a chunk of ``chunk_rows`` rows at a time, so a file
-    never has to fit in memory as a frame.  Variables are matched to the
-    schema by name ignoring case; extra variables are dropped and missing
-    ones are NULL.  Each file is one task (these formats cannot be split).
-    """
-    import io
-
-    import pandas as pd
-
-    names = [f.name for f in schema.fields]
-
-    def decode(batches):
-        for batch in batches:
-            for file_path, content in zip(batch["path"], batch["content"]):
-                fmt = "xport" if file_path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
-                reader = pd.read_sas(io.BytesIO(content), format=fmt, encoding=encoding,
-                                     chunksize=chunk_rows)
-                for chunk in reader:
-                    chunk = chunk.reset_index(drop=True)
-                    by_lower = {str(c).lower(): c for c in chunk.columns}
-                    yield pd.DataFrame({n: (chunk[by_lower[n.lower()]] if n.lower() in by_lower
-                                            else pd.Series([None] * len(chunk), dtype=object))
-                                        for n in names})
-
-    blobs = spark.read.format("binaryFile").option("pathGlobFilter", glob) \
-        .option("recursiveFileLookup", "true").load(path).select("path", "content")
-    return blobs.mapInPandas(decode, schema)
-
-
-def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None,
-             sep: str = ",", header: bool = True, encoding: str = "UTF-8") -> DataFrame:
-    """Delimited text files (any separator, any encoding, gzip parts included)."""
-    r = spark.read.option("sep", sep).option("header", str(header).lower()) \
-        .option("encoding", encoding).option("mode", "PERMISSIVE")
-    if schema is not None:
-        r = r.schema(schema)
-    return r.csv(list(paths) if not isinstance(paths, str) else paths)
-
-
-def stage_csv(spark: SparkSession, path: str, schema: T.StructType,
-              widths: Mapping[str, int] | None = None, sep: str = ",",
-              header: bool = True) -> DataFrame:
-    """Positional typed load: every field read as text, blanks become NULL,
-    overlong text is cut to its width, then each field is converted to its
-    declared type (a value that does not convert gives NULL)."""
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.schema(text_schema).option("sep", sep).option("header", str(header).lower()) \
-        .csv(path)
-    widths = widths or {}
-    cols = []
-    for f in schema.fields:
-        c = F.when(F.trim(F.col(f.name)) == "", F.lit(None)).otherwise(F.col(f.name))
-        if f.name in widths:
-            c = F.substring(c, 1, widths[f.name])
-        cols.append(c.try_cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
-
-
 def scan_with_rejects(spark: SparkSession, path: str, schema: T.StructType,
                       fmt: str = "json") -> tuple[DataFrame, DataFrame]:
     """Read keeping malformed records aside.
@@ -198,22 +77,3 @@ def sql_over_views(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql, args=dict(args or {}))
-
-
-def stage_manifest(spark: SparkSession, manifest: Mapping[str, Mapping[str, object]],
-                   out_dir: str) -> dict[str, str]:
-    """Load each table of a manifest ``{name: {path, format, schema, options,
-    ignore}}`` into ``out_dir/name`` as Parquet, skipping entries marked
-    ``ignore``; returns the staged paths."""
-    staged = {}
-    for name, entry in manifest.items():
-        if entry.get("ignore"):
-            continue
-        r = spark.read.format(str(entry.get("format", "csv")))
-        for k, v in dict(entry.get("options", {})).items():
-            r = r.option(k, v)
-        if entry.get("schema") is not None:
-            r = r.schema(entry["schema"])
-        staged[name] = f"{out_dir}/{name}"
-        r.load(str(entry["path"])).write.mode("overwrite").parquet(staged[name])
-    return staged

@@ -7,7 +7,6 @@ import json
 import os
 import tempfile
 
-import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,23 +40,10 @@ def test_file_readers_round_trip(spark):
     assert sorted(r.id for r in good.collect()) == [1, 2]
     assert [r._corrupt_record for r in bad.collect()] == ["not json"]
     assert files.scan_json(spark, f"{work}/json", schema, glob="*.json").count() == 3
-    paths = files.scan_json_paths(spark, f"{work}/json", [("ident", "$.id", "int"), ("nm", "$.name", "string")])
-    assert sorted((r.ident, r.nm) for r in paths.collect() if r.ident) == [(1, "x"), (2, "y")]
     os.makedirs(f"{work}/arr")
     with open(f"{work}/arr/a.json", "w") as fh:
         json.dump([{"id": 5, "name": "z"}, {"id": 6, "name": None}], fh)
     assert files.scan_json_array(spark, f"{work}/arr", schema).count() == 2
-    os.makedirs(f"{work}/dict")
-    with open(f"{work}/dict/d.json", "w") as fh:
-        json.dump({"101": " ALBANIA ", "102": "ANDORRA"}, fh)
-    assert {r.code: r.label for r in files.scan_json_dict(spark, f"{work}/dict").collect()} == \
-        {"101": " ALBANIA ", "102": "ANDORRA"}
-    os.makedirs(f"{work}/csv")
-    with open(f"{work}/csv/a.csv", "w") as fh:
-        fh.write("id|name\n1|abcdef\n|\nzz|q\n")
-    staged = files.stage_csv(spark, f"{work}/csv", schema, widths={"name": 3}, sep="|").collect()
-    assert [(r.id, r.name) for r in staged] == [(1, "abc"), (None, None), (None, "q")]
-    assert files.scan_csv(spark, f"{work}/csv", sep="|").count() == 3
     df = spark.createDataFrame([(1, "a"), (2, "b")], schema)
     files.sink_json(df, f"{work}/out_json")
     assert files.scan_json(spark, f"{work}/out_json", schema).count() == 2
@@ -67,47 +53,10 @@ def test_file_readers_round_trip(spark):
     assert out.first().n == 1
 
 
-def test_zip_reader(spark):
-    import zipfile
-    work = tempfile.mkdtemp(prefix="zip-", dir=spark.conf.get("spark.checkpoint.dir"))
-    for i in range(3):
-        with zipfile.ZipFile(f"{work}/part{i}.zip", "w") as z:
-            z.writestr(f"songs/{i}.json", "\n".join(json.dumps({"id": i * 10 + j, "name": f"s{j}"})
-                                                    for j in range(4)) + "\n")
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
-    got = sorted(r.id for r in files.scan_zip_json(spark, work, schema).collect())
-    assert got == sorted(i * 10 + j for i in range(3) for j in range(4))
-
-
 def test_table_helpers(spark):
     from starlathe.operators.quality import check_foreign_keys
-    work = tempfile.mkdtemp(prefix="tables-", dir=spark.conf.get("spark.checkpoint.dir"))
-    os.makedirs(f"{work}/raw")
-    with open(f"{work}/raw/a.csv", "w") as fh:
-        fh.write("code|label\n1|one\n2|two\n")
-    staged = files.stage_manifest(spark, {
-        "codes": {"path": f"{work}/raw", "format": "csv", "options": {"header": "true", "sep": "|"},
-                  "schema": "code int, label string"},
-        "skipped": {"path": f"{work}/missing", "ignore": True}}, f"{work}/staged")
-    assert list(staged) == ["codes"] and spark.read.parquet(staged["codes"]).count() == 2
-    codes = spark.read.parquet(staged["codes"])
+    codes = spark.createDataFrame([(1, "one"), (2, "two")], "code int, label string")
     facts = spark.createDataFrame([(1, "a"), (3, "b"), (None, "c"), (2, None)], "code int, v string")
     fk = {r.column_name: (r.orphan_rows, r.orphan_keys)
           for r in check_foreign_keys(facts, {"code": (codes, "code")}).collect()}
     assert fk == {"code": (1, 1)}
-
-
-def test_sas_transport_reader(spark):
-    from tests.transport_files import xport
-    work = tempfile.mkdtemp(prefix="sas-", dir=spark.conf.get("spark.checkpoint.dir"))
-    # Made-up arrival-like records; one file has an extra variable, one a missing number.
-    cols = [("CICID", "num", 8), ("I94PORT", "char", 3), ("ARRDATE", "num", 8)]
-    with open(f"{work}/m1.xpt", "wb") as fh:
-        fh.write(xport(cols, [(1.0, "NYC", 20454.0), (2.0, "LAX", None)]))
-    with open(f"{work}/m2.xpt", "wb") as fh:
-        fh.write(xport(cols + [("EXTRA", "num", 8)], [(3.0, "SFO", -12.25, 9.0)]))
-    schema = T.StructType([T.StructField("cicid", T.DoubleType()), T.StructField("i94port", T.StringType()),
-                           T.StructField("arrdate", T.DoubleType()), T.StructField("depdate", T.DoubleType())])
-    rows = sorted((tuple(r) for r in files.scan_sas(spark, work, schema, chunk_rows=1).collect()),
-                  key=lambda r: r[0])
-    assert rows == [(1.0, "NYC", 20454.0, None), (2.0, "LAX", None, None), (3.0, "SFO", -12.25, None)]
