@@ -4,6 +4,7 @@ load and the warehouse load with its conformed dimensions."""
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,8 @@ def load_months(raw: DataFrame, dicts: a.Dictionaries, store: str,
                 files: list[str] | None = None, reload: bool = False) -> DataFrame:
     """Clean and store arrivals one monthly file at a time.
 
-    Each file is cleaned alone and written into its own ``source_file``
+    The records of the pending files are laid out by file first, so that each month reads
+    its own part only.  Each file is cleaned alone and written into its own ``source_file``
     partition with dynamic overwrite, so loading a month again replaces only
     that month.  After each month commits it is recorded as loaded; a
     stopped run resumes with the first month not recorded.  A month that
@@ -80,10 +82,14 @@ def load_months(raw: DataFrame, dicts: a.Dictionaries, store: str,
         files = sorted(r["source_file"] for r in
                        raw.select("source_file").distinct().collect())
     done = set() if reload else loaded_months(spark, store)
-    for f in files:
-        if f in done:
-            continue
-        month = a.clean_arrival_rows(raw.filter(F.col("source_file") == f), dicts) \
+    pending, landed = [f for f in files if f not in done], f"{store}/_landed-{uuid.uuid4().hex[:12]}"
+    if pending:
+        writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        write_parquet(raw.filter(F.col("source_file").isin(pending)).withColumn("month_file", F.col("source_file"))
+                      .repartitionByRange(writers, "month_file", "cicid"), landed, ["month_file"])
+    for f in pending:
+        own = spark.read.parquet(landed).filter(F.col("month_file") == f).drop("month_file")
+        month = a.clean_arrival_rows(own, dicts) \
             .withColumn("source_file", F.lit(f))
         n = write_parquet_counted(month, f"{store}/arrivals", ["source_file"],
                                   options={"partitionOverwriteMode": "dynamic"})

@@ -14,16 +14,31 @@ from starlathe.sources.tables import Tables
 
 
 def user_level_history(log: DataFrame) -> DataFrame:
-    """One dated version for each unbroken stretch of a user's plays on one tier."""
-    order = Window.partitionBy("userId").orderBy("ts", "sessionId", "itemInSession")
-    plays = user_candidates(log).dropDuplicates(EVENT_KEY).select("userId", "level", "ts", *EVENT_KEY)
-    changed = plays.withColumn("_new", ~F.lag("level").over(order).eqNullSafe(F.col("level")) | (F.row_number().over(order) == 1))
-    stretches = (changed.withColumn("version", F.sum(F.col("_new").cast("int")).over(order).cast("int"))
-                 .groupBy("userId", "version").agg(F.first("level").alias("level"), F.min("ts").alias("_from"), F.count(F.lit(1)).alias("plays")))
-    following = F.lead("_from").over(Window.partitionBy("userId").orderBy("version"))
-    return stretches.select(
-        F.col("userId").try_cast("bigint").alias("user_id"), "version", "level", epoch_ms_to_timestamp("_from").alias("valid_from"),
-        epoch_ms_to_timestamp(following).alias("valid_to"), "plays")
+    """One dated version for each unbroken stretch of a user's plays on one tier.
+
+    Plays are put in order within a user and day only.  What the day before ended on tells
+    whether a day's first play begins a new stretch, so the one window over a whole user
+    holds a row for each day, and the next one a row for each change.
+    """
+    plays = user_candidates(log).dropDuplicates(EVENT_KEY).select(
+        "userId", F.to_date(epoch_ms_to_timestamp("ts")).alias("day"), "level", "ts", *EVENT_KEY)
+    order = Window.partitionBy("userId", "day").orderBy("ts", *EVENT_KEY)
+    numbered = plays.withColumns({"place": F.row_number().over(order), "before": F.lag("level").over(order)})
+    starts = numbered.filter((F.col("place") == 1) | ~F.col("before").eqNullSafe(F.col("level")))
+
+    by_day = Window.partitionBy("userId").orderBy("day")
+    last = F.max(F.struct("ts", *EVENT_KEY, "level"))["level"]
+    days = plays.groupBy("userId", "day").agg(F.count(F.lit(1)).alias("n"), last.alias("last")).select(
+        "userId", "day", F.lag("last").over(by_day).alias("day_before"), F.lag("day").over(by_day).isNull().alias("first_day"),
+        F.coalesce(F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"),
+        F.sum("n").over(Window.partitionBy("userId")).alias("total"))
+    changes = starts.join(days, ["userId", "day"]).filter(
+        (F.col("place") > 1) | F.col("first_day") | ~F.col("day_before").eqNullSafe(F.col("level"))).withColumn("at", F.col("earlier") + F.col("place"))
+    by_change = Window.partitionBy("userId").orderBy("at")
+    return changes.select(
+        F.col("userId").try_cast("bigint").alias("user_id"), F.row_number().over(by_change).alias("version"), "level",
+        epoch_ms_to_timestamp("ts").alias("valid_from"), epoch_ms_to_timestamp(F.lead("ts").over(by_change)).alias("valid_to"),
+        (F.coalesce(F.lead("at").over(by_change), F.col("total") + 1) - F.col("at")).alias("plays"))
 
 
 def daily_service_metrics(log: DataFrame) -> DataFrame:

@@ -23,8 +23,9 @@ TOGETHER = {"lineitem": "l_partkey", "part": "p_partkey"}
 class StoredStar:
     """Stored tables under their names, to run queries on."""
 
-    def __init__(self, tables: dict[str, DataFrame]):
+    def __init__(self, tables: dict[str, DataFrame], registered: tuple[str, ...] = ()):
         self.__dict__.update(tables)
+        self.registered = registered
 
 
 def store_plain(t: Tables, out_dir: str) -> StoredStar:
@@ -37,7 +38,7 @@ def store_plain(t: Tables, out_dir: str) -> StoredStar:
 def store_together(t: Tables, out_dir: str, buckets: int | None = None) -> StoredStar:
     """The tables with order lines and parts both in buckets of the part key."""
     buckets = buckets or int(t.spark.conf.get("spark.sql.shuffle.partitions"))
-    stored = {}
+    stored, registered = {}, []
     for name in TABLES:
         df = getattr(t, name)
         if name in TOGETHER:
@@ -46,14 +47,18 @@ def store_together(t: Tables, out_dir: str, buckets: int | None = None) -> Store
             (df.repartition(buckets, TOGETHER[name]).write.bucketBy(buckets, TOGETHER[name]).sortBy(TOGETHER[name])
              .option("path", f"{out_dir}/{name}").saveAsTable(table))
             stored[name] = t.spark.table(table)
+            registered.append(table)
         else:
             write_parquet(df, f"{out_dir}/{name}")
             stored[name] = t.spark.read.parquet(f"{out_dir}/{name}")
-    return StoredStar(stored)
+    return StoredStar(stored, tuple(registered))
 
 
 def compare_layouts(t: Tables, out_dir: str) -> DataFrame:
-    """Rows, total revenue and seconds of each report query on each layout."""
+    """Rows, total revenue and seconds of each report query on each layout.
+
+    The bucketed tables are known to the catalogue only while the queries run.
+    """
     layouts = {"nodist": store_plain(t, f"{out_dir}/plain"), "dist": store_together(t, f"{out_dir}/together")}
     rows = []
     for layout, star in layouts.items():
@@ -61,6 +66,8 @@ def compare_layouts(t: Tables, out_dir: str) -> DataFrame:
             began = time.perf_counter()
             n, revenue = query(star).agg(F.count(F.lit(1)), F.sum("revenue").cast("double")).first()
             rows.append((name, layout, n, revenue, time.perf_counter() - began))
+    for table in layouts["dist"].registered:
+        t.spark.sql(f"DROP TABLE {table}")
     return t.spark.createDataFrame(rows, "query string, layout string, result_rows long, revenue double, seconds double")
 
 

@@ -164,7 +164,7 @@ def test_sort_with_null_placement(spark):
 def test_enrichment_places_artists_in_several_ways(spark):
     import uuid
 
-    from starlathe.plans.locations import enrich_artist_locations
+    from starlathe.plans.locations import artists_by_country, enrich_artist_locations
     songs = [("s1", "A", "by point", None, 45.01, 5.0), ("s2", "B", "by name", "salem / OR", None, None),
              ("s3", "C", "as written", "St. Mary's, GA", None, None), ("s4", "D", "by city", "Old Town, Lyon", None, None),
              ("s5", "E", "filled", " ", None, None), ("s6", "E", "filled", "Salem, OR", None, None), ("s7", "F", "nowhere", "Atlantis", None, None)]
@@ -177,6 +177,9 @@ def test_enrichment_places_artists_in_several_ways(spark):
     out = enrich_artist_locations(songs, places, f"{spark.conf.get('spark.checkpoint.dir')}/{uuid.uuid4().hex}").collect()
     assert {r.artist_id: (r.method, r.place_id) for r in out} == {
         "A": ("coordinates", 1), "B": ("name", 2), "C": ("name", 3), "D": ("name", 1), "E": ("name", 2), "F": (None, None)}
+    top = artists_by_country(spark.createDataFrame(out, "artist_id string, name string, location string, normalized string, method string, place_id long,"
+                                                   " city string, county string, state string, country string, latitude double, longitude double"), k=2)
+    assert [tuple(r) for r in top.collect()] == [(1, "US", 3), (2, "France", 2)]
 
 
 def test_subsequence_length_equals_the_plain_table():
