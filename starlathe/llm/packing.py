@@ -93,8 +93,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
         encode, task, seen = encoder(tokenizer_file, words_without_space), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
-            texts = batch.column("text").to_pylist()
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode.encode(texts)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode.encode(batch.column("text"))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]

@@ -81,8 +81,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             return record_batch(BLOCKS, [[part], [block], [first], [held], [width], [doc_ids], [counts], [packed]])
 
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encode.encode(texts)):
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encode.encode(batch.column("text"))):
                 doc_ids.append(doc_id)
                 ids.append(found + end)
                 held += len(ids[-1]) // 4

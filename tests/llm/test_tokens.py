@@ -7,6 +7,7 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -33,7 +34,7 @@ def test_ids_by_word_equal_ids_of_whole_texts(name, cut):
     whole.encode_special_tokens = True
     texts = TEXTS + random_texts(3000)
     want = [whole.encode(t, add_special_tokens=False).ids for t in texts]
-    got = [np.frombuffer(x, "<u4").tolist() for x in Encoder(tokenizer_path(name), cut).encode(texts)]
+    got = [np.frombuffer(x, "<u4").tolist() for x in Encoder(tokenizer_path(name), cut).encode(pa.array(["skipped", *texts]).slice(1))]
     for text, a, b in zip(texts, got, want):
         assert a == b, repr(text)
 
