@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from starlathe.llm.arrow import map_batches, record_batch
 from starlathe.llm.word_hashes import groups_of_texts, hash_spans, mix, utf8
-from starlathe.session import job_dir
+from starlathe.session import job_dir, release_shuffles
 from starlathe.sources.tables import Tables
 
 #: Bytes of a repeated string.
@@ -271,10 +271,13 @@ def remove_repeated_passages(docs: DataFrame, wide_group: int = WIDE_GROUP) -> D
 
     (docs.where("doc_id is not null").transform(map_batches, lambda batches: _deal(batches, buckets), SUFFIXES)
      .repartitionById(buckets, "bucket").transform(map_batches, lambda batches: _compare(batches, wide_group), MARKS).write.parquet(f"{path}/marks"))
+    release_shuffles(spark)
     marks = spark.read.parquet(f"{path}/marks")
     edges = docs.join(marks.where("gram is not null").groupBy("doc_id").agg(
         F.collect_list(F.struct("gram", "start", "end", "wide")).alias("marks")), "doc_id")
     edges.transform(map_batches, _fetch, PIECES).repartition("key").transform(map_batches, _compare_edges, MARKS).write.parquet(f"{path}/edges")
+    del edges
+    release_shuffles(spark)
     known = marks.where("gram is null").unionByName(spark.read.parquet(f"{path}/edges"))
     # A mark is under 256 bytes long, so start and length fit one number.
     packed = F.shiftleft(F.col("start").cast("long"), 8) + F.col("end") - F.col("start")
