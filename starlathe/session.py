@@ -7,6 +7,7 @@ storage set by the operator of the cluster; the library only reads it.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -78,4 +79,5 @@ def release_shuffles(spark: SparkSession) -> None:
     spare may not do for hours, while the executors' disks fill.  Call this between large
     steps, when no frame that needs the earlier shuffles is held any more.
     """
+    gc.collect()  # frames in reference cycles keep their plans alive
     spark.sparkContext._jvm.System.gc()
