@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -80,4 +81,5 @@ def release_shuffles(spark: SparkSession) -> None:
     steps, when no frame that needs the earlier shuffles is held any more.
     """
     gc.collect()  # frames in reference cycles keep their plans alive
+    time.sleep(2)  # the JVM hears of released frames once a second
     spark.sparkContext._jvm.System.gc()
