@@ -7,9 +7,7 @@ storage set by the operator of the cluster; the library only reads it.
 
 from __future__ import annotations
 
-import gc
 import tempfile
-import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,15 +69,3 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared work folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of steps whose results are stored.
-
-    Spark deletes them once the driver's memory is collected, which a driver with room to
-    spare may not do for hours, while the executors' disks fill.  Call this between large
-    steps, when no frame that needs the earlier shuffles is held any more.
-    """
-    gc.collect()  # frames in reference cycles keep their plans alive
-    time.sleep(2)  # the JVM hears of released frames once a second
-    spark.sparkContext._jvm.System.gc()
