@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from starlathe.plans import catalog_loads as c
 from starlathe.sources.catalog import register_files, replace_table, take_up_partitions
@@ -43,13 +44,9 @@ def test_readers_see_the_old_or_the_new_table(spark, work, database):
     name, shown = f"{database}.users", []
     replace_table(spark, name, spark.range(3), f"{work}/users")
 
-    def fails(rows):
-        for _ in rows:
-            raise ValueError("made up for the test")
-        yield
-
+    broken = spark.range(5).filter(F.assert_true(F.col("id") < 3, F.lit("made up for the test")).isNull())
     with pytest.raises(Exception, match="made up for the test"):
-        replace_table(spark, name, spark.range(5).mapInPandas(fails, "id long"), f"{work}/users")
+        replace_table(spark, name, broken, f"{work}/users")
     shown.append(spark.table(name).count())
     before = spark.table(name)
     replace_table(spark, name, spark.table(name).union(spark.range(10, 12)), f"{work}/users")  # made from itself
