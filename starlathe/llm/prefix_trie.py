@@ -217,8 +217,10 @@ def prefix_trie(turns: DataFrame, without_turns: DataFrame | None = None) -> Dat
     ends = hash_members(open_.where("ends AND NOT single"))
     parents = nodes.select(F.col("prefix").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     alone = F.when(F.col("n_convs") > 1, F.lit(None)).when(F.col("n_children") == 0, F.sha2(F.col("conv_id").cast("string"), 256))
+    # The sketch may take a beginning for shared although an earlier one is not; its parent is then among the tails.
+    parent = F.coalesce("parent_conv_id", F.when(F.col("depth") > 0, F.col("conv_id"))).alias("parent_conv_id")
     exact = (nodes.join(parents, "parent", "left").join(below, "prefix", "left").join(ends, "prefix", "left").select(
-        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", F.coalesce("leaves_below", F.lit(1)).alias("n_leaves"),
+        "conv_id", "depth", parent, "n_convs", "n_children", F.coalesce("leaves_below", F.lit(1)).alias("n_leaves"),
         F.coalesce(F.col("saved_below") - F.col("saved_before"), F.lit(0)).alias("saved_tokens"),
         F.coalesce("ends_sha256", alone, F.lit(NO_MEMBERS)).alias("ends_sha256")))
     last = F.col("ends").cast("long")

@@ -43,9 +43,10 @@ def conversations(rng: random.Random) -> dict[int, list[tuple[str, str]]]:
     return convs
 
 
-@pytest.mark.parametrize("limits", [{}, {"MOST_CELLS": 1, "HASHES": 1, "BLOCK": 64, "IDS_AT_ONCE": 7}])
+@pytest.mark.parametrize("limits", [{}, {"MOST_CELLS": 1, "HASHES": 1, "BLOCK": 64, "IDS_AT_ONCE": 7}, {"CELLS_EACH": 1, "BLOCK": 64}])
 def test_equals_a_trie_in_python(spark, monkeypatch, limits):
-    """The second case has a sketch so small that most single beginnings look shared."""
+    """The second case has a sketch so small that most single beginnings look shared; in the
+    third some do, also after others of their conversation that do not."""
     for name, value in limits.items():
         monkeypatch.setattr(module, name, value)
     convs = conversations(random.Random(5))
