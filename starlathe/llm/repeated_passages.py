@@ -9,9 +9,11 @@ equal strings have equal anchors, and one in about 18 suffixes begins with an an
 1. Anchored suffixes are dealt out by ranges of their leading bytes' hash and sorted
    in each range by group and by surroundings.  Equal surroundings make all strings
    around the later anchor repeats at once.
-2. Groups with several surroundings are the edges of passages.  Only there the text
-   around the anchors is fetched, and its strings are sorted and compared one by one.
-   They meet by group, or each by its own hash where a group is at very many edges.
+2. Groups with several surroundings may be the edges of passages.  A string that two of
+   them share has half of its other bytes before the group or behind it, so a byte of hash
+   for either side rules out most.  Only for the rest the text around the anchors is
+   fetched, and its strings are sorted and compared one by one.  They meet by group, or
+   each by its own hash where a group is at very many edges.
 3. The marked bytes are cut from the texts.
 
 What a task has seen before in its own texts it marks itself and does not send, so a
@@ -42,6 +44,10 @@ LENGTH = 50
 #: Bytes of the group that anchors it.
 GROUP = 16
 _GROUPS = LENGTH - GROUP + 1
+#: Bytes before the group or behind it that every string with this anchor has.
+SIDE = (LENGTH - GROUP) // 2
+#: Bytes of text searched for anchors together.
+SEARCHED_AT_ONCE = 1 << 18
 #: Bytes of text whose suffixes are dealt out together.
 DEALT_AT_ONCE = 8 << 20
 #: Ranges of suffixes for each of the session's shuffle partitions.  A range is sorted in
@@ -50,8 +56,10 @@ BUCKETS_PER_PARTITION = 4
 #: Edges of one group from which its strings are dealt out one by one.
 WIDE_GROUP = 10_000
 
-_COLUMNS = {"gram": "<u8", "around": "<u8", "doc": "<i4", "start": "<i4", "more": "u1"}
-SUFFIXES = "bucket int, known boolean, doc_ids array<long>, " + ", ".join(f"{c} binary" for c in _COLUMNS)
+_COLUMNS = {"gram": "<u8", "around": "<u8", "left": "u1", "right": "u1", "doc": "<i4", "start": "<i4", "more": "u1"}
+#: Columns as they travel: of the group's hash what its range leaves open, and steps between ids.
+_SENT = _COLUMNS | {"gram": "<u4", "doc": "<i8"}
+SUFFIXES = "bucket int, known boolean, " + ", ".join(f"{c} binary" for c in _SENT)
 MARKS = "doc_id long, start int, end int, gram long, wide boolean"
 #: Text around an anchor by its group, or one string by its hash, without the text.
 PIECES = "key long, known boolean, doc_id long, start int, piece binary"
@@ -68,7 +76,8 @@ def anchors(data: np.ndarray, begins: np.ndarray) -> dict[str, np.ndarray]:
     """The anchors of all strings in the texts that ``data`` holds end to end.
 
     ``start`` is where the first string with this anchor begins in its text, ``more``
-    how many others follow, ``around`` a hash of all bytes that these strings cover.
+    how many others follow, ``around`` a hash of all bytes that these strings cover,
+    ``left`` and ``right`` short ones of the group with the bytes next to it.
     """
     least = rolling_hashes(data, GROUP)
     gram, place, width = least, np.arange(len(least), dtype=np.int32), 1
@@ -85,8 +94,11 @@ def anchors(data: np.ndarray, begins: np.ndarray) -> dict[str, np.ndarray]:
     anchor = place[string]
     low = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]]) if len(anchor) else np.zeros(0, np.int64)
     more = np.diff(np.r_[low, len(anchor)]) - 1
-    covered = hash_spans(data.astype(np.uint64) + np.uint64(1), string[low], string[low] + more + LENGTH)
-    return {"gram": gram[anchor[low]], "around": covered, "doc": doc[low],
+    at = anchor[low].astype(np.int64)
+    covered, left, right = np.split(hash_spans(
+        data.astype(np.uint64) + np.uint64(1), np.r_[string[low], np.maximum(at - SIDE, 0), at],
+        np.r_[string[low] + more + LENGTH, at + GROUP, np.minimum(at + GROUP + SIDE, len(data))]), 3)
+    return {"gram": gram[at], "around": covered, "left": (left >> np.uint64(56)).astype("u1"), "right": (right >> np.uint64(56)).astype("u1"), "doc": doc[low],
             "start": (string[low] - begins[doc[low]]).astype("<i4"), "more": more.astype("u1")}
 
 
@@ -111,26 +123,38 @@ def _deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
             yield from _deal_stretch(data[begins[low]:begins[high]], begins[low:high + 1] - begins[low], ids[low:high], buckets)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """First all first bytes, then all second ones and so on, so that small numbers compress well."""
+    return values.view("u1").reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(data, "u1").reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _deal_stretch(data: np.ndarray, begins: np.ndarray, ids: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """A row for each bucket, and others for what repeats a text of the same stretch."""
     groups = []
-    for first, last in groups_of_texts(begins):
+    for first, last in groups_of_texts(begins, SEARCHED_AT_ONCE):
         groups.append(anchors(data[begins[first]:begins[last]], begins[first:last + 1] - begins[first]))
         groups[-1]["doc"] = groups[-1]["doc"] + np.int32(first)
     found = {c: np.concatenate([g[c] for g in groups]) for c in _COLUMNS}
     doc = ids[found["doc"]]
     order, (_, same) = _sorted_runs(found["gram"], found["around"], doc)
-    known = doc[order] > doc[order][same]
-    bucket = (found["gram"][order] >> np.uint64(32)).astype(np.int64) * buckets >> 32
-    bucket = np.where(known, found["doc"][order] % buckets, bucket)
-    by = np.lexsort((known, bucket))
-    order, bucket, known = order[by], bucket[by], known[by]
+    known = np.zeros(len(order), bool)
+    known[order] = doc[order] > doc[order][same]
+    # An anchor's hash is the smallest of many; only mixed again it is spread evenly.
+    spread = mix(found["gram"])
+    bucket = np.where(known, found["doc"] % buckets, (spread >> np.uint64(32)).astype(np.int64) * buckets >> 32)
+    found |= {"gram": spread.astype("<u4"), "doc": doc}
+    order = np.lexsort((doc, known, bucket))
+    bucket, known = bucket[order], known[order]
     cuts = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (known[1:] != known[:-1]), True]) if len(bucket) else [0]
     for low, high in zip(cuts[:-1], cuts[1:]):
         own = order[low:high]
-        docs, local = np.unique(doc[own], return_inverse=True)
-        values = {c: found[c][own] for c in _COLUMNS} | {"doc": local.astype("<i4")}
-        yield record_batch(SUFFIXES, [[int(bucket[low])], [bool(known[low])], [docs], *([v.tobytes()] for v in values.values())])
+        values = {c: found[c][own] for c in (("doc", "start", "more") if known[low] else _SENT)}
+        values["doc"] = np.diff(values["doc"], prepend=0)
+        yield record_batch(SUFFIXES, [[int(bucket[low])], [bool(known[low])], *([_packed(values[c]) if c in values else b""] for c in _SENT)])
 
 
 def _compare(batches: Iterator[pa.RecordBatch], wide_group: int) -> Iterator[pa.RecordBatch]:
@@ -138,30 +162,44 @@ def _compare(batches: Iterator[pa.RecordBatch], wide_group: int) -> Iterator[pa.
     parts: list[dict[str, np.ndarray]] = []
     for batch in batches:
         for row in batch.to_pylist():
-            part = {c: np.frombuffer(row[c], t) for c, t in _COLUMNS.items()}
-            part["doc"] = np.array(row["doc_ids"])[part["doc"]]
+            part = {c: _unpacked(row[c], t) for c, t in _SENT.items()}
+            part["doc"] = np.cumsum(part["doc"])
+            part["gram"] = part["gram"].astype(np.int64) + (row["bucket"] << 32)
             if row["known"]:
-                yield _marks(part, np.arange(len(part["doc"])))
+                yield _repeats(part["doc"], part["start"], part["more"])
             else:
                 parts.append(part)
     if parts:
-        rows = {c: np.concatenate([p[c] for p in parts]) for c in _COLUMNS}
+        rows = {c: np.concatenate([p.pop(c) for p in parts]) for c in _SENT}
         order, (group, same) = _sorted_runs(rows["gram"], rows["around"], rows["doc"])
         doc = rows["doc"][order]
         repeated = doc > doc[same]
-        yield _marks(rows, order[repeated])
-        # A group is at an edge when it has different surroundings, in different texts.
-        other = np.zeros(len(order) + 1, np.int64)
-        np.maximum.at(other, group, (same != group) & (doc != doc[group]))
-        edge = (other[group] > 0) & ~repeated
-        yield _marks(rows, order[edge], np.bincount(group[edge], minlength=1)[group[edge]] >= wide_group)
-
-
-def _marks(rows: dict[str, np.ndarray], which: np.ndarray, wide: np.ndarray | None = None) -> pa.RecordBatch:
-    """Marks of repeats, or of edges if it is said which belong to ``wide`` groups."""
-    start = rows["start"][which]
-    edge = [pa.nulls(len(which), t) for t in (pa.int64(), pa.bool_())] if wide is None else [rows["gram"][which].view(np.int64), wide]
-    return record_batch(MARKS, [rows["doc"][which], start, start + rows["more"][which].astype(np.int32) + LENGTH, *edge])
+        yield _repeats(*(rows[c][order[repeated]] for c in ("doc", "start", "more")))
+        edge = order[_differ(doc, group, same) & ~repeated]
+        rows = {c: values[edge] for c, values in rows.items()}
+        shared = np.zeros(len(edge), bool)
+        for side in ("left", "right"):
+            order, (_, run, same) = _sorted_runs(rows["gram"], rows[side], rows["around"], rows["doc"])
+            shared[order[_differ(rows["doc"][order], run, same)]] = True
+        gram, start = rows["gram"][shared], rows["start"][shared]
+        _, which, count = np.unique(gram, return_inverse=True, return_counts=True)
+        yield record_batch(MARKS, [rows["doc"][shared], start, start + rows["more"][shared].astype(np.int32) + LENGTH, gram, count[which] >= wide_group])
+
+
+def _differ(doc: np.ndarray, run: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Whether a row's run has different surroundings in different texts; ``same`` is where equal ones begin."""
+    other = np.zeros(len(doc), bool)
+    other[run[(same != run) & (doc != doc[run])]] = True
+    return other[run]
+
+
+def _repeats(doc: np.ndarray, start: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
+    """Marks of repeated strings, ``more`` of them after the one at ``start``; those that touch become one."""
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], start[order] + more[order].astype(np.int32) + np.int32(LENGTH)
+    apart = np.flatnonzero((doc[1:] != doc[:-1]) | (start[1:] > end[:-1]))
+    first, last = (np.r_[0, apart + 1], np.r_[apart, len(doc) - 1]) if len(doc) else (apart, apart)
+    return record_batch(MARKS, [doc[first], start[first], end[last], pa.nulls(len(first), pa.int64()), pa.nulls(len(first), pa.bool_())])
 
 
 def _listed(marks: pa.ListArray) -> tuple[np.ndarray, np.ndarray | dict[str, np.ndarray]]:
@@ -217,7 +255,7 @@ def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         known, single = (x.to_numpy(zero_copy_only=False) for x in (batch.column("known"), batch.column("piece").is_null()))
         key, ids, places = (batch.column(c).to_numpy() for c in ("key", "doc_id", "start"))
-        yield _string_marks(ids[known], places[known])
+        yield _repeats(ids[known], places[known], np.zeros(known.sum(), "u1"))
         single = single & ~known
         strings.append(key[single].view(np.uint64))
         docs.append(ids[single])
@@ -232,11 +270,7 @@ def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     string, doc, start = map(np.concatenate, (strings, docs, starts))
     order, (same,) = _sorted_runs(string, doc)
     found = order[doc[order] > doc[order][same]]
-    yield _string_marks(doc[found], start[found])
-
-
-def _string_marks(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-    return record_batch(MARKS, [doc, start, start + np.int32(LENGTH), pa.nulls(len(doc), pa.int64()), pa.nulls(len(doc), pa.bool_())])
+    yield _repeats(doc[found], start[found], np.zeros(len(found), "u1"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,7 +279,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, begins = utf8(batch.column("text"))
         row, marks = _listed(batch.column("marks"))
         length = np.diff(begins)
-        low, high = (begins[row] + np.minimum(at, length[row]) for at in (marks >> 8, (marks >> 8) + (marks & 255)))
+        low, high = (begins[row] + np.minimum(at, length[row]) for at in (marks >> 32, marks & 0xFFFFFFFF))
         for first, last in groups_of_texts(begins):
             text, own = data[begins[first]:begins[last]], slice(*np.searchsorted(row, (first, last)))
             begin = begins[first:last + 1] - begins[first]
@@ -266,20 +300,22 @@ def remove_repeated_passages(docs: DataFrame, wide_group: int = WIDE_GROUP) -> D
     ``kept`` bytes of every row of ``docs`` (doc_id, text)."""
     spark = docs.sparkSession
     path = job_dir(spark, "repeats")
-    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
+    # A cast that changes nothing would make the two shuffles of the texts look different.
+    docs = docs.select("doc_id" if dict(docs.dtypes)["doc_id"] == "bigint" else F.col("doc_id").cast("long").alias("doc_id"), "text")
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     (docs.where("doc_id is not null").transform(map_batches, lambda batches: _deal(batches, buckets), SUFFIXES)
      .repartitionById(buckets, "bucket").transform(map_batches, lambda batches: _compare(batches, wide_group), MARKS).write.parquet(f"{path}/marks"))
     marks = spark.read.parquet(f"{path}/marks")
-    edges = docs.join(marks.where("gram is not null").groupBy("doc_id").agg(
+    # Both joins deal the same rows out in the same way, so Spark shuffles the texts once.
+    named = docs.where("doc_id is not null")
+    edges = named.join(marks.where("gram is not null").groupBy("doc_id").agg(
         F.collect_list(F.struct("gram", "start", "end", "wide")).alias("marks")), "doc_id")
-    edges.transform(map_batches, _fetch, PIECES).repartition("key").transform(map_batches, _compare_edges, MARKS).write.parquet(f"{path}/edges")
-    known = marks.where("gram is null").unionByName(spark.read.parquet(f"{path}/edges"))
-    # A mark is under 256 bytes long, so start and length fit one number.
-    packed = F.shiftleft(F.col("start").cast("long"), 8) + F.col("end") - F.col("start")
-    known = known.groupBy("doc_id").agg(F.collect_list(packed).alias("marks"))
-    return docs.join(known, "doc_id", "left").transform(map_batches, _cut, KEPT)
+    found = edges.transform(map_batches, _fetch, PIECES).repartition("key").transform(map_batches, _compare_edges, MARKS)
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    known = marks.where("gram is null").unionByName(found).groupBy("doc_id").agg(F.collect_list(packed).alias("marks"))
+    nameless = docs.where("doc_id is null").withColumn("marks", F.lit(None).cast("array<long>"))
+    return named.join(known, "doc_id", "left").unionByName(nameless).transform(map_batches, _cut, KEPT)
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

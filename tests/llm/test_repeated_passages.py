@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from starlathe.llm.repeated_passages import _fetch, anchors, remove_repeated_passages
+from starlathe.llm.repeated_passages import _deal_stretch, _fetch, anchors, remove_repeated_passages
 
 
 def plain(rows: list[tuple[int, str | None]]) -> dict[int, tuple]:
@@ -71,3 +71,26 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     got = sorted(((r.doc_id, r.n_removed) for r in remove_repeated_passages(docs).collect()), key=str)
     assert got == [(1, 0), (2, 0), (2, 0), (3, 60), (None, 0)]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_anchors_are_dealt_out_evenly():
+    data = np.random.default_rng(6).integers(97, 123, 2_000_000).astype(np.uint8)
+    sizes = Counter()
+    for out in _deal_stretch(data, np.arange(0, len(data) + 1, 2_000), np.arange(1_000), 20):
+        sizes.update({out.column("bucket")[0].as_py(): len(out.column("more")[0].as_py())})
+    assert len(sizes) == 20 and max(sizes.values()) < 1.1 * sizes.total() / 20
+
+
+def test_texts_are_shuffled_once(spark, tmp_path):
+    """Every text ends in its own letters after a passage that all share, so both joins have rows."""
+    passage = "0123456789" * 6
+    spark.createDataFrame([(i, f"{i:03}" * 9 + passage + f"{i:03}" * 9) for i in range(300)], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = remove_repeated_passages(spark.read.parquet(f"{tmp_path}/docs"))
+        assert sum(r.n_removed >= 60 for r in kept.collect()) == 299
+        kept._jdf.collectToPython()
+        assert "ReusedExchange" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
