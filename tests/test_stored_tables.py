@@ -95,3 +95,14 @@ def test_layouts_agree_and_the_placed_join_needs_no_shuffle(spark, sf_small, cap
         assert "Exchange" not in capsys.readouterr().out
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_play_fact_is_paired_after_the_last_shuffle_and_written_unsorted(spark, sf_small):
+    t = Tables(spark, sf_small)
+    plan = music.songplays_lake(t.listen_log, t.song_records)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate inline(artists") < plan.index("Join")
+    key, out = "spark.sql.maxConcurrentOutputFileWriters", folder(spark)
+    before = spark.conf.get(key)
+    lake = music_loads.songplays_lake_written(t.listen_log, t.song_records, out)
+    assert spark.conf.get(key) == before
+    assert lake.count() == music.songplays_lake(t.listen_log, t.song_records).count()
