@@ -422,8 +422,9 @@ def ssb_brand_revenue(t: Tables, category: str = "ECONOMY", region: str = "AMERI
         r, F.col("n_regionkey") == r["r_regionkey"], "left_semi")
     s = t.supplier.select("s_suppkey", "s_nationkey").join(
         n, F.col("s_nationkey") == n["n_nationkey"], "left_semi")
-    j = (li.join(p, li["l_partkey"] == p["p_partkey"])
-         .join(s, F.col("l_suppkey") == s["s_suppkey"], "left_semi")
+    # The few suppliers go to the lines, so only lines of the region are shuffled.
+    j = (li.join(F.broadcast(s), li["l_suppkey"] == s["s_suppkey"], "left_semi")
+         .join(p, F.col("l_partkey") == p["p_partkey"])
          .join(o, F.col("l_orderkey") == o["o_orderkey"]))
     return j.groupBy(F.year("o_orderdate").alias("year"), F.col("p_brand").alias("brand")) \
         .agg(_revenue())
@@ -442,9 +443,10 @@ def ssb_city_revenue(t: Tables, cities: Sequence[str] = ("NATION_1", "NATION_5")
     o = t.orders.filter(_in_years(first_year, last_year)) \
         .select("o_orderkey", "o_custkey", "o_orderdate")
     li = t.lineitem.select("l_orderkey", "l_suppkey", "l_extendedprice")
-    j = (li.join(o, li["l_orderkey"] == o["o_orderkey"])
-         .join(c, F.col("o_custkey") == c["c_custkey"])
-         .join(s, F.col("l_suppkey") == s["s_suppkey"]))
+    # The few suppliers go to the lines, so only lines of the cities are shuffled.
+    j = (li.join(F.broadcast(s), li["l_suppkey"] == s["s_suppkey"])
+         .join(o, F.col("l_orderkey") == o["o_orderkey"])
+         .join(c, F.col("o_custkey") == c["c_custkey"]))
     return j.groupBy("customer_city", "supplier_city", F.year("o_orderdate").alias("year")) \
         .agg(_revenue())
 

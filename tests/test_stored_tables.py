@@ -106,3 +106,14 @@ def test_play_fact_is_paired_after_the_last_shuffle_and_written_unsorted(spark,
     lake = music_loads.songplays_lake_written(t.listen_log, t.song_records, out)
     assert spark.conf.get(key) == before
     assert lake.count() == music.songplays_lake(t.listen_log, t.song_records).count()
+
+
+@pytest.mark.parametrize("report", [rental.ssb_brand_revenue, rental.ssb_city_revenue])
+def test_order_lines_are_cut_to_the_suppliers_before_any_shuffle(spark, sf_small, report):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = report(Tables(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [l_suppkey" in plan
