Exact quantiles: six cut points around the quartiles instead of 199

Symptom: describe_arrival_numbers took 3,463 CPU seconds per GB of input for five columns of summary figures.
Evidence: Two stages took 101 of about 105 task seconds over 1.2 million records; both compared every value with 199 cut points in a function that Spark does not compile.
Fix: Cut points now lie only just below and above each wanted quantile and are compared in compiled code; values equal to one are a range of their own, so frequent values widen no other range.
Effect: at 1 GB of input CPU 1512 -> 198 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 86 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7185 -> 518 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 171 -> 9 s, peak JVM execution memory of a task 103 -> 101 MB; with hot keys, at 1 GB of input CPU 1358 -> 183 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 74 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,8 +1,8 @@
 """Exact quantiles without gathering a group into one task.
 
-Approximate cut points split the values of each group into ranges.  Counting
-every range exactly tells which ones hold the wanted ranks, and only the distinct
-values of those are put in order.  The same steps answer groups of every size.
+Approximate cut points close to each wanted quantile split the values of a group into
+ranges.  Counting every range exactly tells which ones hold the wanted ranks, and only the
+distinct values of those are put in order.  The same steps answer groups of every size.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Ranges that the values of a group are cut into.
-RANGES = 200
+#: A cut point misses its rank by one in this many values of the group at most.
+ACCURACY = 2000
+#: How far below and above a quantile its two cut points lie, as a share of the group.
+MARGIN = 2 / ACCURACY
 
 
 def exact_quantiles(df: DataFrame, key: str, value: str, probs: Sequence[float]) -> DataFrame:
@@ -25,10 +27,14 @@ def exact_quantiles(df: DataFrame, key: str, value: str, probs: Sequence[float])
     """
     d = df.filter(F.col(value).isNotNull()).select(F.col(key).alias("_k"),
                                                    F.col(value).cast("double").alias("_v"))
-    cuts = d.groupBy("_k").agg(F.percentile_approx(
-        "_v", [i / RANGES for i in range(1, RANGES)], 10 * RANGES).alias("_cuts"))
-    ranged = d.join(F.broadcast(cuts), "_k").select(
-        "_k", "_v", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_range"))
+    around = sorted(min(max(p + side, 0.0), 1.0) for p in probs for side in (-MARGIN, MARGIN))
+    cuts = d.groupBy("_k").agg(F.percentile_approx("_v", around, ACCURACY).alias("_cuts"))
+    # Values equal to a cut point are a range of their own, so a frequent value widens no other.
+    place = F
+    for i in range(len(around)):
+        cut = F.col("_cuts")[i]
+        place = place.when(F.col("_v") < cut, 2 * i).when(F.col("_v") == cut, 2 * i + 1)
+    ranged = d.join(F.broadcast(cuts), "_k").select("_k", "_v", place.otherwise(2 * len(around)).alias("_range"))
     counts = ranged.groupBy("_k", "_range").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy("_k").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sized = counts.select(

@@ -6,6 +6,7 @@ import math
 import random
 from functools import lru_cache
 
+import pytest
 from pyspark.sql import functions as F
 
 from starlathe.functions.geo import EARTH_RADIUS_KM
@@ -135,6 +136,26 @@ def test_exact_quantiles_match_sorted_positions(spark):
         assert all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-9) for x, y in zip(got[g][1], want))
 
 
+def test_exact_quantiles_of_frequent_odd_and_missing_values(spark):
+    from starlathe.operators.quantiles import exact_quantiles
+    inf, nan = float("inf"), float("nan")
+    groups = {"frequent": [5.0] * 6000 + [i / 7 for i in range(4001)], "at the edge": [0.0] * 2500 + [1.0 + i for i in range(7501)],
+              "signed": [-0.0, 0.0, 0.0, -1.0], "endless": [-inf, 1.0, 2.0, inf, nan], "pair": [3.0, 4.0], "none": [None]}
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in [*vs, None]], "g string, v double").repartition(5)
+    got = {r.g: tuple(r)[1:] for r in exact_quantiles(df, "g", "v", [0.75, 0.25, 0.5]).collect()}
+    at = lambda g: tuple(sorted(groups[g])[i] for i in (7500, 2500, 5000))
+    assert got == {"frequent": (10001, *at("frequent")), "at the edge": (10001, *at("at the edge")),
+                   "signed": (4, 0.0, -0.25, 0.0), "endless": (5, inf, 1.0, 2.0), "pair": (2, 3.75, 3.25, 3.5)}
+
+
+def test_exact_quantiles_compare_a_value_with_few_cut_points(spark):
+    from starlathe.operators.quantiles import exact_quantiles
+    df = spark.createDataFrame([("a", 1.0)], "g string, v double")
+    plan = exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75])._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in plan  # a function called for each value and cut point is not compiled
+    assert "_cuts#" in plan and "[5]" in plan and "[6]" not in plan
+
+
 def test_location_normalisation_rules(spark):
     from starlathe.plans.locations import normalize_artist_locations
     rows = [("a1", "http://band.example/x"), ("a2", "Springfield [Downtown]"), ("a3", "Lyon / France"),
